@@ -1,0 +1,187 @@
+"""Streams whose results exist only for closed windows: spam flags, spam-filtered team totals and
+play sessions.
+
+The bus's publish time drives progress: the watermark is the largest publish time seen minus a small
+delay for out-of-order delivery. Per-key state is kept by ``applyInPandasWithState`` and released
+exactly once, when the watermark passes the point after which no accepted event can change it. The
+released rows of one window always arrive together in one micro-batch, so ``foreachBatch`` applies the
+batch code (mean, threshold, anti join) to complete windows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..functions.common import floor_to, format_instant
+from ..operators import scoring as sc
+from ..operators.sessions import GAP_MS
+from .common import DEFAULT_DELAY, write_batch
+
+TOTALS_OUT = "window_ms long, user string, team string, total_score long"
+TOTALS_STATE = "users array<string>, teams array<string>, totals array<long>"
+SESSION_OUT = "user string, first_ms long, last_ms long, events long"
+SESSION_STATE = "firsts array<long>, lasts array<long>, counts array<long>"
+
+
+def _window_totals_fn(width_ms: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        window_ms = int(key[0])
+        if state.hasTimedOut:
+            users, teams, totals = state.get
+            state.remove()
+            yield pd.DataFrame({"window_ms": window_ms, "user": list(users), "team": list(teams), "total_score": list(totals)})
+            return
+        frames = [p[["user", "team", "score"]] for p in pdfs]
+        if state.exists:
+            users, teams, totals = state.get
+            frames.append(pd.DataFrame({"user": list(users), "team": list(teams), "score": list(totals)}))
+        merged = pd.concat(frames).groupby(["user", "team"], sort=False, as_index=False)["score"].sum()
+        state.update((merged["user"].tolist(), merged["team"].tolist(), merged["score"].astype("int64").tolist()))
+        state.setTimeoutTimestamp(window_ms + width_ms)
+        yield pd.DataFrame({"window_ms": [], "user": [], "team": [], "total_score": []})
+
+    return fn
+
+
+def with_progress(events: DataFrame, delay: str | None) -> DataFrame:
+    """Declares the publish-time watermark (unless an earlier step already did, ``delay=None``).
+
+    It is declared before any acceptance filter, so every message – even one no result accepts, such
+    as an end-of-input marker – moves it forward."""
+    return events if delay is None else events.withWatermark("publish_time", delay)
+
+
+def closed_window_totals(events: DataFrame, width_ms: int = sc.HOUR_MS, delay: str | None = DEFAULT_DELAY) -> DataFrame:
+    """(window_ms, user, team, total_score) of every window, emitted once when it closes.
+
+    An event counts only if the bus accepted it before its window ended (no lateness).
+    """
+    e = with_progress(events, delay).withColumn("window_ms", floor_to(F.col("event_ms"), width_ms))
+    accepted = e.where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms))
+    return (
+        accepted.groupBy("window_ms")
+        .applyInPandasWithState(_window_totals_fn(width_ms), TOTALS_OUT, TOTALS_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def flags_of_closed(totals: DataFrame, weight: float = 2.5) -> DataFrame:
+    """Spam flags of complete windows: (window_ms, user, total_score, window_mean)."""
+    users = totals.groupBy("window_ms", "user").agg(F.sum("total_score").alias("total_score"))
+    return sc.flag_spammers(users, weight)
+
+
+def clean_teams_of_closed(totals: DataFrame, weight: float = 2.5) -> DataFrame:
+    """Team totals of complete windows without that window's spammers."""
+    clean = totals.join(flags_of_closed(totals, weight).select("window_ms", "user"), ["window_ms", "user"], "left_anti")
+    out = clean.groupBy("team", "window_ms").agg(F.sum("total_score").alias("total_score"))
+    return out.select(
+        "team", "total_score", format_instant(F.timestamp_millis("window_ms")).alias("window_start"),
+        format_instant(F.current_timestamp()).alias("processing_time"),
+    )
+
+
+def start_spam_flags(events: DataFrame, out_path: str, checkpoint: str, weight: float = 2.5,
+                     delay: str | None = DEFAULT_DELAY):
+    """Appends each closed hour's spammer flags once."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        flags = flags_of_closed(batch, weight).select(
+            F.timestamp_millis("window_ms").alias("window_start"), "user", "total_score", "window_mean"
+        )
+        write_batch(flags, out_path, batch_id)
+
+    return closed_window_totals(events, delay=delay).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+
+
+def start_clean_team_board(events: DataFrame, out_path: str, checkpoint: str, weight: float = 2.5,
+                           delay: str | None = DEFAULT_DELAY):
+    """Appends each closed hour's spam-filtered team totals once (game_stats_teams)."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(clean_teams_of_closed(batch, weight), out_path, batch_id)
+
+    return closed_window_totals(events, delay=delay).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+
+
+def _sessions_fn(gap_ms: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        firsts, lasts, counts = ([], [], []) if not state.exists else [list(x) for x in state.get]
+        parts = [pd.DataFrame({"first": firsts, "last": lasts, "n": counts}, dtype="int64")]
+        for p in pdfs:
+            t = p["event_ms"].astype("int64")
+            parts.append(pd.DataFrame({"first": t, "last": t, "n": 1}))
+        runs = pd.concat(parts).sort_values(["first", "last"])
+        # Re-split every known run and new event into sessions: a new session starts where the gap to
+        # the furthest last so far is at least one gap.
+        reach = runs["last"].cummax().shift()
+        starts = (reach.isna() | ((runs["first"] - reach) >= gap_ms)).cumsum()
+        sessions = runs.groupby(starts).agg(first=("first", "min"), last=("last", "max"), n=("n", "sum"))
+        watermark = state.getCurrentWatermarkMs()
+        done = sessions["last"] + 2 * gap_ms <= watermark
+        closed, still_open = sessions[done], sessions[~done]
+        if len(still_open):
+            state.update((still_open["first"].tolist(), still_open["last"].tolist(), still_open["n"].tolist()))
+            state.setTimeoutTimestamp(int(still_open["last"].min() + 2 * gap_ms))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({"user": user, "first_ms": closed["first"].astype("int64"),
+                            "last_ms": closed["last"].astype("int64"), "events": closed["n"].astype("int64")})
+
+    return fn
+
+
+def closed_sessions(events: DataFrame, gap_ms: int = GAP_MS, delay: str | None = DEFAULT_DELAY) -> DataFrame:
+    """(user, first_ms, last_ms, events) of each play session, emitted once after it has closed.
+
+    Events count if the bus accepted them less than one gap after they happened. Once the watermark is
+    two gaps past a session's last event, no acceptable event can extend or join it.
+    """
+    e = with_progress(events, delay)
+    accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap_ms))
+    return (
+        accepted.groupBy("user")
+        .applyInPandasWithState(_sessions_fn(gap_ms), SESSION_OUT, SESSION_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def session_rows(sessions: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    end = F.col("last_ms") + F.lit(gap_ms)
+    return sessions.select(
+        "user",
+        F.timestamp_millis("first_ms").alias("session_start"),
+        F.timestamp_millis(end).alias("session_end"),
+        F.floor((end - F.col("first_ms")) / 1000).cast("bigint").alias("duration_s"),
+        "events",
+    )
+
+
+def start_live_sessions(events: DataFrame, out_path: str, checkpoint: str, gap_ms: int = GAP_MS,
+                        delay: str | None = DEFAULT_DELAY):
+    """Appends each closed session once, to a Parquet table (the file sink commits exactly once)."""
+    return (
+        session_rows(closed_sessions(events, gap_ms, delay), gap_ms)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_path)
+    )
+
+
+def mean_session_length_of(sessions: DataFrame, window_ms: int = 30 * 60_000, gap_ms: int = GAP_MS) -> DataFrame:
+    """Mean duration of the sessions ending in each window (the one holding last + gap - 1 ms)."""
+    end = F.col("session_end").cast("timestamp")
+    win = floor_to(F.unix_millis(end) - F.lit(1), window_ms)
+    return sessions.groupBy(win.alias("window_ms")).agg(F.avg("duration_s").alias("mean_duration")).select(
+        "mean_duration", format_instant(F.timestamp_millis("window_ms")).alias("window_start")
+    )
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
