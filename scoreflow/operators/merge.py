@@ -1,0 +1,26 @@
+"""Keyed, idempotent merge of aggregate batches into a table.
+
+Each row carries the names of the batches already merged into it. Merging a batch adds its total to a
+key only if the batch is not yet listed, so reruns and replays of a batch change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def merge_totals(current: DataFrame | None, batch: DataFrame, batch_name: str, keys: list[str],
+                 value: str = "total_score") -> DataFrame:
+    """Full outer join of the table and the batch's totals on ``keys``."""
+    incoming = batch.select(*keys, F.col(value).alias("_add"))
+    if current is None:
+        return incoming.select(*keys, F.col("_add").alias(value), F.array(F.lit(batch_name)).alias("batches"))
+    joined = current.join(incoming, keys, "full_outer")
+    seen = F.coalesce(F.array_contains(F.col("batches"), F.lit(batch_name)), F.lit(False))
+    add = F.when(F.col("_add").isNotNull() & ~seen, F.col("_add")).otherwise(F.lit(0))
+    batches = F.when(
+        F.col("_add").isNotNull() & ~seen,
+        F.concat(F.coalesce(F.col("batches"), F.array().cast("array<string>")), F.array(F.lit(batch_name))),
+    ).otherwise(F.col("batches"))
+    return joined.select(*keys, (F.coalesce(F.col(value), F.lit(0)) + add).alias(value), batches.alias("batches"))

@@ -344,3 +344,60 @@ def live_user_sessions_final(spark: SparkSession, data_dir: str, gap_minutes: in
     e = events(spark, data_dir, keep=("publish_time",))
     accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap))
     return ss.session_table(accepted, gap)
+
+
+# ---------------------------------------------------------------- jobs with sinks
+
+LEADER_BOARD_SCHEMA = "team STRING, total_score BIGINT, window_start STRING"
+TEAM_HOUR_KEYS = ["team", "window_start"]
+
+
+def run_user_score(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Writes 'user: <user>, total_score: <n>' lines."""
+    from ..sinks import write_text
+
+    write_text(user_score_lines(user_score(spark, data_dir)), output)
+
+
+def run_hourly_team_score(spark: SparkSession, data_dir: str, table: str = "leader_board",
+                          start_min: str = DEFAULT_START_MIN, stop_min: str = DEFAULT_STOP_MIN,
+                          window_minutes: int = 60) -> None:
+    """Appends the hourly team totals to ``table`` with exactly its declared columns."""
+    from ..sinks import append_table
+
+    append_table(hourly_team_score(spark, data_dir, start_min, stop_min, window_minutes), table, LEADER_BOARD_SCHEMA)
+
+
+def team_hour_batch_totals(batch_events: DataFrame) -> DataFrame:
+    totals = sc.team_window_totals(batch_events)
+    return sc.format_window_start(totals).select("team", "window_start", "total_score")
+
+
+def merge_team_scores(spark: SparkSession, table: str, batch_events: DataFrame, batch_name: str) -> None:
+    """Merges one batch of events into the (team, window_start) table; rerunning a batch is a no-op.
+
+    The merged result is checkpointed before it replaces the table, so the new version never reads
+    the files it overwrites.
+    """
+    from ..operators.merge import merge_totals
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    current = spark.table(table) if spark.catalog.tableExists(table) else None
+    merged = merge_totals(current, team_hour_batch_totals(batch_events), batch_name, TEAM_HOUR_KEYS).checkpoint()
+    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
+def upsert_team_scores(spark: SparkSession, data_dir: str, split_at: str = "2026-03-16 00:00:00") -> DataFrame:
+    """Merges the log in two batches (published before ``split_at`` UTC, then the rest), reruns the
+    second batch to show it is idempotent, and returns the table."""
+    from ..session import run_database
+
+    table = f"`{run_database(spark, 'team_scores')}`.team_hour_scores"
+    ev = events(spark, data_dir, keep=("publish_time",))
+    cut = F.to_timestamp(F.lit(split_at))
+    batches = [("published-before-split", ev.where(F.col("publish_time") < cut)),
+               ("published-after-split", ev.where(F.col("publish_time") >= cut))]
+    for name, batch in batches + batches[1:]:
+        merge_team_scores(spark, table, batch, name)
+    return spark.table(table).select("team", "total_score", "window_start")

@@ -114,5 +114,47 @@ def region_code_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.select(rec["_c0"].alias("name"), rec["_c1"].alias("post_abbr"))
 
 
-def load_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_code_rows(spark, data_dir)
+REGION_SCHEMA = "name STRING, post_abbr STRING"
+
+
+def load_region_codes(spark: SparkSession, data_dir: str, database: str | None = None,
+                      table: str = "region_codes") -> DataFrame:
+    """Creates the dataset if needed and replaces the region table (nullable name, post_abbr)."""
+    from ..session import run_database
+    from ..sinks import ensure_database, replace_table
+
+    if database:
+        ensure_database(spark, database)
+    else:
+        database = run_database(spark, "regions")
+    target = f"`{database}`.`{table}`"
+    replace_table(region_code_rows(spark, data_dir), target, REGION_SCHEMA)
+    return spark.table(target)
+
+
+def replace_player_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Replaces the typed player table with every kept line of every version."""
+    from ..sinks import replace_table
+
+    replace_table(load_player_exports(spark, data_dir), table,
+                  "player_id BIGINT, user STRING, team STRING, region STRING, signup_ms BIGINT, version INT")
+    return spark.table(table)
+
+
+def upsert_players(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Upserts current profiles into a players table keyed by player_id; a row is replaced only by a
+    higher version. The merged result is checkpointed before it replaces the table."""
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    incoming = latest_player_profile(spark, data_dir)
+    if spark.catalog.tableExists(table):
+        current = spark.table(table)
+        both = current.unionByName(incoming)
+        merged = both.groupBy("player_id").agg(
+            F.max_by(F.struct(*[c for c in both.columns if c != "player_id"]), F.col("version")).alias("p")
+        ).select("player_id", "p.*")
+    else:
+        merged = incoming
+    merged.checkpoint().write.mode("overwrite").format("parquet").saveAsTable(table)
+    return spark.table(table)

@@ -127,3 +127,66 @@ def wordcount_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return tx.merge_partial_counts(read_table(spark, data_dir, "partial_counts"))
+
+
+# ---------------------------------------------------------------- jobs with sinks
+
+WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
+
+
+def run_wordcount_letters_only(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Letters-only counts as 'word<TAB>count' text lines."""
+    from ..sinks import write_text
+
+    write_text(tab_lines(wordcount_letters_only(spark, data_dir)), output)
+
+
+def run_wordcount_first_run(spark: SparkSession, data_dir: str, output: str) -> None:
+    """First-run counts, overwriting ``output`` with one headerless CSV file word,count."""
+    from ..sinks import write_single_csv
+
+    write_single_csv(wordcount_first_run(spark, data_dir), output)
+
+
+def run_wordcount_word_chars(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Case-sensitive counts as 'word: count' text lines."""
+    from ..sinks import write_text
+
+    write_text(colon_lines(wordcount_word_chars(spark, data_dir)), output)
+
+
+def run_merge_partial_counts(spark: SparkSession, data_dir: str, output: str) -> None:
+    from ..sinks import write_text
+
+    write_text(tab_lines(merge_partial_counts(spark, data_dir)), output)
+
+
+def wordcount_to_new_table(spark: SparkSession, data_dir: str, table: str | None = None,
+                           options: dict[str, str] | None = None) -> DataFrame:
+    """Saves the first-run counts as a new table (an existing table makes the job fail untouched)."""
+    from ..session import run_database
+    from ..sinks import create_table
+
+    table = table or f"`{run_database(spark, 'wordcount')}`.first_run_counts"
+    create_table(wordcount_first_run(spark, data_dir), table, options=options)
+    return spark.table(table)
+
+
+def wordcount_replace_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Creates the word-count table if missing and replaces all its rows with this run's counts."""
+    from ..session import run_database
+    from ..sinks import replace_table
+
+    table = table or f"`{run_database(spark, 'wordcount')}`.word_chars_counts"
+    replace_table(wordcount_word_chars(spark, data_dir), table, WORD_COUNT_SCHEMA)
+    return spark.table(table)
+
+
+def wordcount_run_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes this run's first-run counts under ``root/<yyyyMMdd-HHmmss>`` and reads them back."""
+    from ..session import scratch_path
+    from ..sinks import write_run_snapshot
+
+    root = root or scratch_path(spark, "wordcount-runs")
+    path = write_run_snapshot(wordcount_first_run(spark, data_dir), root, fmt="parquet")
+    return spark.read.parquet(path)

@@ -48,3 +48,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = work_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+
+
+def run_database(spark: SparkSession, name: str) -> str:
+    """A new database for one run, stored under the shared work root."""
+    db = f"{name}_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{work_root(spark)}/databases/{db}'")
+    return db
