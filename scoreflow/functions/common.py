@@ -22,9 +22,14 @@ LONG_MAX = 2**63 - 1
 
 def strict_long(text: Column) -> Column:
     """BIGINT of text that is an optional sign plus ASCII digits within 64 bits, white space around
-    ignored; NULL for anything else ('1.5', '1_0', '', out of range)."""
+    ignored; NULL for anything else ('1.5', '1_0', '', out of range).
+
+    Text made only of digits and signs takes a fast path (``try_cast`` accepts exactly the valid ones
+    among those); anything else is checked against the full pattern.
+    """
+    plain = F.translate(text, "0123456789+-", "") == ""
     digits = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.when(plain, text.try_cast("bigint")).otherwise(F.when(digits != "", digits.try_cast("bigint")))
 
 
 def strip_whitespace(text: Column) -> Column:

@@ -8,7 +8,7 @@ User and team are kept verbatim; an empty one becomes ''. Further fields are ign
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import millis_to_timestamp, strict_long
@@ -40,3 +40,32 @@ def parse_payload(payload: Column) -> Column:
 
 def event_time(event_ms: Column) -> Column:
     return millis_to_timestamp(event_ms)
+
+
+def parse_columns(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Adds user, team, score, event_ms and ``valid`` to each message.
+
+    Each step is its own column, so Spark evaluates the CSV parse and the integer checks once per row
+    (a projection that reuses an expensive column is not inlined into its consumers).
+    """
+    return (
+        messages.withColumn("_text", decode_utf8(F.col(payload)))
+        .withColumn("_rec", F.from_csv(F.col("_text"), _FIELDS, _CSV_OPTIONS))
+        .withColumn("score", strict_long(F.col("_rec.f3")))
+        .withColumn("event_ms", strict_long(F.col("_rec.f4")))
+        .withColumn("valid", F.col("_text").isNotNull() & F.col("score").isNotNull() & F.col("event_ms").isNotNull())
+        .withColumn("user", F.coalesce(F.col("_rec.f1"), F.lit("")))
+        .withColumn("team", F.coalesce(F.col("_rec.f2"), F.lit("")))
+        .drop("_text", "_rec")
+    )
+
+
+def rows_where(df: DataFrame, flag: str, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows whose boolean ``flag`` is true.
+
+    Emitted through a generator rather than a filter: a filter on a parsed column would be pushed
+    down and re-inlined into the scan (evaluating the parse twice, and before any redistribution),
+    while a generator's output is computed exactly once, where it stands in the plan.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(F.col(flag), F.array(row)).otherwise(F.array_repeat(row, 0))))

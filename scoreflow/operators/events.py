@@ -13,53 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..functions.events import decode_utf8, event_time, parse_payload
+from ..functions.events import decode_utf8, event_time, parse_columns, rows_where
 
 EVENT_COLUMNS = ["msg_id", "user", "team", "score", "event_time"]
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Adds the nullable ``parsed`` struct (user, team, score, event_ms) to each message."""
-    return messages.withColumn("parsed", parse_payload(F.col("payload")))
+    """Adds user, team, score, event_ms and the ``valid`` flag to each message."""
+    return parse_columns(messages)
 
 
 def valid_events(messages: DataFrame, keep=("publish_time",), dedupe: bool = True) -> DataFrame:
     """Typed events of the parsable messages, one row per ``msg_id``.
 
     Columns: msg_id, user, team, score, event_ms, event_time plus any of ``keep``.
+
+    Copies of a message are identical rows, so the dedupe is a ``distinct`` over the few typed columns:
+    a hash aggregate with no buffers, combined map-side before its shuffle.
     """
-    parsed = (
-        with_parsed(messages)
-        .where(F.col("parsed").isNotNull())
-        .select(
-            "msg_id",
-            *keep,
-            F.col("parsed.user").alias("user"),
-            F.col("parsed.team").alias("team"),
-            F.col("parsed.score").alias("score"),
-            F.col("parsed.event_ms").alias("event_ms"),
-        )
-        .withColumn("event_time", event_time(F.col("event_ms")))
-    )
-    return parsed.dropDuplicates(["msg_id"]) if dedupe else parsed
+    parsed = rows_where(with_parsed(messages), "valid", ["msg_id", *keep, "user", "team", "score", "event_ms"])
+    if dedupe:
+        parsed = parsed.distinct()
+    return parsed.withColumn("event_time", event_time(F.col("event_ms")))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not a game event, once per ``msg_id``, with their raw bytes."""
-    return (
-        with_parsed(messages)
-        .where(F.col("parsed").isNull())
-        .select("msg_id", "publish_time", "payload")
-        .dropDuplicates(["msg_id"])
-    )
+    parsed = with_parsed(messages).withColumn("invalid", ~F.col("valid"))
+    return rows_where(parsed, "invalid", ["msg_id", "publish_time", "payload"]).distinct()
 
 
 def parse_error_counts(messages: DataFrame) -> DataFrame:
     """One row: num_parse_errors, num_valid, num_messages over distinct ``msg_id``."""
     flagged = (
         with_parsed(messages)
-        .select("msg_id", F.col("parsed").isNotNull().alias("ok"))
-        .dropDuplicates(["msg_id"])
+        .select("msg_id", F.col("valid").alias("ok"))
+        .distinct()
     )
     return flagged.agg(
         F.count_if(~F.col("ok")).alias("num_parse_errors"),
@@ -77,7 +66,7 @@ def observe_parse_errors(messages: DataFrame, name: str = "event_parsing") -> tu
     obs = Observation(name)
     observed = with_parsed(messages).observe(
         obs,
-        F.count_if(F.col("parsed").isNull()).alias("num_parse_errors"),
+        F.count_if(~F.col("valid")).alias("num_parse_errors"),
         F.count(F.lit(1)).alias("num_messages"),
     )
     return observed, obs
@@ -86,12 +75,9 @@ def observe_parse_errors(messages: DataFrame, name: str = "event_parsing") -> tu
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Per distinct ``msg_id``: utf8_ok and the exact decoded text (NULL when not UTF-8)."""
     text = decode_utf8(F.col("payload"))
-    return (
-        messages.select("msg_id", text.isNotNull().alias("utf8_ok"), text.alias("text"))
-        .dropDuplicates(["msg_id"])
-    )
+    return messages.select("msg_id", text.isNotNull().alias("utf8_ok"), text.alias("text")).distinct()
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once, with its publish time and raw payload."""
-    return messages.select("msg_id", "publish_time", "payload").dropDuplicates(["msg_id"])
+    return messages.select("msg_id", "publish_time", "payload").distinct()

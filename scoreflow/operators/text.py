@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.common import WHITESPACE_CLASS, strict_long
+from ..functions.events import rows_where
 from ..functions.text import tokenize
 
 
@@ -39,9 +40,10 @@ def merge_partial_counts(lines: DataFrame, col: str = "line") -> DataFrame:
     and the part after it is an integer within 64 bits (white space around it ignored)."""
     stripped = F.regexp_replace(F.col(col), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
     parts = F.split(stripped, "\t")
-    n = strict_long(parts[1])
-    parsed = lines.select(parts.alias("parts"), n.alias("n")).where((F.size("parts") == 2) & F.col("n").isNotNull())
-    return parsed.groupBy(F.col("parts")[0].alias("word")).agg(F.sum("n").alias("count"))
+    n = strict_long(F.get(parts, 1))
+    parsed = lines.select(F.get(parts, 0).alias("word"), (F.size(parts) == 2).alias("one_tab"), n.alias("n"))
+    used = rows_where(parsed.withColumn("used", F.col("one_tab") & F.col("n").isNotNull()), "used", ["word", "n"])
+    return used.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def _misra_gries(k: int):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.common import strict_long
+from ..functions.events import rows_where
 from ..operators.events import valid_events
 from ..session import use_utc
 from ..sources.files import scan_csv
@@ -55,7 +56,7 @@ def read_player_version(spark: SparkSession, data_dir: str, version: int = 2, vi
 def typed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines: a line whose player_id is not an integer is dropped; a bad signup_ms is NULL."""
     raw = player_lines(spark, data_dir)
-    return raw.select(
+    typed = raw.select(
         "path",
         "line_no",
         strict_long(F.col("_c0")).alias("player_id"),
@@ -64,7 +65,8 @@ def typed_players(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_c3").alias("region"),
         strict_long(F.col("_c4")).alias("signup_ms"),
         "version",
-    ).where(F.col("player_id").isNotNull())
+    ).withColumn("kept", F.col("player_id").isNotNull())
+    return rows_where(typed, "kept", ["path", "line_no", *PLAYER_FIELDS, "version"])
 
 
 def load_player_exports(spark: SparkSession, data_dir: str) -> DataFrame:

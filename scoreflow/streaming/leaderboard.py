@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.common import floor_to, format_instant
-from ..functions.events import parse_payload
+from ..functions.events import parse_columns, rows_where
 from ..operators.scoring import HOUR_MS, MINUTE_MS
 from .common import DEFAULT_DELAY, latest_per_key, run_dir, run_once, table_stream, write_batch
 from .events import dedupe_stream, run_parse
@@ -27,10 +27,8 @@ USER_EVERY = "10 minutes"
 
 def typed_stream(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Deduplicated, parsed events of a raw bus stream (msg_id, user, team, score, event_ms, publish_time)."""
-    p = dedupe_stream(messages, delay).withColumn("parsed", parse_payload(F.col("payload")))
-    return p.where(F.col("parsed").isNotNull()).select(
-        "msg_id", "publish_time", "parsed.user", "parsed.team", "parsed.score", "parsed.event_ms"
-    )
+    p = parse_columns(dedupe_stream(messages, delay))
+    return rows_where(p, "valid", ["msg_id", "publish_time", "user", "team", "score", "event_ms"])
 
 
 def silver_stream(spark: SparkSession, typed_path: str) -> DataFrame:
