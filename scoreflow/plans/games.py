@@ -29,6 +29,16 @@ def events(spark: SparkSession, data_dir: str, keep=("publish_time",)) -> DataFr
     return ev.valid_events(messages(spark, data_dir), keep=keep)
 
 
+def staged_events(spark: SparkSession, data_dir: str, keep=("publish_time",)) -> DataFrame:
+    """The typed events written once to the shared work folder, for jobs that read them in several
+    branches (totals, means, and the events they filter): the log is scanned and parsed once."""
+    from ..session import stage
+
+    return stage(events(spark, data_dir, keep).drop("event_time"), "typed-events").withColumn(
+        "event_time", F.timestamp_millis("event_ms")
+    )
+
+
 # ---------------------------------------------------------------- parsing and quarantine
 
 
@@ -194,12 +204,15 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spammy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = sc.spammy_users(events(spark, data_dir, keep=()))
+    from ..session import stage
+
+    totals = stage(sc.user_window_totals(events(spark, data_dir, keep=())), "user-hour-totals")
+    flagged = sc.flag_spammers(totals)
     return flagged.select(F.timestamp_millis("window_ms").alias("window_start"), "user", "total_score", "window_mean")
 
 
 def events_without_spammers(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = sc.with_window(events(spark, data_dir, keep=()))
+    e = sc.with_window(staged_events(spark, data_dir, keep=()))
     spam = sc.spammy_users(e)
     return sc.exclude_spammers(e, spam).select(*ev.EVENT_COLUMNS)
 
@@ -211,7 +224,7 @@ def user_totals_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and hour: all score, the flagged users' score and the rest."""
-    e = sc.with_window(events(spark, data_dir, keep=()))
+    e = sc.with_window(staged_events(spark, data_dir, keep=()))
     marked = sc.mark_spam(e, sc.spammy_users(e))
     spam = F.when(F.col("is_spam"), F.col("score")).otherwise(F.lit(0))
     return (
@@ -265,7 +278,7 @@ def clean_team_score(spark: SparkSession, data_dir: str, window_minutes: int = 6
     Events count only if they arrived (publish_time) before their window closed; no lateness.
     """
     width = window_minutes * sc.MINUTE_MS
-    e = sc.with_window(events(spark, data_dir, keep=("publish_time",)), width)
+    e = sc.with_window(staged_events(spark, data_dir, keep=("publish_time",)), width)
     accepted = e.where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width))
     clean = sc.exclude_spammers(accepted, sc.spammy_users(accepted, width_ms=width))
     totals = sc.sum_by_key(clean, "team", "window_ms")

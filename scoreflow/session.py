@@ -55,3 +55,15 @@ def run_database(spark: SparkSession, name: str) -> str:
     db = f"{name}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{work_root(spark)}/databases/{db}'")
     return db
+
+
+def stage(df, name: str = "stage"):
+    """Writes ``df`` as Parquet to a new folder under the shared work root and reads it back.
+
+    Used where a job reads the same intermediate result in several branches: each branch then scans
+    the compact staged table instead of recomputing it, and the lineage is cut at that point.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
