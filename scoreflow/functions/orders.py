@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
@@ -12,7 +12,10 @@ def order_map(payload: Column) -> Column:
     """MAP<STRING, DOUBLE> of a JSON object whose values are all numbers, each key once (a repeated key
     keeps its last value); NULL when the payload is missing, malformed, not an object, or has a value
     that is a string, null, object, array or boolean."""
-    parsed = F.from_json(payload, "map<string,double>", _JSON_OPTIONS)
+    return _dedupe_valid(F.from_json(payload, "map<string,double>", _JSON_OPTIONS))
+
+
+def _dedupe_valid(parsed: Column) -> Column:
     entries = F.map_entries(parsed)
     keys = F.map_keys(parsed)
     last_of_key = F.filter(
@@ -36,3 +39,14 @@ def total_message(total: Column) -> Column:
     """'Total order value is: ' and the total with two decimals, rounded half up from its shortest
     decimal form (2.675 gives 2.68); no thousands separators."""
     return F.when(total.isNotNull(), F.concat(F.lit("Total order value is: "), F.format_string("%.2f", total)))
+
+
+def with_order_totals(payloads: DataFrame, col: str = "payload") -> DataFrame:
+    """Adds ``orders`` (the map, NULL when invalid) and ``total`` as separate steps, so the JSON is
+    parsed once per row however often the later expressions refer to it."""
+    return (
+        payloads.withColumn("_parsed", F.from_json(F.col(col), "map<string,double>", _JSON_OPTIONS))
+        .withColumn("orders", _dedupe_valid(F.col("_parsed")))
+        .withColumn("total", map_total(F.col("orders")))
+        .drop("_parsed")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.orders import map_total, order_map as parse_order_map, total_message, total_summary
+from ..functions.orders import total_message, total_summary, with_order_totals
 from ..session import use_utc
 from ..sources.tables import read_table
 
@@ -16,13 +16,12 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads(spark, data_dir).select("payload_id", parse_order_map(F.col("payload")).alias("orders"))
+    return with_order_totals(payloads(spark, data_dir)).select("payload_id", "orders")
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payload: the total order value, as a number, a JSON summary and a message."""
-    total = map_total(parse_order_map(F.col("payload")))
-    t = payloads(spark, data_dir).select("payload_id", total.alias("total_order_value"))
+    t = with_order_totals(payloads(spark, data_dir)).select("payload_id", F.col("total").alias("total_order_value"))
     return t.select(
         "payload_id",
         "total_order_value",
@@ -33,9 +32,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of created_at: payloads, valid payloads and the sum of their totals."""
-    p = payloads(spark, data_dir).select(
-        F.to_date("created_at").alias("day"), map_total(parse_order_map(F.col("payload"))).alias("total")
-    )
+    p = with_order_totals(payloads(spark, data_dir)).select(F.to_date("created_at").alias("day"), "total")
     return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("payloads"),
         F.count("total").alias("valid_payloads"),

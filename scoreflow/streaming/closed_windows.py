@@ -26,7 +26,7 @@ from .common import DEFAULT_DELAY, write_batch
 TOTALS_OUT = "window_ms long, user string, team string, total_score long"
 TOTALS_STATE = "users array<string>, teams array<string>, totals array<long>"
 SESSION_OUT = "user string, first_ms long, last_ms long, events long"
-SESSION_STATE = "firsts array<long>, lasts array<long>, counts array<long>"
+SESSION_STATE = "users array<string>, firsts array<long>, lasts array<long>, counts array<long>"
 
 
 def _window_totals_fn(width_ms: int):
@@ -112,44 +112,55 @@ def start_clean_team_board(events: DataFrame, out_path: str, checkpoint: str, we
 
 def _sessions_fn(gap_ms: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        firsts, lasts, counts = ([], [], []) if not state.exists else [list(x) for x in state.get]
-        parts = [pd.DataFrame({"first": firsts, "last": lasts, "n": counts}, dtype="int64")]
+        if state.exists:
+            users, firsts, lasts, counts = (list(x) for x in state.get)
+        else:
+            users, firsts, lasts, counts = [], [], [], []
+        parts = [pd.DataFrame({"user": pd.Series(users, dtype="object"), "first": pd.Series(firsts, dtype="int64"),
+                               "last": pd.Series(lasts, dtype="int64"), "n": pd.Series(counts, dtype="int64")})]
         for p in pdfs:
             t = p["event_ms"].astype("int64")
-            parts.append(pd.DataFrame({"first": t, "last": t, "n": 1}))
-        runs = pd.concat(parts).sort_values(["first", "last"])
-        # Re-split every known run and new event into sessions: a new session starts where the gap to
-        # the furthest last so far is at least one gap.
-        reach = runs["last"].cummax().shift()
-        starts = (reach.isna() | ((runs["first"] - reach) >= gap_ms)).cumsum()
-        sessions = runs.groupby(starts).agg(first=("first", "min"), last=("last", "max"), n=("n", "sum"))
+            parts.append(pd.DataFrame({"user": p["user"], "first": t, "last": t, "n": 1}))
+        runs = pd.concat(parts, ignore_index=True).sort_values(["user", "first", "last"], kind="stable")
+        # Re-split every known run and new event into sessions, per user: a new session starts where
+        # the gap to the furthest last event so far is at least one gap.
+        reach = runs.groupby("user", sort=False)["last"].cummax()
+        prev_reach = reach.groupby(runs["user"], sort=False).shift()
+        new_session = prev_reach.isna() | ((runs["first"] - prev_reach) >= gap_ms)
+        runs = runs.assign(sid=new_session.cumsum())
+        sessions = runs.groupby("sid", sort=False).agg(
+            user=("user", "first"), first=("first", "min"), last=("last", "max"), n=("n", "sum")
+        )
         watermark = state.getCurrentWatermarkMs()
         done = sessions["last"] + 2 * gap_ms <= watermark
         closed, still_open = sessions[done], sessions[~done]
         if len(still_open):
-            state.update((still_open["first"].tolist(), still_open["last"].tolist(), still_open["n"].tolist()))
+            state.update((still_open["user"].tolist(), still_open["first"].tolist(), still_open["last"].tolist(),
+                          still_open["n"].tolist()))
             state.setTimeoutTimestamp(int(still_open["last"].min() + 2 * gap_ms))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame({"user": user, "first_ms": closed["first"].astype("int64"),
+        yield pd.DataFrame({"user": closed["user"].astype("object"), "first_ms": closed["first"].astype("int64"),
                             "last_ms": closed["last"].astype("int64"), "events": closed["n"].astype("int64")})
 
     return fn
 
 
-def closed_sessions(events: DataFrame, gap_ms: int = GAP_MS, delay: str | None = DEFAULT_DELAY) -> DataFrame:
+def closed_sessions(events: DataFrame, gap_ms: int = GAP_MS, delay: str | None = DEFAULT_DELAY,
+                    shards: int = 64) -> DataFrame:
     """(user, first_ms, last_ms, events) of each play session, emitted once after it has closed.
 
-    Events count if the bus accepted them less than one gap after they happened. Once the watermark is
+    Events count if the bus accepted it less than one gap after they happened. Once the watermark is
     two gaps past a session's last event, no acceptable event can extend or join it.
+
+    State is kept per shard of users (a hash of the user text), holding only their open sessions; each
+    call processes a shard's users together, vectorised, rather than one Python call per user.
     """
     e = with_progress(events, delay)
     accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap_ms))
-    return (
-        accepted.groupBy("user")
-        .applyInPandasWithState(_sessions_fn(gap_ms), SESSION_OUT, SESSION_STATE, "append",
-                                GroupStateTimeout.EventTimeTimeout)
+    keyed = accepted.withColumn("shard", F.pmod(F.xxhash64("user"), F.lit(shards)))
+    return keyed.groupBy("shard").applyInPandasWithState(
+        _sessions_fn(gap_ms), SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
