@@ -58,14 +58,18 @@ def _misra_gries(k: int):
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += batch.num_rows
             counts = batch.column(0).to_pandas().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
+        # The task's token total rides along as the one row without a word.
         yield pa.RecordBatch.from_arrays(
-            [pa.array(summary.index.tolist(), pa.string()), pa.array(summary.to_numpy(), pa.int64())],
+            [pa.array(summary.index.tolist() + [None], pa.string()),
+             pa.array(summary.tolist() + [seen], pa.int64())],
             names=["word", "count"],
         )
 
@@ -75,15 +79,20 @@ def _misra_gries(k: int):
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
     """Words with frequency at least ``phi`` of all tokens, with counts within ``eps`` of the total.
 
-    Bounded memory per task (1/eps counters). Per-task summaries are merged by summing per word
-    (a shuffle of at most tasks x 1/eps rows) and pruning once more by the (k+1)-th largest sum.
+    One pass over the tokens with bounded memory per task (1/eps counters); each task also reports how
+    many tokens it saw. Per-task summaries are merged by summing per word (a shuffle of at most
+    tasks x 1/eps rows), staged, and pruned once more by the (k+1)-th largest sum.
     Reported: estimate >= (phi - eps) N, so every word of frequency >= phi N is listed and none below
     (phi - eps) N.
     """
     k = int(-(-1 // eps))
-    total = tokens.count()
     summaries = tokens.select("word").mapInArrow(_misra_gries(k), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    merged_all = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    from ..session import stage
+
+    merged_all = stage(merged_all, "heavy-hitter-summaries")
+    total = merged_all.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = merged_all.where(F.col("word").isNotNull())
     # (k+1)-th largest merged count: each task keeps its own k+1 largest, then one small merge.
     top = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m"))
     got = top.first()
