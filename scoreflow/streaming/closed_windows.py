@@ -57,15 +57,19 @@ def with_progress(events: DataFrame, delay: str | None) -> DataFrame:
     return events if delay is None else events.withWatermark("publish_time", delay)
 
 
-def closed_window_totals(events: DataFrame, width_ms: int = sc.HOUR_MS, delay: str | None = DEFAULT_DELAY) -> DataFrame:
+def closed_window_totals(events: DataFrame, width_ms: int = sc.HOUR_MS, delay: str | None = DEFAULT_DELAY,
+                         shards: int = 16) -> DataFrame:
     """(window_ms, user, team, total_score) of every window, emitted once when it closes.
 
-    An event counts only if the bus accepted it before its window ended (no lateness).
+    An event counts only if the bus accepted it before its window ended (no lateness). State is kept
+    per (window, shard of users), so a busy hour spreads over ``shards`` keys; all shards of a window
+    share its closing time, so the whole window is released in the same micro-batch.
     """
     e = with_progress(events, delay).withColumn("window_ms", floor_to(F.col("event_ms"), width_ms))
     accepted = e.where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms))
+    keyed = accepted.withColumn("shard", F.pmod(F.xxhash64("user"), F.lit(shards)))
     return (
-        accepted.groupBy("window_ms")
+        keyed.groupBy("window_ms", "shard")
         .applyInPandasWithState(_window_totals_fn(width_ms), TOTALS_OUT, TOTALS_STATE, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
