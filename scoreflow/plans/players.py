@@ -119,6 +119,19 @@ def region_code_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_SCHEMA = "name STRING, post_abbr STRING"
 
 
+def load_csv_table(spark: SparkSession, paths, database: str, table: str, schema: str = REGION_SCHEMA,
+                   header: bool = True, location: str | None = None) -> DataFrame:
+    """Creates ``database`` if needed and replaces ``database.table`` with the rows of CSV objects read
+    with the declared (nullable) columns; ``header`` says whether each object starts with a header line."""
+    from ..sinks import ensure_database, replace_table
+    from ..sources.files import scan_csv_typed
+
+    ensure_database(spark, database, location)
+    target = f"`{database}`.`{table}`"
+    replace_table(scan_csv_typed(spark, paths, schema, header=header), target, schema)
+    return spark.table(target)
+
+
 def load_region_codes(spark: SparkSession, data_dir: str, database: str | None = None,
                       table: str = "region_codes") -> DataFrame:
     """Creates the dataset if needed and replaces the region table (nullable name, post_abbr)."""

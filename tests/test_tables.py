@@ -57,3 +57,15 @@ def test_latest_profile_and_regions(spark, small_dir):
     regions = players.load_region_codes(spark, small_dir)
     assert regions.columns == ["name", "post_abbr"]
     assert regions.count() > 0
+
+
+def test_load_csv_table(spark, tmp_dir):
+    # Made-up region CSV objects with a header, a quoted comma and empty fields.
+    src = os.path.join(tmp_dir, "regions")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as f:
+        f.write('name,post_abbr\n"North, East",R01\nSouth,\n,R03\n')
+    out = players.load_csv_table(spark, src, "regions_db", "regions", location=os.path.join(tmp_dir, "db"))
+    assert sorted((r.name or "", r.post_abbr or "") for r in out.collect()) == [("", "R03"), ("North, East", "R01"), ("South", "")]
+    again = players.load_csv_table(spark, src, "regions_db", "regions")
+    assert again.count() == 3
