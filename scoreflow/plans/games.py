@@ -301,6 +301,16 @@ def late_events(spark: SparkSession, data_dir: str, lateness_minutes: int = 120)
     )
 
 
+def late_event_share(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
+    """Per team and hour: valid events, those the live board drops as too late (published at or after
+    the hour's end plus the allowance), and their share; for tuning the allowed lateness."""
+    e = sc.with_window(events(spark, data_dir, keep=("publish_time",)))
+    close_ms = F.col("window_ms") + F.lit(sc.HOUR_MS + lateness_minutes * sc.MINUTE_MS)
+    late = F.unix_millis("publish_time") >= close_ms
+    out = e.groupBy("team", "window_start").agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events"))
+    return out.withColumn("late_share", F.col("late_events") / F.col("events"))
+
+
 def team_board_final(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
     """Final team panes of the live board, computed in batch: events arriving before their hour's end
     plus the allowance, summed per team and hour."""

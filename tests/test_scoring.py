@@ -104,3 +104,11 @@ def test_rank_ties_share(spark):
     ranked = totals.withColumn("rank", sc.rank_within(totals, "window_ms"))
     got = sorted((r.team, r.rank) for r in ranked.where("rank <= 3").collect())
     assert got == [("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_late_event_share_matches_late_events(spark, small_dir):
+    share = games.late_event_share(spark, small_dir)
+    late = games.late_events(spark, small_dir)
+    assert share.agg(F.sum("late_events")).first()[0] == late.count()
+    assert share.agg(F.sum("events")).first()[0] == games.parse_events(spark, small_dir).count()
+    assert share.where((F.col("late_share") < 0) | (F.col("late_share") > 1)).count() == 0
