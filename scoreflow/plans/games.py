@@ -29,6 +29,14 @@ def events(spark: SparkSession, data_dir: str, keep=("publish_time",)) -> DataFr
     return ev.valid_events(messages(spark, data_dir), keep=keep)
 
 
+def read_typed_events(spark: SparkSession, path: str) -> DataFrame:
+    """Typed events written by the streaming parse job (``streaming.events.run_parse``), in the shape the
+    scoring operators take. Filters on ``event_time`` reach this Parquet scan, so a job over a time
+    range reads only the matching row groups instead of parsing the whole bus log."""
+    use_utc(spark)
+    return spark.read.parquet(path).withColumn("event_ms", F.unix_millis("event_time"))
+
+
 def staged_events(spark: SparkSession, data_dir: str, keep=("publish_time",)) -> DataFrame:
     """The typed events written once to the shared work folder, for jobs that read them in several
     branches (totals, means, and the events they filter): the log is scanned and parsed once."""

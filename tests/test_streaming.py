@@ -77,3 +77,19 @@ def test_spam_flags_per_closed_window(spark, tmp_dir):
 def test_latest_per_key(spark):
     panes = spark.createDataFrame([("k", 0, 1), ("k", 2, 7), ("k", 1, 3)], "key string, batch_id int, total int")
     assert [tuple(r) for r in latest_per_key(panes, ["key"]).collect()] == [("k", 2, 7)]
+
+
+def test_typed_events_table_feeds_scoring(spark, small_dir, tmp_dir):
+    from scoreflow.operators import scoring as sc
+    from scoreflow.plans import games
+    from scoreflow.streaming.common import table_stream
+    from scoreflow.streaming.events import run_parse
+
+    run_parse(table_stream(spark, small_dir, "game_events"), f"{tmp_dir}/events", f"{tmp_dir}/rejects", f"{tmp_dir}/ck")
+    typed = games.read_typed_events(spark, f"{tmp_dir}/events")
+    lo, hi = (F.lit(t).cast("timestamp") for t in ("2026-03-09 00:00:00", "2026-03-16 00:00:00"))
+    kept = typed.where((F.col("event_time") > lo) & (F.col("event_time") < hi))
+    out = sc.format_window_start(sc.team_window_totals(kept)).select("team", "total_score", "window_start")
+    assert "PushedFilters: [IsNotNull(event_time), GreaterThan(event_time" in out._jdf.queryExecution().executedPlan().toString()
+    want = {tuple(r) for r in games.hourly_team_score_second_week(spark, small_dir).collect()}
+    assert {tuple(r) for r in out.collect()} == want
