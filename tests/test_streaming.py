@@ -93,3 +93,50 @@ def test_typed_events_table_feeds_scoring(spark, small_dir, tmp_dir):
     assert "PushedFilters: [IsNotNull(event_time), GreaterThan(event_time" in out._jdf.queryExecution().executedPlan().toString()
     want = {tuple(r) for r in games.hourly_team_score_second_week(spark, small_dir).collect()}
     assert {tuple(r) for r in out.collect()} == want
+
+
+def test_feed_ingest_resumes_without_repeats(spark, tmp_dir):
+    import gzip
+
+    from scoreflow.streaming.feeds import run_ingest_new_feeds
+
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+
+    def land_feed(name, rows):
+        # Made-up feed objects, one landed file per call.
+        data = [(p, dt.datetime(2024, 1, 2), len(c), bytearray(c)) for p, c in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(os.path.join(tmp_dir, "landing", name))
+
+    good = gzip.compress(b"2024-01-01\nid,name\n1,Ann\n2,Bo\n2\n")
+    land_feed("0", [("landing/feeds/p/p_20240101_0.csv.gz", good)])
+    def src():
+        return spark.readStream.schema(schema).parquet(os.path.join(tmp_dir, "landing", "*"))
+
+    run_ingest_new_feeds(spark, src(), f"{tmp_dir}/rows", f"{tmp_dir}/ck")
+    land_feed("1", [("landing/feeds/p/p_20240102_0.csv.gz", good)])
+    run_ingest_new_feeds(spark, src(), f"{tmp_dir}/rows", f"{tmp_dir}/ck")
+    run_ingest_new_feeds(spark, src(), f"{tmp_dir}/rows", f"{tmp_dir}/ck")
+    rows = spark.read.parquet(f"{tmp_dir}/rows")
+    got = sorted((r.path.split("_")[1], r.row_number, r.valid, r.verdict) for r in rows.collect())
+    assert got == [("20240101", 1, True, "valid"), ("20240101", 2, True, "valid"),
+                   ("20240102", 1, False, "invalid"), ("20240102", 2, False, "invalid")]
+
+
+def test_newest_version_replaces_stem(spark, tmp_dir):
+    from scoreflow.streaming.text import run_word_counts_per_file
+
+    schema = "file_name string, line_no bigint, value string, landed_at timestamp"
+
+    def land_text(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(tmp_dir, "landing", name))
+
+    t0 = dt.datetime(2026, 3, 2)
+    land_text("0", [("a.txt", 1, "x y x", t0), ("b.txt", 1, "q", t0)])
+    def src():
+        return spark.readStream.schema(schema).parquet(os.path.join(tmp_dir, "landing", "*"))
+
+    run_word_counts_per_file(spark, src(), f"{tmp_dir}/counts", f"{tmp_dir}/versions", f"{tmp_dir}/ck")
+    land_text("1", [("a.v2.txt", 1, "z", t0 + dt.timedelta(hours=1)), ("b.old.txt", 1, "old", t0 - dt.timedelta(days=1))])
+    run_word_counts_per_file(spark, src(), f"{tmp_dir}/counts", f"{tmp_dir}/versions", f"{tmp_dir}/ck")
+    got = sorted((r.stem, r.word, r["count"]) for r in spark.read.parquet(f"{tmp_dir}/counts").collect())
+    assert got == [("a", "z", 1), ("b", "q", 1)]
