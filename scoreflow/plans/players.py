@@ -44,8 +44,9 @@ def read_player_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_player_version(spark: SparkSession, data_dir: str, version: int = 2, view: str = "player_exports",
-                        preview_rows: int = 0) -> DataFrame:
-    """Registers the exports as a view and selects one version with SQL on the partition column."""
+                        preview_rows: int = 20) -> DataFrame:
+    """Registers the exports as a view, selects one version with SQL on the partition column and shows a
+    repeatable preview (the lowest ``preview_rows`` rows by first field; a per-task top-n, not a sort)."""
     player_lines(spark, data_dir).drop("path", "line_no").createOrReplaceTempView(view)
     out = spark.sql(f"SELECT _c0, _c1, _c2, _c3, _c4, version FROM {view} WHERE version = {int(version)}")
     if preview_rows:
