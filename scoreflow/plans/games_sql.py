@@ -114,3 +114,86 @@ SELECT user, make_timestamp(first_ms * 1000) AS session_start, make_timestamp((l
        CAST(floor((last_ms + 300000 - first_ms) / 1000) AS BIGINT) AS duration_s, events
 FROM sessions
 """
+
+FILTER_TIME_RANGE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT msg_id, user, team, score, event_time FROM events
+WHERE event_ms > epoch_ms(TIMESTAMP '2026-03-09 00:00:00') AND event_ms < epoch_ms(TIMESTAMP '2026-03-16 00:00:00')
+"""
+
+DECODE_PAYLOADS_SQL = """
+WITH msgs AS (SELECT msg_id, any_value(payload) AS payload FROM game_events GROUP BY msg_id)
+SELECT msg_id, TRY(decode(payload)) IS NOT NULL AS utf8_ok, TRY(decode(payload)) AS text FROM msgs
+"""
+
+PREVIEW_EVENTS_SQL = """
+SELECT msg_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+FROM game_events GROUP BY msg_id ORDER BY msg_id LIMIT 20
+"""
+
+_FLAGS = """
+totals AS (SELECT window_ms, user, sum(score) AS total_score FROM events GROUP BY window_ms, user),
+means AS (SELECT window_ms, avg(total_score) AS window_mean FROM totals GROUP BY window_ms),
+flags AS (
+  SELECT t.window_ms, t.user FROM totals t JOIN means m USING (window_ms)
+  WHERE CAST(t.total_score AS DOUBLE) > m.window_mean * 2.5
+)"""
+
+EVENTS_WITHOUT_SPAMMERS_SQL = f"""
+WITH {EVENTS_CTE}, {_FLAGS}
+SELECT e.msg_id, e.user, e.team, e.score, e.event_time
+FROM events e ANTI JOIN flags f ON e.window_ms = f.window_ms AND e.user = f.user
+"""
+
+SPAM_SHARE_BY_TEAM_SQL = f"""
+WITH {EVENTS_CTE}, {_FLAGS}, marked AS (
+  SELECT e.*, f.user IS NOT NULL AS spam FROM events e LEFT JOIN flags f ON e.window_ms = f.window_ms AND e.user = f.user
+)
+SELECT team, make_timestamp(window_ms * 1000) AS window_start, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(sum(CASE WHEN spam THEN score ELSE 0 END) AS BIGINT) AS spam_score,
+       CAST(sum(CASE WHEN spam THEN 0 ELSE score END) AS BIGINT) AS clean_score
+FROM marked GROUP BY team, window_ms
+"""
+
+TEAM_HOUR_RANK_SQL = f"""
+WITH {EVENTS_CTE}, totals AS (
+  SELECT window_ms, team, CAST(sum(score) AS BIGINT) AS total_score FROM events GROUP BY window_ms, team
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY window_ms ORDER BY total_score DESC) AS INTEGER) AS rank FROM totals
+)
+SELECT make_timestamp(window_ms * 1000) AS window_start, team, total_score, rank FROM ranked WHERE rank <= 3
+"""
+
+USER_TEAM_CONFLICTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT user, list_sort(list(DISTINCT team)) AS teams, count(*) AS events
+FROM events GROUP BY user HAVING count(DISTINCT team) >= 2
+"""
+
+_SESSIONS = """
+ordered AS (SELECT user, event_ms, lag(event_ms) OVER (PARTITION BY user ORDER BY event_ms) AS prev FROM {src}),
+marked AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_ms - prev >= 300000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user ORDER BY event_ms ROWS UNBOUNDED PRECEDING) AS s
+  FROM ordered
+),
+sessions AS (
+  SELECT user, min(event_ms) AS first_ms, max(event_ms) AS last_ms, count(*) AS events,
+         CAST(floor((max(event_ms) + 300000 - min(event_ms)) / 1000) AS BIGINT) AS duration_s,
+         (max(event_ms) + 300000 - 1) - ((max(event_ms) + 300000 - 1) % 1800000 + 1800000) % 1800000 AS end_window_ms
+  FROM marked GROUP BY user, s
+)"""
+
+SESSIONS_PER_WINDOW_SQL = f"""
+WITH {EVENTS_CTE}, {_SESSIONS.format(src="events")}
+SELECT make_timestamp(end_window_ms * 1000) AS window_start, count(*) AS sessions, CAST(sum(duration_s) AS BIGINT) AS total_duration_s
+FROM sessions GROUP BY end_window_ms
+"""
+
+MEAN_SESSION_LENGTH_SQL = f"""
+WITH {EVENTS_CTE}, accepted AS (SELECT * FROM events WHERE epoch_ms(publish_time) < event_ms + 300000),
+{_SESSIONS.format(src="accepted")}
+SELECT avg(duration_s) AS mean_duration,
+       strftime(make_timestamp(end_window_ms * 1000), '%Y-%m-%d %H:%M:%S') || '.000' AS window_start
+FROM sessions GROUP BY end_window_ms
+"""
