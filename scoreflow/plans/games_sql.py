@@ -197,3 +197,33 @@ SELECT avg(duration_s) AS mean_duration,
        strftime(make_timestamp(end_window_ms * 1000), '%Y-%m-%d %H:%M:%S') || '.000' AS window_start
 FROM sessions GROUP BY end_window_ms
 """
+
+DEDUPED_MESSAGES_SQL = """
+SELECT msg_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload FROM game_events GROUP BY msg_id
+"""
+
+TEAM_HOUR_TOTALS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT team, CAST(sum(score) AS BIGINT) AS total_score, {_HOUR} AS window_start FROM events GROUP BY team, window_ms
+"""
+
+LATE_EVENT_SHARE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT team, make_timestamp(window_ms * 1000) AS window_start, count(*) AS events,
+       count(*) FILTER (WHERE epoch_ms(publish_time) >= window_ms + 3600000 + 7200000) AS late_events,
+       count(*) FILTER (WHERE epoch_ms(publish_time) >= window_ms + 3600000 + 7200000) / count(*) AS late_share
+FROM events GROUP BY team, window_ms
+"""
+
+PROFILE_COLUMNS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT 'user' AS column_name, count(user) AS non_null, count(*) - count(user) AS nulls, count(DISTINCT user) AS distinct_values,
+       min(user) AS min_value, max(user) AS max_value FROM events
+UNION ALL
+SELECT 'team', count(team), count(*) - count(team), count(DISTINCT team), min(team), max(team) FROM events
+UNION ALL
+SELECT 'score', count(score), count(*) - count(score), count(DISTINCT score), CAST(min(score) AS VARCHAR), CAST(max(score) AS VARCHAR) FROM events
+UNION ALL
+SELECT 'event_time', count(event_time), count(*) - count(event_time), count(DISTINCT event_time),
+       strftime(min(event_time), '%Y-%m-%d %H:%M:%S.%g'), strftime(max(event_time), '%Y-%m-%d %H:%M:%S.%g') FROM events
+"""

@@ -68,3 +68,16 @@ WITH stripped AS (
 )
 SELECT word, CAST(sum(n) AS BIGINT) AS count FROM used WHERE n IS NOT NULL GROUP BY word
 """
+
+NEWEST_VERSION_COUNTS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT file_name, landed_at, split_part(file_name, '.', 1) AS stem FROM text_lines
+), newest AS (
+  SELECT stem, arg_max(file_name, (landed_at, file_name)) AS file_name, max(landed_at) AS landed_at
+  FROM versions WHERE stem <> '' GROUP BY stem
+), tokens AS (
+  SELECT n.stem, unnest(regexp_extract_all(t.value, '[\\p{L}\\p{N}_"]+')) AS word
+  FROM text_lines t JOIN newest n USING (file_name, landed_at)
+)
+SELECT stem, word, count(*) AS count FROM tokens GROUP BY stem, word
+"""
