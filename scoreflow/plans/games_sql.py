@@ -227,3 +227,9 @@ UNION ALL
 SELECT 'event_time', count(event_time), count(*) - count(event_time), count(DISTINCT event_time),
        strftime(min(event_time), '%Y-%m-%d %H:%M:%S.%g'), strftime(max(event_time), '%Y-%m-%d %H:%M:%S.%g') FROM events
 """
+
+USER_TOTALS_MAP_SQL = f"""
+WITH {EVENTS_CTE}, totals AS (SELECT window_ms, user, CAST(sum(score) AS BIGINT) AS total FROM events GROUP BY window_ms, user)
+SELECT make_timestamp(window_ms * 1000) AS window_start, map_from_entries(list(struct_pack(k := user, v := total) ORDER BY user)) AS user_totals
+FROM totals GROUP BY window_ms
+"""
