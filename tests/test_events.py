@@ -1,7 +1,6 @@
 import collections
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from scoreflow.operators import events as ev
 from scoreflow.plans import games
@@ -81,4 +80,3 @@ def test_observed_metric(spark):
     observed, obs = ev.observe_parse_errors(log)
     observed.count()
     assert obs.get["num_parse_errors"] == 1
-    assert F is not None

@@ -1,7 +1,6 @@
 import datetime as dt
 import gzip
 
-from pyspark.sql import functions as F
 
 from scoreflow.operators import feeds as fd
 
@@ -77,4 +76,3 @@ def test_type_inference_and_report(spark):
     report = {(r.feed, str(r.business_date)): (r.files, r.valid_files, r.valid_rows, r.invalid_rows)
               for r in fd.daily_report(checks).collect()}
     assert report == {("people", "2024-01-01"): (1, 1, 2, 0), ("people", "2024-01-02"): (1, 1, 1, 0)}
-    assert F is not None
