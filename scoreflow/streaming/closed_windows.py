@@ -24,27 +24,33 @@ from ..operators.sessions import GAP_MS
 from .common import DEFAULT_DELAY, write_batch
 
 TOTALS_OUT = "window_ms long, user string, team string, total_score long"
-TOTALS_STATE = "users array<string>, teams array<string>, totals array<long>"
+TOTALS_STATE = "windows array<long>, users array<string>, teams array<string>, totals array<long>"
 SESSION_OUT = "user string, first_ms long, last_ms long, events long"
 SESSION_STATE = "users array<string>, firsts array<long>, lasts array<long>, counts array<long>"
 
 
 def _window_totals_fn(width_ms: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_ms = int(key[0])
-        if state.hasTimedOut:
-            users, teams, totals = state.get
-            state.remove()
-            yield pd.DataFrame({"window_ms": window_ms, "user": list(users), "team": list(teams), "total_score": list(totals)})
-            return
-        frames = [p[["user", "team", "score"]] for p in pdfs]
         if state.exists:
-            users, teams, totals = state.get
-            frames.append(pd.DataFrame({"user": list(users), "team": list(teams), "score": list(totals)}))
-        merged = pd.concat(frames).groupby(["user", "team"], sort=False, as_index=False)["score"].sum()
-        state.update((merged["user"].tolist(), merged["team"].tolist(), merged["score"].astype("int64").tolist()))
-        state.setTimeoutTimestamp(window_ms + width_ms)
-        yield pd.DataFrame({"window_ms": [], "user": [], "team": [], "total_score": []})
+            windows, users, teams, totals = (list(x) for x in state.get)
+        else:
+            windows, users, teams, totals = [], [], [], []
+        parts = [pd.DataFrame({"window_ms": pd.Series(windows, dtype="int64"), "user": pd.Series(users, dtype="object"),
+                               "team": pd.Series(teams, dtype="object"), "score": pd.Series(totals, dtype="int64")})]
+        parts += [p[["window_ms", "user", "team", "score"]] for p in pdfs]
+        merged = pd.concat(parts, ignore_index=True).groupby(["window_ms", "user", "team"], sort=False, as_index=False)["score"].sum()
+        # A window is released once the watermark is strictly past its end: the instant every shard's
+        # timeout fires, so all shards release it in the same micro-batch.
+        closed_mask = merged["window_ms"] + width_ms < state.getCurrentWatermarkMs()
+        closed, still_open = merged[closed_mask], merged[~closed_mask]
+        if len(still_open):
+            state.update((still_open["window_ms"].astype("int64").tolist(), still_open["user"].tolist(),
+                          still_open["team"].tolist(), still_open["score"].astype("int64").tolist()))
+            state.setTimeoutTimestamp(int(still_open["window_ms"].min()) + width_ms)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({"window_ms": closed["window_ms"].astype("int64"), "user": closed["user"],
+                            "team": closed["team"], "total_score": closed["score"].astype("int64")})
 
     return fn
 
@@ -62,14 +68,14 @@ def closed_window_totals(events: DataFrame, width_ms: int = sc.HOUR_MS, delay: s
     """(window_ms, user, team, total_score) of every window, emitted once when it closes.
 
     An event counts only if the bus accepted it before its window ended (no lateness). State is kept
-    per (window, shard of users), so a busy hour spreads over ``shards`` keys; all shards of a window
-    share its closing time, so the whole window is released in the same micro-batch.
+    per shard of users (a hash of the user text) and holds their totals in the windows still open, so
+    each micro-batch makes one Python call per shard however many windows it touches.
     """
     e = with_progress(events, delay).withColumn("window_ms", floor_to(F.col("event_ms"), width_ms))
     accepted = e.where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms))
     keyed = accepted.withColumn("shard", F.pmod(F.xxhash64("user"), F.lit(shards)))
     return (
-        keyed.groupBy("window_ms", "shard")
+        keyed.groupBy("shard")
         .applyInPandasWithState(_window_totals_fn(width_ms), TOTALS_OUT, TOTALS_STATE, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
