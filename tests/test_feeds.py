@@ -76,3 +76,50 @@ def test_type_inference_and_report(spark):
     report = {(r.feed, str(r.business_date)): (r.files, r.valid_files, r.valid_rows, r.invalid_rows)
               for r in fd.daily_report(checks).collect()}
     assert report == {("people", "2024-01-01"): (1, 1, 2, 0), ("people", "2024-01-02"): (1, 1, 1, 0)}
+
+
+def test_feed_jobs_match_python(spark, small_dir):
+    import csv
+    import re
+    import zlib
+
+    import pyarrow.parquet as pq
+
+    from scoreflow.plans import feeds
+
+    want_rows, want_checks = {}, {}
+    for f in pq.read_table(f"{small_dir}/feed_files.parquet").to_pylist():
+        content, path = f["content"], f["path"]
+        lines = None
+        if content[:2] == b"\x1f\x8b":
+            try:
+                d = zlib.decompressobj(31)
+                raw = d.decompress(content) + d.flush()
+                if d.eof and not d.unused_data:
+                    lines = [s.strip() for s in raw.decode("utf-8", "replace").split("\n")]
+            except zlib.error:
+                pass
+        lines = lines or []
+        date = lines[0] if lines else None
+        header = lines[1] if len(lines) > 1 else None
+        body = []
+        for line in lines[2:]:
+            if line == "":
+                break
+            body.append(line)
+        trailer = int(body.pop()) if body and re.fullmatch(r"[+-]?[0-9]+", body[-1]) else None
+        m = re.search(r"_(\d{4})(\d{2})(\d{2})_[^/_]*$", path)
+        expected = f"{m.group(1)}-{m.group(2)}-{m.group(3)}" if m else None
+        ok = (date is not None and date == expected) and (trailer is not None and trailer == len(body))
+        want_checks[path] = (expected, trailer, len(body), ok)
+        names = header.split(",") if header is not None else []
+        for i, line in enumerate(body, 1):
+            rec = next(csv.reader([line]))
+            fields = {n: (rec[j] if j < len(rec) and rec[j] != "" else None) for j, n in enumerate(names)}
+            fields.pop("row_number", None)
+            want_rows[(path, i)] = (ok, fields)
+    got_checks = {r.path: (r.expected_date, r.declared_rows, r.actual_rows, r.valid)
+                  for r in feeds.feed_checks(spark, small_dir).collect()}
+    assert got_checks == want_checks
+    got_rows = {(r.path, r.row_number): (r.valid, dict(r.fields)) for r in feeds.ingest_feed(spark, small_dir).collect()}
+    assert got_rows == want_rows
