@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import quality, toxicity
+from scoreflow.llm import exact_dedup, quality, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -28,3 +28,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity.fit(docs, training_labels(labels, "toxic")))
     return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
                          F.col("toxic").cast("int").alias("predicted"), "language")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each group of texts that are equal but for white space."""
+    groups = exact_dedup.exact_groups(table(spark, data_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
