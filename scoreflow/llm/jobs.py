@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, quality, toxicity
+from scoreflow.llm import exact_dedup, packing, quality, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -34,3 +34,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each group of texts that are equal but for white space."""
     groups = exact_dedup.exact_groups(table(spark, data_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded training batch of every document's tokens."""
+    lengths = packing.token_lengths(table(spark, data_dir, "documents"))
+    return packing.packed(lengths).withColumnRenamed("id", "doc_id")
