@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, packing, quality, toxicity
+from scoreflow.llm import exact_dedup, jaccard, packing, quality, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -40,3 +40,9 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded training batch of every document's tokens."""
     lengths = packing.token_lengths(table(spark, data_dir, "documents"))
     return packing.packed(lengths).withColumnRenamed("id", "doc_id")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents tied together by a similarity of at least 0.85 on their four-word sequences."""
+    groups = jaccard.jaccard_components(table(spark, data_dir, "documents"), width=4, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "links")
