@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.components import connected_components
+from scoreflow.llm.rows import broadcast_if_small
 from scoreflow.llm.words import batch_words, mix
 from scoreflow.session import stage
 
@@ -31,8 +32,6 @@ RARE = 8
 SEEN_BITS = 2
 #: Most sets, and about the most n-grams, of a block that is compared with another.
 BLOCK_SETS, BLOCK_GRAMS = 512, 1 << 19
-#: Up to so many ids are broadcast (8 bytes each); more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -254,15 +253,13 @@ def jaccard_components(
     words, null texts included, link with nothing. Repeated rows are documents of their own that link with each
     other. A row without an id links with equal sets only. Sets and n-grams are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
     found = stage(document_sets(docs, width, id_col, text_col), "sets")
     sets = stage(found.groupBy("set").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.count("*").alias("copies")), "distinct-sets")
     largest = sets.agg(F.max("size")).first()[0] or 0
     threshold = Threshold(percent, largest)
 
-    left = stage(_candidates(sets, found, percent), "candidates")
-    chosen = left.where("first IS NOT NULL").select(F.col("first").alias("id"), "set", "size", "copies")
-    ids = F.broadcast(chosen) if left.count() <= BROADCAST_IDS else chosen
+    candidates = _candidates(sets, found, percent).where("first IS NOT NULL")
+    ids = broadcast_if_small(candidates.select(F.col("first").alias("id"), "set", "size", "copies"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ text says which class it resembles. A logistic curve turns that difference into
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.labelled import row_weights, sampled_texts
+from scoreflow.llm.rows import rows_where
 
 #: Texts are compressed in blocks of so many bytes: within a longer one, what the text has said before
 #: would matter more than the dictionary.
@@ -115,6 +116,17 @@ def fit(
     return QualityModel(*(_dictionary([t for t, k in zip(texts, y) if k == q], dictionary_bytes) for q in (0, 1)), typical, slope, offset)
 
 
+def _judge(model: QualityModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Function from texts to their scores and to the differences behind them."""
+    pair = model.compressors()
+
+    def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        x = np.array([difference(t.as_py() or b"", pair, model.typical) for t in texts.cast(pa.binary())], float)
+        return 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -30, 30))), x
+
+    return judge
+
+
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, difference, score, good)`` of every document, from its whole text alone.
 
@@ -123,12 +135,19 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = model.compressors()
+        judge = _judge(model)
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            x = np.array([difference(t.as_py() or b"", pair, model.typical) for t in texts], float)
-            p = 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -30, 30)))
+            p, x = judge(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(x), pa.array(p), pa.array(p >= 0.5)], ["id", "difference", "score", "good"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, f"id {dict(texts.dtypes)['id']}, difference double, score double, good boolean")
+
+
+def without_bad(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is likelier of good than of bad quality."""
+    def decide() -> Callable[[pa.Array], np.ndarray]:
+        judge = _judge(model)
+        return lambda texts: judge(texts)[0] >= 0.5
+
+    return rows_where(docs, text_col, decide)
