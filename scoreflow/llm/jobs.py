@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, jaccard, packing, quality, toxicity
+from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -46,3 +51,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents tied together by a similarity of at least 0.85 on their four-word sequences."""
     groups = jaccard.jaccard_components(table(spark, data_dir, "documents"), width=4, percent=85)
     return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "links")
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and digest of the text they decode to.
+
+    The ids are hashed as unsigned 32-bit integers, lowest byte first.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch["pieces"].values.to_numpy().astype("<u4"), batch["pieces"].offsets.to_numpy()
+            digests = [hashlib.sha256(ids[a:b].data).hexdigest() for a, b in zip(at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.diff(at).astype(np.int64)), pa.array(digests, pa.string()), batch["decoded_sha256"]],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = pieces.encoded(table(spark, data_dir, "documents"))
+    found = found.select(F.col("id").alias("doc_id"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return found.mapInArrow(run, f"doc_id {dict(found.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")
