@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, toxicity
+from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, top_k, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -69,3 +69,10 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pieces.encoded(table(spark, data_dir, "documents"))
     found = found.select(F.col("id").alias("doc_id"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
     return found.mapInArrow(run, f"doc_id {dict(found.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector, among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    found = top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
