@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, top_k, toxicity
+from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, section_tokens, site_lines, top_k, toxicity
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.sources.tables import table_path
 
@@ -76,3 +76,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings")
     found = top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page without the lines that its site repeats."""
+    pages = table(spark, data_dir, "pages")
+    text = site_lines.visible_text(F.col("html"))
+    found = site_lines.without_boilerplate(pages.select(F.col("page_id").alias("id"), site_lines.host(F.col("url")).alias("host"), text.alias("text")))
+    return found.withColumnRenamed("id", "page_id")
+
+
+def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document; a token across a line break counts for the line it begins in."""
+    found = section_tokens.section_tokens(table(spark, data_dir, "documents"), rule="first")
+    return found.withColumnRenamed("id", "doc_id").withColumn("tokens", F.col("tokens").cast("long"))
