@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, section_tokens, site_lines, top_k, toxicity
+from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, section_tokens, site_lines, top_k, toxicity, warc
 from scoreflow.llm.labelled import held_out, training_labels
+from scoreflow.session import scratch_path
 from scoreflow.sources.tables import table_path
 
 
@@ -90,3 +91,13 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document; a token across a line break counts for the line it begins in."""
     found = section_tokens.section_tokens(table(spark, data_dir, "documents"), rule="first")
     return found.withColumnRenamed("id", "doc_id").withColumn("tokens", F.col("tokens").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page to WARC archives, indexes them, and returns what the index says of each page."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archives(table(spark, data_dir, "pages").select(F.col("page_id").alias("id"), "url", "html"), f"{folder}/archives")
+    warc.write_index(warc.read_captures(spark, f"{folder}/archives"), f"{folder}/index")
+    return warc.read_index(spark, f"{folder}/index").select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        F.col("refers_to").cast("long").alias("refers_to"), "url", "file", "offset", "length")
