@@ -37,10 +37,17 @@ def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
+MILLIS_MAX = 9_223_372_036_854_775  # largest |ms| whose microseconds fit in 64 bits
+
+
 def millis_to_timestamp(ms: Column) -> Column:
     """TIMESTAMP of epoch milliseconds; NULL when the instant cannot be represented in microseconds."""
-    bound = 9_223_372_036_854_775  # largest |ms| whose microseconds fit in 64 bits
-    return F.when(ms.between(-bound, bound), F.timestamp_millis(ms))
+    return F.when(ms.between(-MILLIS_MAX, MILLIS_MAX), F.timestamp_millis(ms))
+
+
+def has_windows(ms: Column) -> Column:
+    """Whether the windows and sessions around an instant can be represented: it is a day or more within the range."""
+    return F.abs(F.greatest(ms, F.lit(-(2**62)))) <= MILLIS_MAX - 86_400_000
 
 
 def format_instant(ts: Column) -> Column:

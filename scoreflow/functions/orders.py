@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def order_map(payload: Column) -> Column:
     """MAP<STRING, DOUBLE> of a JSON object whose values are all numbers, each key once (a repeated key
     keeps its last value); NULL when the payload is missing, malformed, not an object, or has a value
     that is a string, null, object, array or boolean."""
-    return _dedupe_valid(F.from_json(payload, "map<string,double>", _JSON_OPTIONS))
+    return _dedupe_valid(_only_object(_in_array(payload)))
+
+
+def _in_array(payload: Column) -> Column:
+    """The payload parsed as the first of two elements: the parser stops after a complete value and would not notice
+    anything behind it, but within an array it has to go on to the end."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(', {"end": 0}]')), "array<map<string,double>>", _JSON_OPTIONS)
+
+
+def _only_object(elements: Column) -> Column:
+    return F.when(F.size(elements) == 2, elements[0])
 
 
 def _dedupe_valid(parsed: Column) -> Column:
@@ -45,8 +55,8 @@ def with_order_totals(payloads: DataFrame, col: str = "payload") -> DataFrame:
     """Adds ``orders`` (the map, NULL when invalid) and ``total`` as separate steps, so the JSON is
     parsed once per row however often the later expressions refer to it."""
     return (
-        payloads.withColumn("_parsed", F.from_json(F.col(col), "map<string,double>", _JSON_OPTIONS))
-        .withColumn("orders", _dedupe_valid(F.col("_parsed")))
+        payloads.withColumn("_parsed", _in_array(F.col(col)))
+        .withColumn("orders", _dedupe_valid(_only_object(F.col("_parsed"))))
         .withColumn("total", map_total(F.col("orders")))
         .drop("_parsed")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import floor_to, format_instant
+from ..functions.common import floor_to, format_instant, has_windows
 
 HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
@@ -20,20 +20,28 @@ def window_start_ms(ms: Column, width_ms: int = HOUR_MS) -> Column:
 
 
 def with_window(events: DataFrame, width_ms: int = HOUR_MS, col: str = "event_ms") -> DataFrame:
-    """Adds ``window_ms`` (epoch-aligned, half-open fixed window) and ``window_start`` TIMESTAMP."""
-    return events.withColumn("window_ms", window_start_ms(F.col(col), width_ms)).withColumn(
+    """Adds ``window_ms`` (epoch-aligned, half-open fixed window) and ``window_start`` TIMESTAMP.
+
+    An event whose time lies beyond what a timestamp can hold (a broken clock) is in no window.
+    """
+    return events.where(has_windows(F.col(col))).withColumn("window_ms", window_start_ms(F.col(col), width_ms)).withColumn(
         "window_start", F.timestamp_millis(F.col("window_ms"))
     )
 
 
+def arrived_in_window(events: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
+    """Events with their window that the bus accepted before it ended."""
+    return with_window(events, width_ms).where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms))
+
+
 def filter_time_range(events: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
     """Keeps ``start < event_time < stop``; an event exactly on either bound is dropped."""
     return events.where((F.col("event_ms") > F.lit(start_ms)) & (F.col("event_ms") < F.lit(stop_ms)))
 
 
 def sum_by_key(events: DataFrame, *keys: str) -> DataFrame:
-    """``total_score`` per key."""
-    return events.groupBy(*keys).agg(F.sum("score").alias("total_score"))
+    """``total_score`` per key; NULL for a key whose total has over 64 bits."""
+    return events.groupBy(*keys).agg(F.try_sum("score").alias("total_score"))
 
 
 def team_window_totals(events: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:

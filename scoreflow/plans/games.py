@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.common import format_instant, format_instant_millis, parse_minute
+from ..functions.events import parse_columns, rows_where
 from ..operators import events as ev
 from ..operators import scoring as sc
 from ..operators import sessions as ss
-from ..session import use_utc
+from ..session import stage, use_utc
+from ..sinks import append_table
+from ..sources.files import scan_text
 from ..sources.tables import read_table
+from ..streaming.game_stats import clean_totals, mean_lengths
+
+log = logging.getLogger(__name__)
 
 DEFAULT_START_MIN = "1970-01-01-00-00"
 DEFAULT_STOP_MIN = "2100-01-01-00-00"
@@ -40,8 +49,6 @@ def read_typed_events(spark: SparkSession, path: str) -> DataFrame:
 def staged_events(spark: SparkSession, data_dir: str, keep=("publish_time",)) -> DataFrame:
     """The typed events written once to the shared work folder, for jobs that read them in several
     branches (totals, means, and the events they filter): the log is scanned and parsed once."""
-    from ..session import stage
-
     return stage(events(spark, data_dir, keep).drop("event_time"), "typed-events").withColumn(
         "event_time", F.timestamp_millis("event_ms")
     )
@@ -180,7 +187,7 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     e = events(spark, data_dir, keep=()).withColumn("day", F.to_date("event_time"))
-    return e.groupBy("user", "day").agg(F.count(F.lit(1)).alias("events"), F.sum("score").alias("total_score"))
+    return e.groupBy("user", "day").agg(F.count(F.lit(1)).alias("events"), F.try_sum("score").alias("total_score"))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +219,6 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spammy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..session import stage
-
     totals = stage(sc.user_window_totals(events(spark, data_dir, keep=())), "user-hour-totals")
     flagged = sc.flag_spammers(totals)
     return flagged.select(F.timestamp_millis("window_ms").alias("window_start"), "user", "total_score", "window_mean")
@@ -230,27 +235,32 @@ def user_totals_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(F.timestamp_millis("window_ms").alias("window_start"), "user_totals")
 
 
+def user_team_totals(e: DataFrame, name: str = "user-team-totals") -> DataFrame:
+    """Sums per window, user and team, written once: both the spam test and the team totals are made from them."""
+    return stage(e.groupBy("window_ms", "user", "team").agg(F.try_sum("score").alias("score")), name)
+
+
 def spam_share_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and hour: all score, the flagged users' score and the rest."""
-    e = sc.with_window(staged_events(spark, data_dir, keep=()))
-    marked = sc.mark_spam(e, sc.spammy_users(e))
+    totals = user_team_totals(sc.with_window(events(spark, data_dir, keep=())))
+    marked = sc.mark_spam(totals, sc.flag_spammers(sc.sum_by_key(totals, "window_ms", "user")))
     spam = F.when(F.col("is_spam"), F.col("score")).otherwise(F.lit(0))
     return (
         marked.groupBy("team", "window_ms")
-        .agg(F.sum("score").alias("total_score"), F.sum(spam).alias("spam_score"))
+        .agg(F.try_sum("score").alias("total_score"), F.try_sum(spam).alias("spam_score"))
         .select(
             "team",
             F.timestamp_millis("window_ms").alias("window_start"),
             "total_score",
             "spam_score",
-            (F.col("total_score") - F.col("spam_score")).alias("clean_score"),
+            F.try_subtract("total_score", "spam_score").alias("clean_score"),
         )
     )
 
 
-def iterative_spammer_removal(spark: SparkSession, data_dir: str, weight: float = 2.5,
-                              max_rounds: int = 1000) -> DataFrame:
-    """Repeats the spammer test on the users not yet flagged until a round flags nobody.
+def iterative_spammer_removal(spark: SparkSession, data_dir: str, weight: float = 2.5) -> DataFrame:
+    """Repeats the spammer test on the users not yet flagged until a round flags nobody. Every round but the last
+    removes a user, so it ends.
 
     Each round is one distributed pass over the per-(hour, user) totals; only the count of newly
     flagged users reaches the driver. The remaining totals are checkpointed each round so the plan
@@ -261,7 +271,7 @@ def iterative_spammer_removal(spark: SparkSession, data_dir: str, weight: float
     ensure_checkpoint_dir(spark)
     remaining = sc.user_window_totals(events(spark, data_dir, keep=())).checkpoint()
     flagged_rounds = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         new = sc.flag_spammers(remaining, weight).select(
             "window_ms", "user", "total_score", F.lit(rnd).alias("round")
         ).checkpoint()
@@ -280,19 +290,23 @@ def iterative_spammer_removal(spark: SparkSession, data_dir: str, weight: float
     )
 
 
-def clean_team_score(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
+def clean_team_score(spark: SparkSession, data_dir: str, window_minutes: int = 60, table: str | None = None) -> DataFrame:
     """Team totals per window without that window's spammers.
 
-    Events count only if they arrived (publish_time) before their window closed; no lateness.
+    Events count only if they arrived (publish_time) before their window closed; no lateness. ``table`` names a
+    table, such as game_stats_teams, to which the rows are appended as well.
     """
-    width = window_minutes * sc.MINUTE_MS
-    e = sc.with_window(staged_events(spark, data_dir, keep=("publish_time",)), width)
-    accepted = e.where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width))
-    clean = sc.exclude_spammers(accepted, sc.spammy_users(accepted, width_ms=width))
-    totals = sc.sum_by_key(clean, "team", "window_ms")
-    return sc.format_window_start(totals).select(
-        "team", "total_score", "window_start", format_instant(F.current_timestamp()).alias("processing_time")
-    )
+    totals = user_team_totals(sc.arrived_in_window(events(spark, data_dir), window_minutes * sc.MINUTE_MS))
+    return appended(clean_totals(totals)[1], table)
+
+
+def appended(rows: DataFrame, table: str | None) -> DataFrame:
+    """``rows``; with a table, they are appended to it first."""
+    if table is None:
+        return rows
+    rows = stage(rows, "appended")
+    append_table(rows, table)
+    return rows
 
 
 # ---------------------------------------------------------------- lateness
@@ -319,17 +333,6 @@ def late_event_share(spark: SparkSession, data_dir: str, lateness_minutes: int =
     return out.withColumn("late_share", F.col("late_events") / F.col("events"))
 
 
-def team_board_final(spark: SparkSession, data_dir: str, lateness_minutes: int = 120) -> DataFrame:
-    """Final team panes of the live board, computed in batch: events arriving before their hour's end
-    plus the allowance, summed per team and hour."""
-    e = sc.with_window(events(spark, data_dir, keep=("publish_time",)))
-    close_ms = F.col("window_ms") + F.lit(sc.HOUR_MS + lateness_minutes * sc.MINUTE_MS)
-    totals = sc.sum_by_key(e.where(F.unix_millis("publish_time") < close_ms), "team", "window_ms")
-    return sc.format_window_start(totals).select(
-        "team", "total_score", "window_start", format_instant(F.current_timestamp()).alias("processing_time")
-    )
-
-
 # ---------------------------------------------------------------- sessions
 
 
@@ -355,26 +358,40 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def mean_session_length(spark: SparkSession, data_dir: str, gap_minutes: int = 5,
-                        window_minutes: int = 30) -> DataFrame:
-    """Mean session length per window of session end, over events that arrived (publish_time)
-    less than one gap after they happened."""
+def mean_session_length(spark: SparkSession, data_dir: str, gap_minutes: int = 5, window_minutes: int = 30,
+                        table: str | None = None) -> DataFrame:
+    """Mean session length per window of session end, over events that arrived (publish_time) less than one gap
+    after they happened. ``table`` names a table, such as game_stats_sessions, to append the rows to as well."""
     gap = gap_minutes * sc.MINUTE_MS
-    e = events(spark, data_dir, keep=("publish_time",))
+    e = ss.representable(events(spark, data_dir))
     accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap))
-    s = ss.sessions_by_end_window(accepted, window_minutes * sc.MINUTE_MS, gap)
-    return s.groupBy("window_ms").agg(F.avg("duration_s").alias("mean_duration")).select(
-        "mean_duration", format_instant(F.timestamp_millis("window_ms")).alias("window_start")
-    )
+    return appended(mean_lengths(ss.sessions(ss.session_points(accepted), gap), window_minutes * sc.MINUTE_MS, gap), table)
 
 
-def live_user_sessions_final(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
-    """Sessions as the live job emits them, in batch: events accepted when they arrive less than one gap
-    after they happened."""
-    gap = gap_minutes * sc.MINUTE_MS
-    e = events(spark, data_dir, keep=("publish_time",))
-    accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap))
-    return ss.session_table(accepted, gap)
+# ---------------------------------------------------------------- archived files
+
+
+def file_events(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of archived event files with user, team, score, event_ms and ``valid``. Lines have no message id, so
+    each one counts, repeats too."""
+    use_utc(spark)
+    return parse_columns(scan_text(spark, path).select(F.col("value").cast("binary").alias("payload")))
+
+
+def score_event_files(spark: SparkSession, path: str, start_min: str = DEFAULT_START_MIN, stop_min: str = DEFAULT_STOP_MIN,
+                      table: str | None = "leader_board", user_lines: str | None = None) -> DataFrame:
+    """Scores archived event files in one run: team totals per hour for events strictly between two minutes.
+
+    The rows are also appended to ``table``. ``user_lines`` names a new folder for the all-time user totals, as lines
+    'user: <user>, total_score: <n>'. The number of lines that are no events is logged.
+    """
+    lines = file_events(spark, path)
+    events = stage(rows_where(lines, "valid", ["user", "team", "score", "event_ms"]), "file-events")
+    if user_lines:
+        user_score_lines(sc.sum_by_key(events, "user")).write.text(user_lines)
+    log.info("%d lines of %s could not be parsed", lines.count() - events.count(), path)
+    kept = sc.filter_time_range(events, parse_minute(start_min), parse_minute(stop_min))
+    return appended(sc.format_window_start(sc.team_window_totals(kept)).select("team", "total_score", "window_start"), table)
 
 
 # ---------------------------------------------------------------- jobs with sinks

@@ -101,11 +101,11 @@ def score_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     ev = valid_events(read_table(spark, data_dir, "game_events"), keep=())
     per_user_day = ev.groupBy("user", F.to_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("score").alias("total_score")
+        F.count(F.lit(1)).alias("events"), F.try_sum("score").alias("total_score")
     )
     joined = per_user_day.join(user_regions(spark, data_dir), "user", "left")
     return joined.groupBy("region", "day").agg(
-        F.sum("events").cast("bigint").alias("events"), F.sum("total_score").cast("bigint").alias("total_score")
+        F.sum("events").cast("bigint").alias("events"), F.try_sum("total_score").cast("bigint").alias("total_score")
     )
 
 
@@ -166,9 +166,9 @@ def upsert_players(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     incoming = latest_player_profile(spark, data_dir)
     if spark.catalog.tableExists(table):
         current = spark.table(table)
-        both = current.unionByName(incoming)
-        merged = both.groupBy("player_id").agg(
-            F.max_by(F.struct(*[c for c in both.columns if c != "player_id"]), F.col("version")).alias("p")
+        both = current.withColumn("stays", F.lit(True)).unionByName(incoming.withColumn("stays", F.lit(False)))
+        merged = both.groupBy("player_id").agg(  # of equal versions, the one in the table stays
+            F.max_by(F.struct(*[c for c in current.columns if c != "player_id"]), F.struct("version", "stays")).alias("p")
         ).select("player_id", "p.*")
     else:
         merged = incoming

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file, folder or glob: ``value STRING``."""
-    return spark.read.text(path)
+    """One row per line of a file, folder or glob: ``value STRING``. Lines end at LF alone; a CR belongs to its line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:

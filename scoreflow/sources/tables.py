@@ -9,19 +9,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+#: Session setting: spread tables that scan as a few tasks over all cores. Off unless it is "true".
+SPREAD_CONF = "spark.scoreflow.spreadInputs"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table as a DataFrame; Parquet, so filters and projections reach the scan.
 
-    A table landed as a few large files (or one row group) scans as a few tasks only. With ``spread``
-    such a scan is redistributed round-robin to the cluster's parallelism, so parsing and tokenizing
-    run on every core; a table of many files already scans wide and is left as it is.
+    A table that landed as one file with one row group scans as one task. Where all tables are that small, the session
+    setting ``spark.scoreflow.spreadInputs`` deals their rows out to all cores; that moves every row, so it is off
+    by default.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        width = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < width:
-            df = df.repartition(width)
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism) if spark.conf.get(SPREAD_CONF, "false") == "true" else df
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str):

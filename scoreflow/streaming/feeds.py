@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as fd
-from .common import run_dir, run_once, table_stream, write_batch
+from .common import run_dir, run_query, table_stream, write_batch
 
 
 def landed_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def run_ingest_new_feeds(spark: SparkSession, objects: DataFrame, rows_path: str
         write_batch(rows, rows_path, batch_id, ("feed", "verdict"))
         unpacked.unpersist()
 
-    return run_once(objects.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
+    return run_query(objects.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
 
 
 def feed_table(spark: SparkSession, rows_path: str, feed: str, valid: bool) -> DataFrame:

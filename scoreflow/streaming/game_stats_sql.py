@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the final results of the closed-window stream replays."""
+"""Reference SQL (DuckDB) for the final results of the closed-window streams."""
 
-from scoreflow.plans.games_sql import EVENTS_CTE
+from ..plans.games_sql import EVENTS_CTE
 
 LIVE_USER_SESSIONS_SQL = f"""
 WITH {EVENTS_CTE}, accepted AS (SELECT * FROM events WHERE epoch_ms(publish_time) < event_ms + 300000),

@@ -1,159 +1,106 @@
 """The live leaderboard: team totals per hour revised by late data, and running all-time user totals.
 
-Both aggregations are Spark update-mode aggregations: every trigger re-emits the cumulative total of
-each key that changed (a pane). Panes are appended with their batch id and wall-clock time, so a
-reader takes the newest pane per key and never sums them.
-
-Lateness is judged by arrival: an event counts for its hour only if the bus accepted it before the
-hour's end plus the allowed lateness. That test needs only the row, so it is exact on every replay.
-Team state is one row per (team, hour), which grows with time, not with event volume; user state is
-one row per user, kept in the state store (RocksDB on a cluster).
+Every micro-batch stores the sums of its own new events under its batch id. A pane is the total of a key over all
+batches so far; it is appended for the keys that the batch has changed. A retried batch replaces its own sums and
+panes, so nothing counts twice, and readers take the newest pane of a key and never sum panes.
+
+Lateness is judged by arrival: an event counts for its hour only if the bus accepted it before the hour's end plus
+the allowed lateness. That needs only the row, so it is exact on every replay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.common import floor_to, format_instant
-from ..functions.events import parse_columns, rows_where
-from ..operators.scoring import HOUR_MS, MINUTE_MS
-from .common import DEFAULT_DELAY, latest_per_key, run_dir, run_once, table_stream, write_batch
-from .events import dedupe_stream, run_parse
-
-TEAM_EARLY = "5 minutes"
-USER_EVERY = "10 minutes"
-
-
-def typed_stream(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Deduplicated, parsed events of a raw bus stream (msg_id, user, team, score, event_ms, publish_time)."""
-    p = parse_columns(dedupe_stream(messages, delay))
-    return rows_where(p, "valid", ["msg_id", "publish_time", "user", "team", "score", "event_ms"])
+from ..functions.common import format_instant
+from ..operators.scoring import HOUR_MS, MINUTE_MS, with_window
+from .common import latest_per_key, read_batches, run_dir, table_stream, write_batch
+from .events import run_messages, store_events
 
+TEAM_KEYS, USER_KEYS = "team STRING, window_ms BIGINT", "user STRING"
+LATENESS_MS = 120 * MINUTE_MS
 
-def silver_stream(spark: SparkSession, typed_path: str) -> DataFrame:
-    """The typed events table written by the parse job, read as a stream of its new files."""
-    schema = "msg_id BIGINT, user STRING, team STRING, score BIGINT, event_time TIMESTAMP, publish_time TIMESTAMP, batch_id BIGINT"
-    return spark.readStream.schema(schema).parquet(typed_path).withColumn("event_ms", F.unix_millis("event_time"))
 
+def accepted_for_team_board(events: DataFrame, width_ms: int = HOUR_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Events with their window, without those that arrived after its end plus the allowed lateness."""
+    return with_window(events, width_ms).where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms + lateness_ms))
 
-def accepted_for_team_board(events: DataFrame, window_minutes: int = 60, lateness_minutes: int = 120) -> DataFrame:
-    width = window_minutes * MINUTE_MS
-    e = events.withColumn("window_ms", floor_to(F.col("event_ms"), width))
-    close = F.col("window_ms") + F.lit(width + lateness_minutes * MINUTE_MS)
-    return e.where(F.unix_millis("publish_time") < close)
 
+def append_panes(events: DataFrame, path: str, keys: str, batch_id: int) -> None:
+    """Stores the batch's sums per key in ``path``-sums, and in ``path`` the new total of every key they change."""
+    names = [k.split()[0] for k in keys.split(", ")]
+    write_batch(events.groupBy(*names).agg(F.try_sum("score").alias("total_score")), f"{path}-sums", batch_id)
+    sums = read_batches(events.sparkSession, f"{path}-sums", f"{keys}, total_score BIGINT, batch_id BIGINT").where(F.col("batch_id") <= batch_id)
+    changed = sums.where(F.col("batch_id") == batch_id).select(names)
+    panes = sums.join(changed, names, "left_semi").groupBy(*names).agg(F.try_sum("total_score").alias("total_score"))
+    write_batch(panes.withColumn("processing_time", format_instant(F.current_timestamp())), path, batch_id)
 
-def _pane_writer(path: str, keys: list[str]):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("processing_time", format_instant(F.current_timestamp()))
-        write_batch(out, path, batch_id)
 
-    return on_batch
+def run_leader_board(messages: DataFrame, root: str, teams: bool = True, users: bool = True, every: str | None = None) -> StreamingQuery:
+    """One parsed stream feeding ``leader_board_teams`` and ``leader_board_users`` in ``root``.
 
+    Live, ``every`` sets how often panes appear: early ones, then the one after the hour's end, then late updates.
+    """
+    def on_new(fresh: DataFrame, batch_id: int) -> None:
+        events = store_events(fresh, root, batch_id)
+        if teams:
+            append_panes(accepted_for_team_board(events), f"{root}/leader_board_teams", TEAM_KEYS, batch_id)
+        if users:
+            append_panes(events, f"{root}/leader_board_users", USER_KEYS, batch_id)
 
-def run_team_board(events: DataFrame, panes_path: str, checkpoint: str, window_minutes: int = 60,
-                   lateness_minutes: int = 120, live: bool = False):
-    """Appends cumulative (team, hour) panes. Live, a trigger fires every few minutes, giving early
-    panes, then the on-time pane, then late updates; a replay runs once over what is available."""
-    acc = accepted_for_team_board(events, window_minutes, lateness_minutes)
-    totals = acc.groupBy("team", "window_ms").agg(F.sum("score").alias("total_score")).select(
-        "team", "total_score", format_instant(F.timestamp_millis("window_ms")).alias("window_start"), "window_ms"
-    )
-    w = totals.writeStream.outputMode("update").foreachBatch(_pane_writer(panes_path, ["team", "window_start"]))
-    w = w.option("checkpointLocation", checkpoint)
-    if live:
-        return w.trigger(processingTime=TEAM_EARLY).start()
-    return run_once(w)
+    return run_messages(messages, root, on_new, every)
 
 
-def run_user_board(events: DataFrame, panes_path: str, checkpoint: str, live: bool = False):
-    """Appends running all-time totals per user, re-emitted for changed users every 10 minutes live."""
-    totals = events.groupBy("user").agg(F.sum("score").alias("total_score"))
-    w = totals.writeStream.outputMode("update").foreachBatch(_pane_writer(panes_path, ["user"]))
-    w = w.option("checkpointLocation", checkpoint)
-    if live:
-        return w.trigger(processingTime=USER_EVERY).start()
-    return run_once(w)
+def latest_panes(spark: SparkSession, path: str, keys: str) -> DataFrame:
+    """The newest pane of every key."""
+    panes = read_batches(spark, path, f"{keys}, total_score BIGINT, processing_time STRING, batch_id BIGINT")
+    return latest_per_key(panes, [k.split()[0] for k in keys.split(", ")])
 
 
-def final_team_panes(spark: SparkSession, panes_path: str) -> DataFrame:
-    panes = spark.read.parquet(panes_path)
-    latest = latest_per_key(panes.select("team", "window_start", "batch_id", "total_score", "processing_time"),
-                            ["team", "window_start"])
-    return latest.select("team", "total_score", "window_start", "processing_time")
+def team_rows(spark: SparkSession, root: str) -> DataFrame:
+    window = format_instant(F.timestamp_millis("window_ms")).alias("window_start")
+    return latest_panes(spark, f"{root}/leader_board_teams", TEAM_KEYS).select("team", "total_score", window, "processing_time")
 
 
 def leaderboard_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "leaderboard-teams")
-    run_team_board(typed_stream(table_stream(spark, data_dir, "game_events")), f"{root}/panes", f"{root}/checkpoint")
-    return final_team_panes(spark, f"{root}/panes")
-
-
-def team_score_panes(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Every pane the live team board emits, labelled 'early' (the bus had not yet passed the hour's
-    end), 'on_time' (the first pane after it had) or 'late' (revisions after that).
-
-    The log lands in ``slices`` consecutive slices of publish time; after each lands the job restarts
-    from its checkpoint and processes only the new files, as a scheduled live job would.
-    """
-    from pyspark.sql import Window
-
-    from ..session import use_utc
-    from ..sources.tables import read_table
-
-    use_utc(spark)
-    root = run_dir(spark, "team-panes")
-    log = read_table(spark, data_dir, "game_events")
-    ms = F.unix_millis("publish_time")
-    lo, hi = log.agg(F.min(ms), F.max(ms)).first()
-    step = max((hi - lo) // slices + 1, 1)
-    runs = []
-    for i in range(slices):
-        part = log.where((ms >= F.lit(lo + i * step)) & (ms < F.lit(lo + (i + 1) * step)))
-        part.write.parquet(f"{root}/landing/{i:04d}")
-        stream = spark.readStream.schema(log.schema).parquet(f"{root}/landing/*")
-        run_team_board(typed_stream(stream), f"{root}/panes", f"{root}/checkpoint")
-        last = spark.read.parquet(f"{root}/panes").agg(F.max("batch_id")).first()[0]
-        runs.append((i, min(lo + (i + 1) * step, hi), -1 if last is None else last))
-    panes = spark.read.parquet(f"{root}/panes")
-    bounds = spark.createDataFrame(runs, "slice int, progress_ms bigint, last_batch bigint").withColumn(
-        "prev_batch", F.lag("last_batch", 1, -1).over(Window.orderBy("slice"))
-    )
-    in_run = (panes["batch_id"] > bounds["prev_batch"]) & (panes["batch_id"] <= bounds["last_batch"])
-    with_progress = panes.join(F.broadcast(bounds), in_run)
-    end_ms = F.col("window_ms") + F.lit(HOUR_MS)
-    after_end = F.col("progress_ms") >= end_ms
-    first_after = F.min(F.when(after_end, F.col("batch_id"))).over(Window.partitionBy("team", "window_start"))
-    timing = F.when(~after_end, "early").when(F.col("batch_id") == first_after, "on_time").otherwise("late")
-    return with_progress.select(
-        "team", "window_start", "total_score", F.col("batch_id").alias("pane"), timing.alias("timing"), "processing_time"
-    )
-
-
-def user_board_final(spark: SparkSession, panes_path: str) -> DataFrame:
-    panes = spark.read.parquet(panes_path).select("user", "batch_id", "total_score", "processing_time")
-    return latest_per_key(panes, ["user"]).select("user", "total_score", "processing_time")
+    run_leader_board(table_stream(spark, data_dir, "game_events"), root, users=False)
+    return team_rows(spark, root)
 
 
 def leaderboard_users(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "leaderboard-users")
-    run_user_board(typed_stream(table_stream(spark, data_dir, "game_events")), f"{root}/panes", f"{root}/checkpoint")
-    return user_board_final(spark, f"{root}/panes")
-
-
-def run_leader_board(spark: SparkSession, messages: DataFrame, root: str, live: bool = False):
-    """The whole job: one parse of the bus into the typed events table, which then feeds the team and
-    user boards as two streams (each with its own checkpoint)."""
-    run_parse(messages, f"{root}/events", f"{root}/rejects", f"{root}/checkpoint/parse")
-    events = silver_stream(spark, f"{root}/events")
-    teams = run_team_board(events, f"{root}/leader_board_teams", f"{root}/checkpoint/teams", live=live)
-    users = run_user_board(events, f"{root}/leader_board_users", f"{root}/checkpoint/users", live=live)
-    return teams, users
+    run_leader_board(table_stream(spark, data_dir, "game_events"), root, teams=False)
+    return latest_panes(spark, f"{root}/leader_board_users", USER_KEYS).select("user", "total_score", "processing_time")
 
 
 def leader_board(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "leader-board")
-    run_leader_board(spark, table_stream(spark, data_dir, "game_events"), root)
-    return final_team_panes(spark, f"{root}/leader_board_teams")
+    run_leader_board(table_stream(spark, data_dir, "game_events"), root)
+    return team_rows(spark, root)
 
+
+def panes(events: DataFrame, early_ms: int = 5 * MINUTE_MS, late_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """Every pane of a team's hour, as a board that fires on time would show it.
+
+    Before the hour ends a pane appears every ``early_ms`` if there is news, one appears at its end, and after that
+    one every ``late_ms`` with late events. ``total_score`` is the total up to that pane.
+    """
+    published, end = F.unix_millis("publish_time"), F.col("window_ms") + F.lit(HOUR_MS)
+    due = published - F.pmod(published, F.lit(early_ms)) + F.lit(early_ms)
+    late = published - end
+    at = F.when(published >= end, end + late - F.pmod(late, F.lit(late_ms)) + F.lit(late_ms)).otherwise(F.least(due, end))
+    sums = accepted_for_team_board(events).withColumn("pane_ms", at).groupBy("team", "window_ms", "pane_ms").agg(F.try_sum("score").alias("score"))
+    so_far = Window.partitionBy("team", "window_ms").orderBy("pane_ms")
+    return sums.select(
+        "team", format_instant(F.timestamp_millis("window_ms")).alias("window_start"),
+        F.when(F.col("pane_ms") < end, "early").when(F.col("pane_ms") == end, "on_time").otherwise("late").alias("timing"),
+        F.timestamp_millis("pane_ms").alias("pane_time"), F.try_sum("score").over(so_far).alias("total_score"))
+
+
+def team_score_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..plans.games import events
+
+    return panes(events(spark, data_dir))

@@ -1,11 +1,8 @@
 """Streaming word counts over landed text lines.
 
 ``run_live_word_counts`` keeps one running count per distinct word (state grows with the vocabulary,
-not the text) and appends the changed counts each trigger. ``run_word_counts_per_file`` processes each
-newly landed file version once: it counts the version's words and, when the version is the newest of
-its stem, replaces that stem's rows (dynamic partition overwrite of ``stem=<stem>``).
-A file source never splits one landed object across micro-batches, so a version's lines arrive
-together.
+not the text) and appends the changed counts each trigger. ``run_word_counts_per_file`` counts every
+landed file version; readers take the newest version of each stem.
 """
 
 from __future__ import annotations
@@ -14,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import file_stem, tokenize
-from .common import latest_per_key, run_dir, run_once, table_stream, write_batch
+from .common import latest_per_key, read_batches, run_dir, run_query, table_stream, write_batch
 
 
-def run_live_word_counts(lines: DataFrame, panes_path: str, checkpoint: str, live: bool = False):
+def run_live_word_counts(lines: DataFrame, panes_path: str, checkpoint: str, every: str | None = None):
     words = lines.select(F.explode(tokenize(F.col("value"), "word_chars")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -25,7 +22,7 @@ def run_live_word_counts(lines: DataFrame, panes_path: str, checkpoint: str, liv
         write_batch(batch, panes_path, batch_id)
 
     w = counts.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return w.trigger(processingTime="1 minute").start() if live else run_once(w)
+    return run_query(w, every)
 
 
 def live_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,45 +32,30 @@ def live_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(panes, ["word"]).select("word", "count")
 
 
-def _per_file_batch(spark: SparkSession, counts_path: str, versions_path: str):
+def run_word_counts_per_file(lines: DataFrame, root: str, every: str | None = None):
+    """Counts the words of every landed file version once. ``lines`` needs file_name, landed_at and value.
+
+    Each micro-batch stores the counts of its own lines and which versions they belong to, so a version that lands in
+    several parts adds up, and one without any word is known all the same.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("stem", file_stem(F.col("file_name"))).where(F.col("stem") != "").persist()
-        newest = lines.groupBy("stem").agg(F.max(F.struct("landed_at", "file_name")).alias("v")).select(
-            "stem", F.col("v.landed_at").alias("landed_at"), F.col("v.file_name").alias("file_name")
-        )
-        try:
-            seen = spark.read.parquet(versions_path).groupBy("stem").agg(
-                F.max(F.struct("landed_at", "file_name")).alias("seen")
-            )
-            newest = newest.join(seen, "stem", "left").where(
-                F.col("seen").isNull() | (F.struct("landed_at", "file_name") > F.col("seen"))
-            ).drop("seen")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        newest = newest.persist()
-        chosen = lines.join(newest.select("stem", "file_name", "landed_at"), ["stem", "file_name", "landed_at"])
-        counts = chosen.select("stem", F.explode(tokenize(F.col("value"), "word_chars")).alias("word")).groupBy(
-            "stem", "word"
-        ).agg(F.count(F.lit(1)).alias("count"))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stem")
-         .parquet(counts_path))
-        write_batch(newest, versions_path, batch_id)
-        newest.unpersist()
-        lines.unpersist()
-
-    return on_batch
-
-
-def run_word_counts_per_file(spark: SparkSession, lines: DataFrame, counts_path: str, versions_path: str,
-                             checkpoint: str):
-    """Per-stem word counts of the newest landed version. ``lines`` needs file_name, landed_at, value."""
-    w = lines.writeStream.foreachBatch(_per_file_batch(spark, counts_path, versions_path))
-    return run_once(w.option("checkpointLocation", checkpoint))
+        named = batch.withColumn("stem", file_stem(F.col("file_name"))).where(F.col("stem") != "")
+        words = named.select("stem", "landed_at", "file_name", F.explode(tokenize(F.col("value"), "word_chars")).alias("word"))
+        write_batch(words.groupBy("stem", "landed_at", "file_name", "word").agg(F.count(F.lit(1)).alias("count")), f"{root}/counts", batch_id)
+        write_batch(named.select("stem", "landed_at", "file_name").distinct(), f"{root}/versions", batch_id)
+
+    return run_query(lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint"), every)
+
+
+def newest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """stem, word and count of the newest version of every stem: the latest landed, then the larger file name."""
+    version = "stem STRING, landed_at TIMESTAMP, file_name STRING"
+    newest = read_batches(spark, f"{root}/versions", version).groupBy("stem").agg(F.max(F.struct("landed_at", "file_name")).alias("v")).select("stem", "v.*")
+    counts = read_batches(spark, f"{root}/counts", f"{version}, word STRING, count BIGINT")
+    return counts.join(newest, ["stem", "landed_at", "file_name"]).groupBy("stem", "word").agg(F.sum("count").alias("count"))
 
 
 def wordcount_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "per-file-counts")
-    run_word_counts_per_file(spark, table_stream(spark, data_dir, "text_lines"), f"{root}/counts",
-                             f"{root}/versions", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts").select("stem", "word", "count")
+    run_word_counts_per_file(table_stream(spark, data_dir, "text_lines"), root)
+    return newest_counts(spark, root)

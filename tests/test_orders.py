@@ -4,7 +4,7 @@ from scoreflow.functions.orders import map_total, order_map, total_message, tota
 
 # Made-up order maps.
 PAYLOADS = [
-    ('{"1001": 301.27, "1002": 433.21, "1003": 502.22}', 1236.70),
+    ('{"A-7": 19.5, "B-2": 0.25, "C-11": 80}', 99.75),
     ("{}", 0.0),
     ('{"a": 1, "a": 3}', 3.0),
     ('{"a": 1.5e3}', 1500.0),
@@ -16,6 +16,14 @@ PAYLOADS = [
     ('{"a": 1', None),
     (None, None),
     ('{"a": NaN}', None),
+    ('{"a": 1} xyz', None),
+    ('{"a": 1}{"b": 2}', None),
+    ('{"a": 1}, {"b": 2}', None),
+    ('{"a": 1}]', None),
+    ("{'a': 1}", None),
+    ("", None),
+    (" ", None),
+    ("null", None),
 ]
 
 
@@ -33,8 +41,8 @@ def test_order_totals(spark):
 
 
 def test_message_rounding(spark):
-    df = spark.createDataFrame([(2.675,), (1236.7,), (1234567.0,)], "t double")
+    df = spark.createDataFrame([(2.675,), (48.3,), (1234567.0,)], "t double")
     got = [(r.m, r.s) for r in df.select(total_message(F.col("t")).alias("m"), total_summary(F.col("t")).alias("s")).collect()]
     assert got[0][0] == "Total order value is: 2.68"
-    assert got[1] == ("Total order value is: 1236.70", '{"total_order_value":1236.7}')
+    assert got[1] == ("Total order value is: 48.30", '{"total_order_value":48.3}')
     assert got[2][0] == "Total order value is: 1234567.00"

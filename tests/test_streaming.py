@@ -1,12 +1,16 @@
 import datetime as dt
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from scoreflow.streaming import closed_windows as cw
-from scoreflow.streaming.common import latest_per_key, run_once
+from scoreflow.plans.games import clean_team_score, mean_session_length
+from scoreflow.streaming.common import bus_messages, latest_per_key
 from scoreflow.streaming.events import run_dedupe
-from scoreflow.streaming.leaderboard import final_team_panes, run_team_board, typed_stream
+from scoreflow.streaming.game_stats import finish, run_game_stats
+from scoreflow.streaming.leaderboard import latest_panes, panes, run_leader_board, team_rows
+from scoreflow.streaming.text import newest_counts, run_word_counts_per_file
 
 SCHEMA = "msg_id BIGINT, publish_time TIMESTAMP, payload BINARY"
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -27,51 +31,101 @@ def payload(minute, score, user="u", team="t"):
     return f"{user},{team},{score},{ms}".encode()
 
 
-def test_dedupe_survives_restart(spark, tmp_dir):
-    land(spark, f"{tmp_dir}/in", "0", [(1, 0, b"a"), (2, 1, b"b"), (1, 0, b"a")])
-    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
-    land(spark, f"{tmp_dir}/in", "1", [(1, 0, b"a"), (3, 2, b"b"), (2, 1, b"b")])
-    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
-    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
-    got = sorted(r.msg_id for r in spark.read.parquet(f"{tmp_dir}/out").collect())
-    assert got == [1, 2, 3]
+def ids(spark, root):
+    return sorted(r.msg_id for r in spark.read.parquet(f"{root}/messages").collect())
 
 
-def test_team_board_lateness(spark, tmp_dir):
+def test_every_message_once_however_late(spark, tmp_dir):
+    days = 3 * 24 * 60
+    land(spark, f"{tmp_dir}/in", "0", [(1, 0, b"a"), (2, 1, b"b"), (1, 0, b"a"), (9, days, b"")])
+    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out")
+    # A message read days behind the newest one is new, and copies are none however old.
+    land(spark, f"{tmp_dir}/in", "1", [(1, 0, b"a"), (3, 2, b"b"), (2, 1, b"b"), (9, days, b"")])
+    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out")
+    run_dedupe(stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out")
+    assert ids(spark, f"{tmp_dir}/out") == [1, 2, 3, 9]
+
+
+def rerun_last_batch(root):
+    """Makes the next start repeat the newest micro-batch, as after a crash before its commit."""
+    commits = os.path.join(root, "checkpoint", "commits")
+    newest = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (newest, f".{newest}.crc"):
+        os.remove(os.path.join(commits, name))
+
+
+def test_leader_board_lateness_and_retries(spark, tmp_dir):
     # One team; each batch lands one event (event minute, score), published at the given minute.
     batches = [(10, 1, 11), (20, 2, 170), (21, 4, 179), (22, 8, 180), (70, 16, 200)]
+    root = f"{tmp_dir}/board"
     for i, (minute, score, published) in enumerate(batches):
         land(spark, f"{tmp_dir}/in", f"{i:02d}", [(i, published, payload(minute, score))])
-        run_team_board(typed_stream(stream(spark, f"{tmp_dir}/in")), f"{tmp_dir}/panes", f"{tmp_dir}/ck")
-    got = {r.window_start: r.total_score for r in final_team_panes(spark, f"{tmp_dir}/panes").collect()}
-    # Hour 00:00 closes to late data at 03:00: the 8 published at 03:00 is dropped.
-    assert got == {"2026-03-02 00:00:00.000": 7, "2026-03-02 01:00:00.000": 16}
-    panes = spark.read.parquet(f"{tmp_dir}/panes").where(F.col("window_start") == "2026-03-02 00:00:00.000")
-    assert sorted(r.total_score for r in panes.collect()) == [1, 3, 7]
-
-
-def test_closed_sessions_equal_batch(spark, tmp_dir):
+        run_leader_board(stream(spark, f"{tmp_dir}/in"), root)
+    # Hour 00:00 closes to late data at 03:00: the 8 published at 03:00 counts for the user only.
+    for _ in range(2):
+        teams = {r.window_start: r.total_score for r in team_rows(spark, root).collect()}
+        assert teams == {"2026-03-02 00:00:00.000": 7, "2026-03-02 01:00:00.000": 16}
+        assert [r.total_score for r in latest_panes(spark, f"{root}/leader_board_users", "user STRING").collect()] == [31]
+        panes = spark.read.parquet(f"{root}/leader_board_teams").where(F.col("window_ms") % 86_400_000 == 0)
+        assert sorted(r.total_score for r in panes.collect()) == [1, 3, 7]
+        rerun_last_batch(root)
+        run_leader_board(stream(spark, f"{tmp_dir}/in"), root)
+
+
+def test_panes_of_a_live_board(spark):
+    hour = [(10, 1, 11), (12, 2, 13), (14, 4, 59.5), (20, 8, 60), (21, 16, 69), (22, 32, 71), (23, 64, 180)]
+    rows = [("t", 0, score, int((T0 + dt.timedelta(minutes=m)).timestamp() * 1000), T0 + dt.timedelta(minutes=p)) for m, score, p in hour]
+    events = spark.createDataFrame(rows, "team string, msg_id int, score long, event_ms long, publish_time timestamp")
+    minute = (F.unix_millis("pane_time") - int(T0.timestamp() * 1000)) / 60_000
+    got = panes(events).select("timing", minute.cast("int"), "total_score").orderBy("pane_time").collect()
+    assert [tuple(r) for r in got] == [("early", 15, 3), ("on_time", 60, 7), ("late", 70, 31), ("late", 80, 63)]
+
+
+def test_game_stats_over_several_runs(spark, tmp_dir):
+    """Closed windows and sessions appear once, whether the stream stops in between, repeats a batch or not."""
     minutes = [0, 5, 9, 30, 31, 60, 64.99]
     rows = [(i, m + 0.1, payload(m, 1, user="a")) for i, m in enumerate(minutes)]
-    rows += [(100, 3.1, payload(3, 1, user="b")), (101, 30, payload(20, 1, user="b"))]  # the last arrives too late
-    land(spark, f"{tmp_dir}/in", "0", rows)
-    out, ck = f"{tmp_dir}/sessions", f"{tmp_dir}/ck"
-    run_once(cw.start_live_sessions(typed_stream(stream(spark, f"{tmp_dir}/in")), out, ck, delay=None))
-    land(spark, f"{tmp_dir}/in", "1", [(999, 60 * 24, b"end of input")])  # made-up closing marker
-    run_once(cw.start_live_sessions(typed_stream(stream(spark, f"{tmp_dir}/in")), out, ck, delay=None))
-    got = sorted((r.user, r.duration_s, r.events) for r in spark.read.parquet(out).collect())
-    assert got == [("a", 300, 1), ("a", 360, 2), ("a", 540, 2), ("a", 599, 2), ("b", 300, 1)]
-
-
-def test_spam_flags_per_closed_window(spark, tmp_dir):
-    rows = [(i, 1, payload(1, s, user=u)) for i, (u, s) in enumerate([("a", 1), ("b", 1), ("c", 1), ("d", 17)])]
-    land(spark, f"{tmp_dir}/in", "0", rows)
-    w = cw.start_spam_flags(typed_stream(stream(spark, f"{tmp_dir}/in")), f"{tmp_dir}/flags", f"{tmp_dir}/ck", delay=None)
-    run_once(w)
-    land(spark, f"{tmp_dir}/in", "1", [(999, 600, b"end of input")])  # made-up closing marker
-    run_once(cw.start_spam_flags(typed_stream(stream(spark, f"{tmp_dir}/in")), f"{tmp_dir}/flags", f"{tmp_dir}/ck", delay=None))
-    got = [(r.user, r.total_score, r.window_mean) for r in spark.read.parquet(f"{tmp_dir}/flags").collect()]
-    assert got == [("d", 17, 5.0)]
+    rows += [(100, 3.1, payload(3, 1, user="b")), (101, 30, payload(20, 1, user="b"))]  # the last arrives too late for a session
+    rows += [(200 + i, 1, payload(1, s, user=u, team=u)) for i, (u, s) in enumerate([("c", 1), ("d", 40)])]
+    rows.sort(key=lambda r: r[1])
+    root = f"{tmp_dir}/stats"
+    for k in range(0, len(rows), 4):
+        land(spark, f"{tmp_dir}/in", f"{k:02d}", rows[k : k + 4])
+        run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
+        rerun_last_batch(root)
+    run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
+    assert spark.read.parquet(f"{root}/user_sessions").where("last_ms - first_ms >= 0").count() < 7  # some are still open
+    finish(spark, root)
+
+    found = spark.read.parquet(f"{root}/user_sessions").collect()
+    start = int(T0.timestamp() * 1000)
+    lengths = sorted((r.user, round((r.last_ms - r.first_ms) / 1000), r.events) for r in found if r.user in "ab")
+    assert lengths == [("a", 0, 1), ("a", 60, 2), ("a", 240, 2), ("a", 299, 2), ("b", 0, 1)]
+    flags = [(r.user, r.total_score, r.window_mean) for r in spark.read.parquet(f"{root}/spammy_users").collect()]
+    assert flags == [("d", 40, 12.0)]  # a 5, b 2, c 1 and d 40 in the first hour
+    teams = {(r.team, r.window_start[11:13]): r.total_score for r in spark.read.parquet(f"{root}/game_stats_teams").collect()}
+    assert teams == {("t", "00"): 7, ("c", "00"): 1, ("t", "01"): 2}
+    windows = {}
+    for r in found:
+        end = (r.last_ms + 300_000 - 1 - start) // 1_800_000
+        windows.setdefault(end, []).append((r.last_ms + 300_000 - r.first_ms) // 1000)
+    means = sorted(r.mean_duration for r in spark.read.parquet(f"{root}/game_stats_sessions").collect())
+    assert means == pytest.approx(sorted(sum(v) / len(v) for v in windows.values()))
+
+
+@pytest.mark.parametrize("job", [clean_team_score, mean_session_length])
+def test_batch_jobs_append_to_their_tables(spark, small_dir, job):
+    name = f"{job.__name__}_{uuid.uuid4().hex}"
+    rows = job(spark, small_dir, table=name).count()
+    assert rows and job(spark, small_dir, table=name).count() == rows and spark.table(name).count() == 2 * rows
+
+
+def test_ids_of_bus_records(spark):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, headers array<struct<key:string,value:binary>>"
+    sent = [[("x", b"1"), ("msg_id", b"17")], [("msg_id", b"17")], [("msg_id", b"a-b")], [("msg_id", b"a-b")], None, []]
+    rows = [(None, b"v", "t", 0, i, T0, h) for i, h in enumerate(sent)]
+    got = [r.msg_id for r in bus_messages(spark.createDataFrame(rows, schema)).collect()]
+    assert got[:2] == [17, 17] and got[2] == got[3] and len(set(got)) == 4
 
 
 def test_latest_per_key(spark):
@@ -85,7 +139,7 @@ def test_typed_events_table_feeds_scoring(spark, small_dir, tmp_dir):
     from scoreflow.streaming.common import table_stream
     from scoreflow.streaming.events import run_parse
 
-    run_parse(table_stream(spark, small_dir, "game_events"), f"{tmp_dir}/events", f"{tmp_dir}/rejects", f"{tmp_dir}/ck")
+    run_parse(table_stream(spark, small_dir, "game_events"), tmp_dir)
     typed = games.read_typed_events(spark, f"{tmp_dir}/events")
     lo, hi = (F.lit(t).cast("timestamp") for t in ("2026-03-09 00:00:00", "2026-03-16 00:00:00"))
     kept = typed.where((F.col("event_time") > lo) & (F.col("event_time") < hi))
@@ -122,21 +176,18 @@ def test_feed_ingest_resumes_without_repeats(spark, tmp_dir):
                    ("20240102", 1, False, "invalid"), ("20240102", 2, False, "invalid")]
 
 
-def test_newest_version_replaces_stem(spark, tmp_dir):
-    from scoreflow.streaming.text import run_word_counts_per_file
-
+def test_newest_version_of_a_stem(spark, tmp_dir):
     schema = "file_name string, line_no bigint, value string, landed_at timestamp"
-
-    def land_text(name, rows):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(tmp_dir, "landing", name))
-
     t0 = dt.datetime(2026, 3, 2)
-    land_text("0", [("a.txt", 1, "x y x", t0), ("b.txt", 1, "q", t0)])
-    def src():
-        return spark.readStream.schema(schema).parquet(os.path.join(tmp_dir, "landing", "*"))
-
-    run_word_counts_per_file(spark, src(), f"{tmp_dir}/counts", f"{tmp_dir}/versions", f"{tmp_dir}/ck")
-    land_text("1", [("a.v2.txt", 1, "z", t0 + dt.timedelta(hours=1)), ("b.old.txt", 1, "old", t0 - dt.timedelta(days=1))])
-    run_word_counts_per_file(spark, src(), f"{tmp_dir}/counts", f"{tmp_dir}/versions", f"{tmp_dir}/ck")
-    got = sorted((r.stem, r.word, r["count"]) for r in spark.read.parquet(f"{tmp_dir}/counts").collect())
-    assert got == [("a", "z", 1), ("b", "q", 1)]
+    later = t0 + dt.timedelta(hours=1)
+    landings = [
+        [("a.txt", 1, "x y x", t0), ("b.txt", 1, "q", t0), ("c.txt", 1, "gone", t0), ("007.txt", 1, "bond", t0), ("2026.txt", 1, "n", t0)],
+        [("a.v2.txt", 1, "z", later), ("b.old.txt", 1, "old", t0 - dt.timedelta(days=1)), ("c.txt", 1, " - ", later)],
+        [("a.v2.txt", 2, "z é", later), (".txt", 1, "no stem", later)],  # the rest of a version
+    ]
+    for k, rows in enumerate(landings):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(tmp_dir, "landing", str(k)))
+        lines = spark.readStream.schema(schema).parquet(os.path.join(tmp_dir, "landing", "*"))
+        run_word_counts_per_file(lines, f"{tmp_dir}/words")
+    got = sorted((r.stem, r.word, r["count"]) for r in newest_counts(spark, f"{tmp_dir}/words").collect())
+    assert got == [("007", "bond", 1), ("2026", "n", 1), ("a", "z", 2), ("a", "é", 1), ("b", "q", 1)]
