@@ -7,9 +7,6 @@ task rather than a hot reducer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,57 +43,13 @@ def merge_partial_counts(lines: DataFrame, col: str = "line") -> DataFrame:
     return used.groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _misra_gries(k: int):
-    """Per-task Misra–Gries summary with at most ``k`` counters, updated one Arrow batch at a time.
-
-    Each batch is counted exactly, added to the summary, and when more than ``k`` words remain the
-    (k+1)-th largest count is subtracted from all and non-positive ones dropped. Estimates never exceed
-    the true count and undercount by at most (tokens seen)/(k+1); summaries stay mergeable.
-    """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += batch.num_rows
-            counts = batch.column(0).to_pandas().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        # The task's token total rides along as the one row without a word.
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(summary.index.tolist() + [None], pa.string()),
-             pa.array(summary.tolist() + [seen], pa.int64())],
-            names=["word", "count"],
-        )
-
-    return summarise
-
-
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
     """Words with frequency at least ``phi`` of all tokens, with counts within ``eps`` of the total.
 
-    One pass over the tokens with bounded memory per task (1/eps counters); each task also reports how
-    many tokens it saw. Per-task summaries are merged by summing per word (a shuffle of at most
-    tasks x 1/eps rows), staged, and pruned once more by the (k+1)-th largest sum.
-    Reported: estimate >= (phi - eps) N, so every word of frequency >= phi N is listed and none below
-    (phi - eps) N.
+    One pass with a frequent-items sketch of 4 / eps counters. Its estimates are off by less than half of ``eps``, so
+    the words with an estimate of (phi - eps / 2) N or more hold every word of frequency phi and none below phi - eps.
     """
-    k = int(-(-1 // eps))
-    summaries = tokens.select("word").mapInArrow(_misra_gries(k), "word string, count bigint")
-    merged_all = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    from ..session import stage
-
-    merged_all = stage(merged_all, "heavy-hitter-summaries")
-    total = merged_all.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = merged_all.where(F.col("word").isNotNull())
-    # (k+1)-th largest merged count: each task keeps its own k+1 largest, then one small merge.
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m"))
-    got = top.first()
-    cut = got["m"] if got["n"] == k + 1 else 0
-    threshold = (phi - eps) * total
-    est = F.col("count") - F.lit(cut)
-    return merged.select("word", est.alias("est_count")).where(F.col("est_count") >= F.lit(threshold))
+    most = int(1 / (phi - eps)) + 1
+    sketch = tokens.agg(F.expr(f"approx_top_k(word, {most}, {max(most, int(4 / eps))})").alias("top"), F.count("word").alias("n"))
+    return sketch.select("n", F.inline("top")).where(F.col("count") >= (phi - eps / 2) * F.col("n")).select(
+        F.col("item").alias("word"), F.col("count").alias("est_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.common import format_instant, format_instant_millis, parse_minute
@@ -190,6 +190,18 @@ def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.groupBy("user", "day").agg(F.count(F.lit(1)).alias("events"), F.try_sum("score").alias("total_score"))
 
 
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players of each cohort (by first active day) are active on each later day.
+
+    Days are those of arrival at the bus, as players' clocks can be wrong.
+    """
+    days = stage(events(spark, data_dir).select("user", F.to_date("publish_time").alias("day")).distinct(), "active-days")
+    first = days.groupBy("user").agg(F.min("day").alias("cohort_day"))
+    active = days.join(first, "user").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_n")).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("day_n") == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("users") / F.col("cohort_size"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, nulls, distinct values, min and max (as text) of user, team, score and event_time."""
     e = events(spark, data_dir, keep=())
@@ -358,6 +370,19 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
+def session_length_by_team(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Mean and approximate quantiles of session length per team and day of a session's first event."""
+    at = ss.representable(events(spark, data_dir, keep=())).groupBy("user", "event_ms").agg(
+        F.count(F.lit(1)).alias("events"), F.min_by("team", "msg_id").alias("team"))
+    points = stage(at, "session-points")
+    found = ss.sessions(points.drop("team")).join(points.select("user", F.col("event_ms").alias("first_ms"), "team"), ["user", "first_ms"])
+    length = ss.session_columns()["duration_s"].alias("duration_s")
+    rows = found.select("team", F.to_date(F.timestamp_millis("first_ms")).alias("day"), length)
+    q = F.percentile_approx("duration_s", [0.5, 0.9], accuracy)
+    return rows.groupBy("team", "day").agg(F.count(F.lit(1)).alias("sessions"), F.avg("duration_s").alias("mean_s"), q.alias("q")).select(
+        "team", "day", "sessions", "mean_s", F.col("q")[0].cast("double").alias("p50_s"), F.col("q")[1].cast("double").alias("p90_s"))
+
+
 def mean_session_length(spark: SparkSession, data_dir: str, gap_minutes: int = 5, window_minutes: int = 30,
                         table: str | None = None) -> DataFrame:
     """Mean session length per window of session end, over events that arrived (publish_time) less than one gap

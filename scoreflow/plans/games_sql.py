@@ -233,3 +233,12 @@ WITH {EVENTS_CTE}, totals AS (SELECT window_ms, user, CAST(sum(score) AS BIGINT)
 SELECT make_timestamp(window_ms * 1000) AS window_start, map_from_entries(list(struct_pack(k := user, v := total) ORDER BY user)) AS user_totals
 FROM totals GROUP BY window_ms
 """
+
+PLAYER_RETENTION_SQL = f"""
+WITH {EVENTS_CTE}, days AS (SELECT DISTINCT user, CAST(publish_time AS DATE) AS day FROM events),
+cohorts AS (SELECT user, min(day) AS cohort_day FROM days GROUP BY user),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_n, count(*) AS users, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS retention
+FROM days JOIN cohorts USING (user) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day_n
+"""

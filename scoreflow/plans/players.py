@@ -7,13 +7,13 @@ layout straight from storage, with the version folders discovered as a partition
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.common import strict_long
 from ..functions.events import rows_where
 from ..operators.events import valid_events
-from ..session import use_utc
+from ..session import scratch_path, use_utc
 from ..sources.files import scan_csv
 from ..sources.tables import read_table
 
@@ -84,6 +84,32 @@ def latest_player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("player_id", *[F.col(f"b.{c}").alias(c) for c in PLAYER_FIELDS[1:]], F.col("b.version").alias("version"))
 
 
+def store_player_versions(lines: DataFrame, path: str) -> None:
+    """Stores each player's last line of every version in ``lines``, by version; a version loaded again replaces itself."""
+    last = lines.where("version IS NOT NULL").groupBy("player_id", "version").agg(
+        F.max_by(F.struct("user", "team", "region"), F.struct("path", "line_no")).alias("p"))
+    last.select("player_id", "p.*", "version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path)
+
+
+def player_spans(spark: SparkSession, path: str) -> DataFrame:
+    """A player's consecutive versions with the same team and region as one row, valid until ``to_version``."""
+    rows = spark.read.schema("player_id BIGINT, user STRING, team STRING, region STRING, version INT").parquet(path)
+    order = Window.partitionBy("player_id").orderBy("version")
+    before = F.lag(F.struct("team", "region")).over(order)
+    starts = (before.isNull() | ~before.eqNullSafe(F.struct("team", "region"))).cast("int")
+    spans = rows.withColumn("starts", starts).withColumn("span", F.sum("starts").over(order)).groupBy("player_id", "span", "team", "region").agg(
+        F.max_by("user", "version").alias("user"), F.min("version").alias("from_version"))
+    until = F.lead("from_version").over(Window.partitionBy("player_id").orderBy("from_version"))
+    return spans.select("player_id", "user", "team", "region", "from_version", until.alias("to_version"))
+
+
+def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past and current team and region of every player across export versions."""
+    path = scratch_path(spark, "player-versions")
+    store_player_versions(typed_players(spark, data_dir), path)
+    return player_spans(spark, path)
+
+
 def user_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region per user text: the line with the highest version, then greatest player_id; '' is NULL."""
     t = typed_players(spark, data_dir).where(F.col("user").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.text import TOKENIZERS, file_stem, tokenize
 from ..operators import text as tx
 from ..operators.scoring import top_n
-from ..session import use_utc
+from ..session import stage, use_utc
 from ..sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no", "landed_at"]
@@ -124,6 +124,31 @@ def wordcount_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.count_by_key(tx.explode_tokens(kept, "word_chars", keep=("stem",)), "stem", "word")
 
 
+def word_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per kind of document, which is what a file's name begins with ('notes' in 'notes_01.txt'), and each
+    word's share of all tokens of that kind."""
+    kind = F.regexp_extract("file_name", r"^(\p{L}*)", 1).alias("kind")
+    tokens = lines(spark, data_dir).select(kind, F.explode(tokenize(F.col("value"), "word_chars")).alias("word"))
+    counts = stage(tx.count_by_key(tokens, "kind", "word"), "kind-counts")
+    totals = counts.groupBy("kind").agg(F.sum("count").alias("tokens"))
+    return counts.join(totals, "kind").select("kind", "word", "count", (F.col("count") / F.col("tokens")).alias("share"))
+
+
+def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each word occurs in the newest version of every file stem, and how telling it is there.
+
+    ``weight`` is the count times ln(stems / stems with the word): words found everywhere weigh nothing.
+    """
+    text = lines(spark, data_dir)
+    kept = text.join(newest_versions(text), ["file_name", "landed_at"])
+    words = tx.explode_tokens(kept, "letters_only", keep=("stem", "line_no"))
+    postings = stage(words.groupBy("word", "stem").agg(
+        F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set("line_no")).alias("lines")), "postings")
+    stems = postings.select("stem").distinct().count()
+    spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return postings.join(spread, "word").select("word", "stem", "count", "lines", (F.col("count") * F.log(F.lit(float(stems)) / F.col("n"))).alias("weight"))
+
+
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return tx.merge_partial_counts(read_table(spark, data_dir, "partial_counts"))

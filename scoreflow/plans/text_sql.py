@@ -81,3 +81,10 @@ WITH versions AS (
 )
 SELECT stem, word, count(*) AS count FROM tokens GROUP BY stem, word
 """
+
+WORD_COUNTS_BY_KIND_SQL = """
+WITH tokens AS (
+  SELECT regexp_extract(file_name, '^\\p{L}*') AS kind, unnest(regexp_extract_all(value, '[\\p{L}\\p{N}_"]+')) AS word FROM text_lines
+), counts AS (SELECT kind, word, count(*) AS count FROM tokens GROUP BY kind, word)
+SELECT kind, word, count, count / sum(count) OVER (PARTITION BY kind) AS share FROM counts
+"""

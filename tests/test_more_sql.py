@@ -20,6 +20,8 @@ PAIRS = [
     ("stream_parse_events", stream_events.stream_parse_events, games_sql.PARSE_EVENTS_SQL),
     ("wordcount_per_file", stream_text.wordcount_per_file, text_sql.NEWEST_VERSION_COUNTS_SQL),
     ("wordcount_per_file_batch", text.wordcount_per_file, text_sql.NEWEST_VERSION_COUNTS_SQL),
+    ("player_retention", games.player_retention, games_sql.PLAYER_RETENTION_SQL),
+    ("word_counts_by_kind", text.word_counts_by_kind, text_sql.WORD_COUNTS_BY_KIND_SQL),
     ("live_word_counts", stream_text.live_word_counts, text_sql.WORD_CHAR_COUNTS_SQL),
     ("wordcount_replace_table", text.wordcount_replace_table, text_sql.WORD_CHAR_COUNTS_SQL),
     ("wordcount_to_new_table", text.wordcount_to_new_table, text_sql.FIRST_RUN_COUNTS_SQL),
