@@ -110,7 +110,12 @@ def classify_file(path: str, content: bytes) -> Iterator[tuple]:
     yield (path, "file", status, size, date_line, header_line, rows, trailer, None, None)
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def summarise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As ``unpack_batches``, but only the summary of each file leaves the task."""
+    return unpack_batches(batches, rows=False)
+
+
+def unpack_batches(batches: Iterator[pa.RecordBatch], rows: bool = True) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: (path, content) batches in, UNPACKED_SCHEMA batches out."""
     buf: list[tuple] = []
 
@@ -124,7 +129,8 @@ def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
             for rec in classify_file(path, content):
-                buf.append(rec)
+                if rows or rec[1] == "file":
+                    buf.append(rec)
                 if len(buf) >= _FLUSH_ROWS:
                     yield flush()
                     buf = []

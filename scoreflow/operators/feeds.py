@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.feeds import UNPACKED_SCHEMA, unpack_batches
+from ..functions.feeds import UNPACKED_SCHEMA, summarise_batches, unpack_batches
 
 _FEED = r"landing/feeds/([^/]+)/"
 _FILE_DATE = r"_([0-9]{4})([0-9]{2})([0-9]{2})_[^/_]*$"
@@ -29,9 +29,9 @@ def feed_objects(files: DataFrame, decrypt: Callable[[Column], Column] | None =
     return files.select("path", (decrypt(content) if decrypt else content).alias("content"))
 
 
-def unpack(objects: DataFrame) -> DataFrame:
-    """Classified lines of every object: 'row' records and one 'file' summary per object."""
-    return objects.select("path", "content").mapInArrow(unpack_batches, UNPACKED_SCHEMA)
+def unpack(objects: DataFrame, rows: bool = True) -> DataFrame:
+    """Classified lines of every object: 'row' records (unless ``rows`` is off) and one 'file' summary per object."""
+    return objects.select("path", "content").mapInArrow(unpack_batches if rows else summarise_batches, UNPACKED_SCHEMA)
 
 
 def feed_name(path: Column) -> Column:
@@ -135,6 +135,11 @@ def infer_column_types(rows: DataFrame, checks: DataFrame) -> DataFrame:
     return names.join(stats, ["feed", "column_name"], "left").select("feed", "column_name", kind.alias("type"))
 
 
+def is_decimal(value: Column) -> Column:
+    """Whether text is a plain decimal number, outer white space ignored."""
+    return F.trim(value).rlike(_DECIMAL)
+
+
 def typed_value(value: Column, kind: str) -> Column:
     if kind == "BIGINT":
         return value.try_cast("bigint")

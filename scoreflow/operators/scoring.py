@@ -44,6 +44,11 @@ def sum_by_key(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys).agg(F.try_sum("score").alias("total_score"))
 
 
+def sum_totals(parts: DataFrame, *keys: str) -> DataFrame:
+    """``total_score`` per key from partial totals."""
+    return parts.groupBy(*keys).agg(F.try_sum("total_score").alias("total_score"))
+
+
 def team_window_totals(events: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """team, window_ms, total_score."""
     return sum_by_key(with_window(events, width_ms), "team", "window_ms")

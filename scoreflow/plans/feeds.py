@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as fd
-from ..session import ensure_checkpoint_dir, use_utc
+from ..session import ensure_checkpoint_dir, scratch_path, use_utc
+from ..sources.files import scan_files
 from ..sources.tables import read_table
 
 
@@ -29,19 +30,23 @@ def unpacked(spark: SparkSession, data_dir: str, decrypt: Callable[[Column], Col
     return out
 
 
+def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every landed object; its rows are only counted."""
+    return fd.unpack(fd.feed_objects(feed_files(spark, data_dir)), rows=False)
+
+
 def unpack_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = unpacked(spark, data_dir).where(F.col("kind") == "file")
-    return files.select("path", "status", "text_bytes")
+    return summaries(spark, data_dir).select("path", "status", "text_bytes")
 
 
 def split_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = fd.file_checks(unpacked(spark, data_dir))
+    c = fd.file_checks(summaries(spark, data_dir))
     return c.select("path", "unpacked", "date_line", "header_line", F.col("actual_rows").alias("rows"),
                     F.col("declared_rows").alias("trailer"))
 
 
 def feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = fd.file_checks(unpacked(spark, data_dir))
+    c = fd.file_checks(summaries(spark, data_dir))
     return c.select("path", "expected_date", "header_ok", "declared_rows", "actual_rows", "trailer_ok", "valid")
 
 
@@ -50,7 +55,7 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.daily_report(fd.file_checks(unpacked(spark, data_dir)))
+    return fd.daily_report(fd.file_checks(summaries(spark, data_dir)))
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, decrypt: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -75,8 +80,9 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
     """
     checks = fd.file_checks(u)
     rows = fd.routed_rows(u, checks)
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint()
+    path = scratch_path(spark, "routed-rows")
+    rows.write.partitionBy("feed", "valid").parquet(path)  # each table below reads its own folder only
+    rows = spark.read.schema(rows.schema).parquet(path)
     types = {(r.feed, r.column_name): r.type for r in fd.infer_column_types(rows, checks).collect()}
     order = (
         checks.where(F.col("names").isNotNull())
@@ -100,10 +106,9 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
             continue
         sel = [fd.typed_value(F.col("fields")[n], types.get((feed, n), "STRING")).alias(n) for n in names]
         sel.append(F.col("row_number"))
-        part = rows.where(F.col("feed") == feed)
         for db, flag in ((valid_db, True), (invalid_db, False)):
             table = f"`{db}`.`{feed}`"
-            out = part.where(F.col("valid") == flag).select(*sel)
+            out = rows.where((F.col("feed") == feed) & (F.col("valid") == flag)).select(*sel)
             out.write.mode("overwrite").format("parquet").saveAsTable(table)
             written.append((f"{db}.{feed}", spark.table(table).count()))
     return written
@@ -112,8 +117,6 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
 def typed_feed_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Writes the typed valid and invalid table of every feed and lists them: table, rows, and the
     table's columns with their types, read back from the catalog."""
-    from ..session import scratch_path
-
     root = location or scratch_path(spark, "feed-tables")
     run = root.rsplit("-", 1)[-1]
     written = write_feed_tables(spark, unpacked(spark, data_dir, stage=True), f"valid_{run}", f"invalid_{run}", root)
@@ -123,3 +126,24 @@ def typed_feed_tables(spark: SparkSession, data_dir: str, location: str | None =
         described.append((table.split(".", 1)[1], table.split(".", 1)[0].rsplit("_", 1)[0], n,
                           ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)))
     return spark.createDataFrame(described, "feed string, verdict string, rows bigint, columns string")
+
+
+def ingest_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of the feed files in a landing folder, with its file's verdict and its fields by column name."""
+    objects = scan_files(spark, folder)
+    return fd.routed_rows(fd.unpack(fd.feed_objects(objects)), fd.file_checks(fd.unpack(fd.feed_objects(objects), rows=False)))
+
+
+def shop_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers and revenue per business date and currency, from the valid shop order feeds in a landing folder.
+
+    An order without a price, or with one that is no number, adds nothing to the revenue.
+    """
+    use_utc(spark)
+    objects = fd.feed_objects(scan_files(spark, folder).where(F.col("path").contains("/landing/feeds/shop_orders/")))
+    checks = fd.file_checks(fd.unpack(objects, rows=False)).withColumn("names", F.transform("names", lambda name: F.trim(name)))
+    orders = fd.routed_rows(fd.unpack(objects), checks).where("valid").select(
+        F.to_date(fd.expected_date(F.col("path"))).alias("business_date"), *(F.try_element_at("fields", F.lit(c)).alias(c) for c in ("user", "price", "currency")))
+    price = F.when(fd.is_decimal(F.col("price")), F.col("price").try_cast("double"))
+    return orders.groupBy("business_date", "currency").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("user").alias("buyers"), F.coalesce(F.sum(price), F.lit(0.0)).alias("revenue"))

@@ -13,7 +13,7 @@ from ..functions.events import parse_columns, rows_where
 from ..operators import events as ev
 from ..operators import scoring as sc
 from ..operators import sessions as ss
-from ..session import stage, use_utc
+from ..session import scratch_path, stage, use_utc
 from ..sinks import append_table
 from ..sources.files import scan_text
 from ..sources.tables import read_table
@@ -441,36 +441,24 @@ def run_hourly_team_score(spark: SparkSession, data_dir: str, table: str = "lead
     append_table(hourly_team_score(spark, data_dir, start_min, stop_min, window_minutes), table, LEADER_BOARD_SCHEMA)
 
 
-def team_hour_batch_totals(batch_events: DataFrame) -> DataFrame:
-    totals = sc.team_window_totals(batch_events)
-    return sc.format_window_start(totals).select("team", "window_start", "total_score")
+def store_team_scores(events: DataFrame, path: str, batch_name: str) -> None:
+    """Stores one batch's team totals per hour under its name; running the batch again replaces them."""
+    totals = sc.format_window_start(sc.team_window_totals(events)).select("team", "window_start", "total_score", F.lit(batch_name).alias("batch"))
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
-def merge_team_scores(spark: SparkSession, table: str, batch_events: DataFrame, batch_name: str) -> None:
-    """Merges one batch of events into the (team, window_start) table; rerunning a batch is a no-op.
-
-    The merged result is checkpointed before it replaces the table, so the new version never reads
-    the files it overwrites.
-    """
-    from ..operators.merge import merge_totals
-    from ..session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    current = spark.table(table) if spark.catalog.tableExists(table) else None
-    merged = merge_totals(current, team_hour_batch_totals(batch_events), batch_name, TEAM_HOUR_KEYS).checkpoint()
-    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+def team_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Team totals per hour over all batches stored in ``path``."""
+    stored = spark.read.schema("team STRING, window_start STRING, total_score BIGINT, batch STRING").parquet(path)
+    return sc.sum_totals(stored, *TEAM_HOUR_KEYS).select("team", "total_score", "window_start")
 
 
 def upsert_team_scores(spark: SparkSession, data_dir: str, split_at: str = "2026-03-16 00:00:00") -> DataFrame:
-    """Merges the log in two batches (published before ``split_at`` UTC, then the rest), reruns the
-    second batch to show it is idempotent, and returns the table."""
-    from ..session import run_database
-
-    table = f"`{run_database(spark, 'team_scores')}`.team_hour_scores"
+    """Stores the log in two batches (published before ``split_at`` UTC, then the rest), the second one twice, which
+    changes nothing, and returns the totals."""
+    path = scratch_path(spark, "team-hour-scores")
     ev = events(spark, data_dir, keep=("publish_time",))
-    cut = F.to_timestamp(F.lit(split_at))
-    batches = [("published-before-split", ev.where(F.col("publish_time") < cut)),
-               ("published-after-split", ev.where(F.col("publish_time") >= cut))]
-    for name, batch in batches + batches[1:]:
-        merge_team_scores(spark, table, batch, name)
-    return spark.table(table).select("team", "total_score", "window_start")
+    early = F.col("publish_time") < F.to_timestamp(F.lit(split_at))
+    for name, batch in (("before", ev.where(early)), ("after", ev.where(~early)), ("after", ev.where(~early))):
+        store_team_scores(batch, path, name)
+    return team_scores(spark, path)

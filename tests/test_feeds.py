@@ -3,6 +3,7 @@ import gzip
 
 
 from scoreflow.operators import feeds as fd
+from scoreflow.plans import feeds
 
 # Made-up feed objects covering the validation rules.
 BODY = b'2024-01-01\nid,name\n1,Ann\n2,"B, C"\n2\n'
@@ -123,3 +124,16 @@ def test_feed_jobs_match_python(spark, small_dir):
     assert got_checks == want_checks
     got_rows = {(r.path, r.row_number): (r.valid, dict(r.fields)) for r in feeds.ingest_feed(spark, small_dir).collect()}
     assert got_rows == want_rows
+
+
+def test_feeds_of_a_landing_folder(spark, tmp_path):
+    body = "2024-01-01\norder_id, user, price ,currency\n1,ann,2.5,PLN\n2,ann,x,PLN\n3,,1,\n4,bo,,PLN\n4\n"
+    landed = {"shop_orders/shop_orders_20240101_0.csv.gz": body, "shop_orders/shop_orders_20240102_0.csv.gz": body, "people/people_20240101_0.csv.gz": body}
+    for name, text in landed.items():
+        path = tmp_path / "landing" / "feeds" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text.encode()))
+    got = {tuple(r) for r in feeds.shop_revenue(spark, str(tmp_path)).collect()}
+    assert got == {(dt.date(2024, 1, 1), "PLN", 3, 2, 2.5), (dt.date(2024, 1, 1), None, 1, 0, 1.0)}
+    rows = feeds.ingest_feed_folder(spark, str(tmp_path)).collect()
+    assert len(rows) == 12 and sum(r.valid for r in rows) == 8

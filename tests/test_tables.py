@@ -69,3 +69,14 @@ def test_load_csv_table(spark, tmp_dir):
     assert sorted((r.name or "", r.post_abbr or "") for r in out.collect()) == [("", "R03"), ("North, East", "R01"), ("South", "")]
     again = players.load_csv_table(spark, src, "regions_db", "regions")
     assert again.count() == 3
+
+
+def test_tables_and_queries_as_sources(spark, tmp_path):
+    from scoreflow.sources.tables import scan_query, scan_table
+
+    spark.range(5).write.saveAsTable("numbers_to_scan")
+    spark.range(3).write.json(str(tmp_path / "json"))
+    assert scan_table(spark, "numbers_to_scan").count() == 5 and scan_table(spark, str(tmp_path / "json"), "json").count() == 3
+    for name in (None, "scanned_numbers"):
+        assert scan_query(spark, "SELECT id FROM numbers_to_scan WHERE id > 1", name).count() == 3
+    assert spark.table("scanned_numbers").count() == 3
