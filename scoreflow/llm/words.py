@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes; one longer text makes a run of its own.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse
 _INVERSE = pow(_BASE, -1, 1 << 64)
