@@ -13,7 +13,8 @@ from .common import run_dir, run_query, table_stream, write_batch
 
 def landed_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Objects landing under ``landing_dir`` as a stream of (path, modificationTime, length, content)."""
-    return spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true").load(landing_dir)
 
 
 def run_ingest_new_feeds(spark: SparkSession, objects: DataFrame, rows_path: str, checkpoint: str):

@@ -191,3 +191,17 @@ def test_newest_version_of_a_stem(spark, tmp_dir):
         run_word_counts_per_file(lines, f"{tmp_dir}/words")
     got = sorted((r.stem, r.word, r["count"]) for r in newest_counts(spark, f"{tmp_dir}/words").collect())
     assert got == [("007", "bond", 1), ("2026", "n", 1), ("a", "z", 2), ("a", "é", 1), ("b", "q", 1)]
+
+
+def test_feeds_landing_in_a_folder(spark, tmp_dir):
+    import gzip
+
+    from scoreflow.streaming.feeds import landed_objects, run_ingest_new_feeds
+
+    folder = os.path.join(tmp_dir, "landing", "feeds", "p")
+    os.makedirs(folder)
+    for day in (1, 2):  # made-up feed files, one before each run
+        with open(os.path.join(folder, f"p_2024010{day}_0.csv.gz"), "wb") as f:
+            f.write(gzip.compress(b"2024-01-01\nid,name\n1,Ann\n1\n"))
+        run_ingest_new_feeds(spark, landed_objects(spark, os.path.join(tmp_dir, "landing")), f"{tmp_dir}/rows", f"{tmp_dir}/ck")
+    assert sorted((r.row_number, r.valid) for r in spark.read.parquet(f"{tmp_dir}/rows").collect()) == [(1, False), (1, True)]
