@@ -375,7 +375,7 @@ def session_length_by_team(spark: SparkSession, data_dir: str, accuracy: int = 1
     at = ss.representable(events(spark, data_dir, keep=())).groupBy("user", "event_ms").agg(
         F.count(F.lit(1)).alias("events"), F.min_by("team", "msg_id").alias("team"))
     points = stage(at, "session-points")
-    found = ss.sessions(points.drop("team")).join(points.select("user", F.col("event_ms").alias("first_ms"), "team"), ["user", "first_ms"])
+    found = ss.sessions_of_points(points.drop("team")).join(points.select("user", F.col("event_ms").alias("first_ms"), "team"), ["user", "first_ms"])
     length = ss.session_columns()["duration_s"].alias("duration_s")
     rows = found.select("team", F.to_date(F.timestamp_millis("first_ms")).alias("day"), length)
     q = F.percentile_approx("duration_s", [0.5, 0.9], accuracy)
@@ -390,7 +390,7 @@ def mean_session_length(spark: SparkSession, data_dir: str, gap_minutes: int = 5
     gap = gap_minutes * sc.MINUTE_MS
     e = ss.representable(events(spark, data_dir))
     accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap))
-    return appended(mean_lengths(ss.sessions(ss.session_points(accepted), gap), window_minutes * sc.MINUTE_MS, gap), table)
+    return appended(mean_lengths(ss.sessions(accepted, gap), window_minutes * sc.MINUTE_MS, gap), table)
 
 
 # ---------------------------------------------------------------- archived files
