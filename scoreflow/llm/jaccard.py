@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from scoreflow.llm.components import connected_components
 from scoreflow.llm.rows import broadcast_if_small
-from scoreflow.llm.words import batch_words, mix
+from scoreflow.llm.words import batch_words, in_slices, mix
 from scoreflow.session import stage
 
 #: N-grams in more sets than this are indexed in combinations.
 RARE = 8
-#: Step 2 looks at the quarter of all n-grams whose hashes start with two zero bits.
-SEEN_BITS = 2
+#: Step 2 looks at the n-grams with the lowest hashes, this share of all. With more of them it takes longer and leaves
+#: fewer sets for the steps after it.
+SEEN = 0.35
 #: Most sets, and about the most n-grams, of a block that is compared with another.
 BLOCK_SETS, BLOCK_GRAMS = 512, 1 << 19
 
@@ -172,10 +173,10 @@ def _compare(percent: int):
 def document_sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, set, size, seen)``: hash and size of every document's set, and the n-grams that step 2 looks at."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(gram_sets(batch["text"], width))
             names = [set_hash(s) for s in sets]
-            seen = [s[: np.searchsorted(s, np.uint64(1 << (64 - SEEN_BITS)))].view(np.int64) for s in sets]
+            seen = [s[: np.searchsorted(s, np.uint64(int(SEEN * 2**64)))].view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), lists(seen, pa.int64())],
                 ["id", "set", "size", "seen"])
@@ -199,17 +200,18 @@ def _candidates(sets: DataFrame, seen: DataFrame, percent: int) -> DataFrame:
 
 def _shared_grams(full: DataFrame) -> DataFrame:
     """``(set, size, rare, frequent)``: the n-grams that other sets have too, the rare ones from rare to frequent."""
-    grams = full.select("set", "size", F.explode("grams").alias("gram"))
+    grams = full.select("set", F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").count().where("count > 1")
-    return grams.join(counts, "gram").groupBy("set", "size").agg(
+    found = grams.join(counts, "gram").groupBy("set").agg(
         F.sort_array(F.collect_list(F.when(F.col("count") <= RARE, F.struct("count", "gram")))).getField("gram").alias("rare"),
         F.collect_list(F.when(F.col("count") > RARE, F.col("gram"))).alias("frequent"))
+    return found.join(full.select("set", "size"), "set")
 
 
 def _meetings(shared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs ``(a, b)`` that tie together all sets with a common index key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             columns = zip(batch["size"].to_pylist(), arrays_of(batch["rare"]), arrays_of(batch["frequent"]))
             keys = [signatures(n, r.view(np.uint64), f.view(np.uint64), threshold).view(np.int64) for n, r, f in columns]
             ids = np.repeat(batch["set"].to_numpy(), [len(k) for k in keys])
@@ -262,7 +264,7 @@ def jaccard_components(
     ids = broadcast_if_small(candidates.select(F.col("first").alias("id"), "set", "size", "copies"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(gram_sets(batch["text"], width))
             own = pa.array([set_hash(s) == k for s, k in zip(sets, batch["set"].to_pylist())], pa.bool_())  # ids may repeat
             grams = lists([s.view(np.int64) for s in sets], pa.int64())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreflow.llm.tokens import ranks_path, tokenizer
+from scoreflow.llm.words import in_slices
 from scoreflow.session import stage
 
 #: Sequences that are numbered together in one task, about.
@@ -27,7 +28,7 @@ def token_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(path).encode_ordinary
-        for batch in batches:
+        for batch in in_slices(batches):
             lengths = [len(encode(t.as_py() or "")) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(lengths, pa.int64())], ["id", "length"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from scoreflow.llm.words import runs_of_texts, text_buffers
+from scoreflow.llm.words import in_slices, runs_of_texts, text_buffers
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
@@ -202,7 +202,7 @@ def encoded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fol
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(path)
-        for batch in batches:
+        for batch in in_slices(batches):
             data, at = text_buffers(batch["text"])
             for start, stop in runs_of_texts(at):
                 found = own.encode([data[a:b].tobytes() for a, b in zip(at[start:stop], at[start + 1 : stop + 1])])

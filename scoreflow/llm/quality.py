@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.llm.labelled import row_weights, sampled_texts
 from scoreflow.llm.rows import rows_where
+from scoreflow.llm.words import in_slices
 
 #: Texts are compressed in blocks of so many bytes: within a longer one, what the text has said before
 #: would matter more than the dictionary.
@@ -136,7 +137,7 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _judge(model)
-        for batch in batches:
+        for batch in in_slices(batches):
             p, x = judge(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(x), pa.array(p), pa.array(p >= 0.5)], ["id", "difference", "score", "good"])
 

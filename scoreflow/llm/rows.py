@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.llm.words import in_slices
 from scoreflow.session import stage
 
 #: Tables of at most so many ids are broadcast (some 20 MB); larger ones are joined by a shuffle.
@@ -29,7 +30,7 @@ def rows_where(docs: DataFrame, text_col: str, decide: Callable[[], Callable[[pa
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = decide()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(passes(batch[text_col]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.tokens import ranks_path, token_bytes, tokenizer
+from scoreflow.llm.words import in_slices
 
 #: Where a token counts: in the section of its first character, in that of its last one, or in each section by
 #: the share of its characters there.
@@ -69,7 +70,7 @@ def section_tokens(
     path = ranks_path(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             given = batch["sections"].to_pylist() if sections_col else None
             rows, found = [], []
             for k, text in enumerate(batch["text"]):

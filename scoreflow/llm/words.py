@@ -81,6 +81,13 @@ def runs_of_texts(begins: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[tu
         start = stop
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of each stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def hashed_words(texts: pa.Array, prefix: int = 0) -> Words:
     """Hashes of the words of every text. ``prefix``: also hash the first so many bytes of each word."""
     data, begins = text_buffers(texts)
