@@ -26,13 +26,14 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, MARKUP, "\n")
 
 
-def without_boilerplate(pages: DataFrame, share: float = 0.1, least: int = 5) -> DataFrame:
+def without_boilerplate(pages: DataFrame, share: float = 0.1, least: int = 2) -> DataFrame:
     """``(id, host, text, lines, dropped)``, one row for every row of ``pages`` with its ``id``, ``host`` and ``text``.
 
     Lines are compared without spaces at their ends, and blank ones do not count. A line is dropped from the
-    pages of a host if more than ``share`` of that host's pages have it, and at least ``least`` pages do. ``text``
-    is what remains, in order; ``lines`` and ``dropped`` count the lines before and the dropped ones. A null text
-    is empty; pages without a host keep all lines. Repeated ids are pages of their own.
+    pages of a host if more than ``share`` of that host's pages have it, and at least ``least`` pages do. With two,
+    the share decides on sites of every size, and a site's only page is not emptied. ``text`` is what remains, in
+    order; ``lines`` and ``dropped`` count the lines before and the dropped ones. A null text is empty; pages without
+    a host keep all lines. Repeated ids are pages of their own.
     """
     lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
     rows = stage(pages.select("id", "host", lines.alias("lines")), "lines")

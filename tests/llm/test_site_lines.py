@@ -36,6 +36,14 @@ def test_lines_common_within_a_site(spark):
     assert without_boilerplate(df.where("false")).count() == 0
 
 
+def test_share_decides_on_small_sites(spark):
+    sizes = {"one.example": 1, "two.example": 2, "four.example": 4, "twenty.example": 20, "thirty.example": 30}
+    rows = [(100 * k + i, h, f"text {i}" + "\nfooter" * (i != 1 or n == 2) + "\ntwice" * (i < 2)) for k, (h, n) in enumerate(sizes.items()) for i in range(n)]
+    got = {r["id"]: (r["text"], r["lines"], r["dropped"]) for r in without_boilerplate(spark.createDataFrame(rows, "id int, host string, text string")).collect()}
+    assert got == by_rule(rows, 0.1, 2)
+    assert [got[i][0].split("\n") for i in (0, 100, 200, 300, 400)] == [["text 0", "footer", "twice"], ["text 0"], ["text 0"], ["text 0", "twice"], ["text 0", "twice"]]
+
+
 def test_hosts_and_visible_text(spark):
     rows = [("HTTP://User@Www.Example.com:80/a?b", "<p>One<br>two</p><script>var x='</p>';</script><!-- <b>no</b> -->three"), ("no url", "plain < text"), (None, None)]
     df = spark.createDataFrame(rows, "url string, html string")
