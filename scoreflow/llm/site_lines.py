@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from scoreflow.llm.rows import BROADCAST_IDS
 from scoreflow.session import stage
 
+#: The host of a URL: what follows :// and any user information, up to a port, path, query or fragment. Only white space
+#: ends it besides, so characters that a strict parser rejects, there or further on, do no harm.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]*)"
 #: What is not text in a page: scripts, styles, comments and tags.
 MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
 
 def host(url: Column) -> Column:
     """Host of a URL in lower case; null if there is none."""
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    return F.nullif(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(""))
 
 
 def visible_text(html: Column) -> Column:

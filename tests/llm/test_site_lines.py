@@ -50,3 +50,12 @@ def test_hosts_and_visible_text(spark):
     got = df.select(host(F.col("url")), visible_text(F.col("html"))).collect()
     assert [r[0] for r in got] == ["www.example.com", None, None]
     assert [r[1] and r[1].split("\n") for r in got] == [["", "One", "two", "", "", "three"], ["plain < text"], None]
+
+
+def test_hosts_of_urls_that_break_the_rules(spark):
+    hosts = {
+        "http://my_blog.example.com/a": "my_blog.example.com", "https://a.example/b c": "a.example", "https://a.example/x|y?{z}": "a.example",
+        " http://A.example?q=http://b.example/": "a.example", "http://a.example#me@b.example": "a.example", "http://me:x@y@a.example:8080": "a.example",
+        "http://[2001:DB8::1]:80/": "[2001:db8::1]", "//a.example/b": "a.example", "http:///b": None, "mailto:me@a.example": None, "/b?u=http://a.example/": None, "": None}
+    got = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", host(F.col("url"))).collect()
+    assert dict(map(tuple, got)) == hosts
