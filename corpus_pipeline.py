@@ -17,10 +17,19 @@ from scoreflow.llm.rows import broadcast_if_small
 from scoreflow.session import stage
 
 
-def _without(docs: DataFrame, groups: DataFrame, kept: str) -> DataFrame:
-    """``docs`` without the ids none of whose rows in ``groups`` is ``kept``; rows without an id stay."""
-    dropped = groups.groupBy("id").agg(F.bool_or(F.expr(kept)).alias("kept")).where("NOT kept")
-    return docs.join(broadcast_if_small(dropped.select(F.col("id").alias("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(doc, id)``: every row of ``docs`` with an id of its own, written down so that the numbers last.
+
+    Ids sort by ``doc_id``, missing ones last, and then by row.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("doc_id"), F.monotonically_increasing_id().alias("row"))
+    return stage(docs.select(F.struct("*").alias("doc"), own.alias("id")), "numbered")
+
+
+def _kept(numbered: DataFrame, groups: DataFrame, kept: str) -> DataFrame:
+    """The documents of ``numbered`` without the rows that are not ``kept`` in ``groups``."""
+    dropped = broadcast_if_small(groups.where(f"NOT ({kept})").select("id.row"))
+    return numbered.select("doc", "id.row").join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,23 +45,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of texts that are equal but for white space.
-
-    Rows that repeat an id as well as a text are one document; one of them stays.
-    """
-    groups = stage(exact_dedup.exact_groups(docs), "copies")
-    unique = _without(docs, groups, "kept")
-    repeated = groups.groupBy("id").count().where("id IS NOT NULL AND count > 1").select(F.col("id").alias("doc_id"))
-    if repeated.isEmpty():
-        return unique
-    repeated = broadcast_if_small(repeated)
-    once = unique.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return unique.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """Keeps one document of each group of texts that are equal but for white space, whatever their ids."""
+    rows = _numbered(docs)
+    return _kept(rows, exact_dedup.exact_groups(rows, "id", "doc.text"), "kept")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group tied together by similar five-word sequences."""
-    return _without(docs, jaccard.jaccard_components(docs, width=5, percent=80), "id = component")
+    rows = _numbered(docs)
+    return _kept(rows, jaccard.jaccard_components(rows, width=5, percent=80, id_col="id", text_col="doc.text"), "id = component")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

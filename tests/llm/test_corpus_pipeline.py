@@ -32,3 +32,16 @@ def test_copies_with_repeated_ids(spark):
         assert step(spark, docs.where("false"), "").count() == 0
     left = corpus_pipeline.drop_copies(spark, docs, "")
     assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) == sorted([(1, "a b"), (1, "c"), (None, "d"), (4, None), (6, "e")], key=str)
+
+
+def test_copies_are_removed_by_row(spark):
+    """Copies without an id, and copies whose id also belongs to a document that stays."""
+    text = " ".join(f"w{i}" for i in range(60))
+    near = [text, f"{text} more", f"{text} other"]
+    rows = [(None, "x"), (5, "x"), (5, "y"), (1, "x"), (None, "z"), (None, "z"), (7, near[0]), (7, "own text of some words"), (None, near[1]), (3, near[2])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    exact = corpus_pipeline.drop_copies(spark, docs, "")
+    left = [(1, "x"), (3, near[2]), (5, "y"), (7, near[0]), (7, "own text of some words"), (None, near[1]), (None, "z")]
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted(left, key=str)
+    similar = corpus_pipeline.drop_similar(spark, exact, "")
+    assert sorted(map(tuple, similar.collect()), key=str) == sorted([r for r in left if r[1] not in near[:2]], key=str)
