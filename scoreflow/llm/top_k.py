@@ -29,24 +29,27 @@ FIRST = 4096
 COORDINATE_FROM = 0.8
 #: A small share added to every bound, for what is lost in rounding.
 SLACK = 1e-9
+#: Greater lengths count as this one. Times any length of a whole vector but 0, it is beyond every 64-bit score.
+LONGEST = 1e100
 
 
 def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, size, length, vector)`` with components floor(scale * x), stored as 64-bit integers in bytes.
+    """``(id, size, length, vector)`` with components floor(scale * x), stored as 64-bit floats in bytes.
 
-    Null vectors and those with null, non-finite or no components are left out, and so are those of which a
-    scaled component has no 53 bits.
+    Null vectors and those with null, non-finite or no components are left out; components count as non-finite
+    if they are after scaling. Floats hold every other whole component exactly.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, lengths, packed = [], [], [], []
             for i, v in zip(batch["id"], batch["vector"]):
-                x = np.floor(np.array(v.values.to_numpy(zero_copy_only=False), float) * scale)
-                if len(x) and np.abs(x).max() < 2.0**53:
+                with np.errstate(over="ignore"):
+                    x = np.floor(np.array(v.values.to_numpy(zero_copy_only=False), float) * scale)
+                if len(x) and np.isfinite(x).all():
                     ids.append(i.as_py())
                     sizes.append(len(x))
-                    lengths.append(float(np.sqrt((x * x).sum())))
-                    packed.append(x.astype(np.int64).tobytes())
+                    lengths.append(min(float(norms(x[None])[0]), LONGEST))
+                    packed.append(x.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(lengths, pa.float64()), pa.array(packed, pa.binary())],
                 ["id", "size", "length", "vector"])
@@ -56,15 +59,35 @@ def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str)
     return rows.where(F.col("id").isNotNull() & finite).mapInArrow(run, "id long, size int, length double, vector binary")
 
 
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths of vectors, infinite if their squares are."""
+    with np.errstate(over="ignore"):
+        return np.sqrt((vectors.astype(float) ** 2).sum(1))
+
+
+def _any_size(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Products on Python's own integers, which is slow."""
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(left) @ whole(right).T, -(2**63), 2**63 - 1).astype(np.int64)
+
+
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer vectors, as 64-bit integers; beyond those the nearest one."""
-    bound = np.sqrt((left.astype(float) ** 2).sum(1).max(initial=0) * (right.astype(float) ** 2).sum(1).max(initial=0)) * 1.001
+    """Exact inner products of vectors of whole numbers, as 64-bit integers; beyond those the nearest one."""
+    a, b = norms(left), norms(right)
+    if not (a.any() and b.any()):
+        return np.zeros((len(left), len(right)), np.int64)
+    bound = a.max() * b.max() * 1.001
     for kind, exact in ((np.float32, 2.0**24), (np.float64, 2.0**53)):  # sums of integers below these are exact
         if bound < exact:
             return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
     if bound < 2.0**63:
-        return left @ right.T
-    return np.clip(left.astype(object) @ right.astype(object).T, -(2**63), 2**63 - 1).astype(np.int64)
+        return left.astype(np.int64) @ right.astype(np.int64).T
+    # A few long vectors do not slow down the others.
+    out, a, b = np.zeros((len(left), len(right)), np.int64), a < 2.0**31, b < 2.0**31
+    for rows, columns, multiply in ((a, b, products), (a, ~b, _any_size), (~a, b | ~b, _any_size)):
+        if rows.any() and columns.any():
+            out[np.ix_(rows, columns)] = multiply(left[rows], right[columns])
+    return out
 
 
 class Best:
@@ -145,7 +168,7 @@ class Block:
 
 def _columns(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, vectors and lengths of rows whose vectors have the same size."""
-    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.int64)
+    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64)
     return table["id"].to_numpy(), vectors.reshape(table.num_rows, -1), table["length"].to_numpy()
 
 

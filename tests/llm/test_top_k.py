@@ -58,3 +58,11 @@ def test_products_are_exact():
         a, b = rng.integers(-top, top, (5, 8)), rng.integers(-top, top, (6, 8))
         exact = a.astype(object) @ b.T.astype(object)
         assert (products(a, b) == np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)).all()
+
+
+def test_large_components(spark):
+    rows = [(0, [1e13, 1.0]), (1, [1e-3, 0.0]), (2, [1e200, -1e200]), (3, [1.0, 1.0]), (4, [0.0, 0.0]), (5, [-2e16, 3.0]), (6, [0.5, 0.25])]
+    df = spark.createDataFrame(rows, "vec_id int, embedding array<double>")
+    expected = [(q, i, min(max(s, -(2**63)), 2**63 - 1)) for q, _, i, s in by_rule(rows, rows, 10, 1024)]
+    assert sorted((q, i, s) for q, _, i, s in result(top_k(df, df, 10))) == sorted(expected)
+    assert len(expected) == 7 * 6
