@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, section_tokens, site_lines, top_k, toxicity, warc
+from scoreflow.llm import exact_dedup, jaccard, packing, pieces, quality, section_tokens, site_lines, top_k, toxicity, url_rules, warc
 from scoreflow.llm.labelled import held_out, training_labels
 from scoreflow.session import scratch_path
 from scoreflow.sources.tables import table_path
@@ -101,3 +101,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_index(spark, f"{folder}/index").select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"), "url", "file", "offset", "length")
+
+
+#: Which hosts and paths of a crawl are wanted.
+CRAWL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rules of the crawl allow every page's URL, and which of them decided."""
+    rules = spark.createDataFrame(CRAWL_RULES, "action string, host string, path string")
+    return url_rules.judged(table(spark, data_dir, "pages"), rules).withColumnRenamed("id", "page_id")
