@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreflow.llm.tokens import ranks_path, tokenizer
+from scoreflow.llm.tokens import ranks_path, token_ids
 from scoreflow.llm.words import in_slices
 from scoreflow.session import stage
 
@@ -27,9 +27,8 @@ def token_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     path = ranks_path(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(path).encode_ordinary
         for batch in in_slices(batches):
-            lengths = [len(encode(t.as_py() or "")) for t in batch["text"]]
+            lengths = [len(token_ids(t.as_py() or "", path)) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(lengths, pa.int64())], ["id", "length"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.tokens import ranks_path, token_bytes, tokenizer
+from scoreflow.llm.tokens import ranks_path, token_bytes, token_ids
 from scoreflow.llm.words import in_slices
 
 #: Where a token counts: in the section of its first character, in that of its last one, or in each section by
@@ -24,7 +24,7 @@ RULES = ("first", "last", "share")
 
 def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """First character of each token, and the one after its last; tokens that split a character both have it."""
-    ends = np.cumsum(token_bytes(path)[tokenizer(path).encode_ordinary(text)])
+    ends = np.cumsum(token_bytes(path)[token_ids(text, path)])
     begins = np.append(0, ends[:-1]) if len(ends) else ends
     if len(text) == (ends[-1] if len(ends) else 0):  # one byte a character
         return begins, ends

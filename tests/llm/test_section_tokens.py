@@ -45,3 +45,9 @@ def test_lines_add_up_to_the_text(spark):
         assert "".join(text[b:e] for _, b, e, _ in own) == (text or "") if own else not text
     assert sum(r["id"] is None for r in rows) == 2
     assert section_tokens(df.where("false")).count() == 0
+
+
+def test_very_long_white_space(spark):
+    df = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b\nc"), (2, "a b\nc")], "doc_id int, text string")
+    got = {(r["id"], r["section"]): r["tokens"] for r in section_tokens(df).collect()}
+    assert got[1, 0] > got[2, 0] == 3 and got[1, 1] == got[2, 1] == 1
