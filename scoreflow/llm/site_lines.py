@@ -15,8 +15,9 @@ from scoreflow.session import stage
 #: The host of a URL: what follows :// and any user information, up to a port, path, query or fragment. Only white space
 #: ends it besides, so characters that a strict parser rejects, there or further on, do no harm.
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\s]*)"
-#: What is not text in a page: scripts, styles, comments and tags.
-MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+#: What is not text in a page: scripts, styles, comments and tags. Those that are never closed go on to the end of the page, and a
+#: tag holds no other, so that no character is read again and again.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 
 
 def host(url: Column) -> Column:

@@ -59,3 +59,10 @@ def test_hosts_of_urls_that_break_the_rules(spark):
         "http://[2001:DB8::1]:80/": "[2001:db8::1]", "//a.example/b": "a.example", "http:///b": None, "mailto:me@a.example": None, "/b?u=http://a.example/": None, "": None}
     got = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", host(F.col("url"))).collect()
     assert dict(map(tuple, got)) == hosts
+
+
+def test_much_unclosed_markup(spark):
+    n = 1_000_000 // 8
+    rows = ["<" * 8 * n, "a<!-- b" * n, "a<script>b" * n, "a < b <i>c</i>", "a<b" * n + ">c"]
+    got = [r[0] for r in spark.createDataFrame([(r,) for r in rows], "html string").select(visible_text(F.col("html"))).collect()]
+    assert got == [rows[0], "a\n", "a\n", "a < b \nc\n", "a<b" * (n - 1) + "a\nc"]
