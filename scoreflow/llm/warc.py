@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from scoreflow.llm.rows import broadcast_if_small
 from scoreflow.session import stage
 
-#: Records in an archive at most, so that one task can hold it.
-FILE_RECORDS = 10_000
-#: Captures in a compressed block of the index, and blocks in a file.
-BLOCK_CAPTURES, FILE_BLOCKS = 1000, 500
+#: Bytes of a file, about, so that one task can hold it; a larger record has a file of its own.
+FILE_BYTES = 128 << 20
+#: Captures in a compressed block of the index.
+BLOCK_CAPTURES = 1000
 
 CAPTURE = ("key string, id string, url string, type string, refers_to string, digest string, payload_bytes long, "
            "date string, file string, offset long, length long")
@@ -78,21 +78,28 @@ def _record(id_: str | None, url: str | None, html: str | None, refers_to: str |
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _write_members(members: DataFrame, path: str, most: int) -> None:
-    """Writes gzip members, one per row of the binary column ``member``, back to back into files of at most
-    ``most`` members in a new folder.
+def _write_members(members: DataFrame, path: str, file_bytes: int) -> None:
+    """Writes gzip members, one per row of the binary column ``member``, back to back into files of at most ``file_bytes``
+    bytes (or one member) in a new folder. Every task numbers its files, and each number has a folder.
 
     Spark's text writer ends every row with a separator. A member ends with the size of its content, whose last
     byte is 0 below 16 MB; that byte is the separator here. Larger members are followed by an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        empty = gzip.compress(b"", mtime=0)
+        empty, volume, size = gzip.compress(b"", mtime=0), 0, 0
         for batch in batches:
-            whole = (m.as_py() for m in batch["member"])
-            yield pa.RecordBatch.from_arrays([pa.array([(m if m[-1] == 0 else m + empty)[:-1] for m in whole], pa.binary())], ["value"])
+            values, volumes = [], []
+            for member in batch["member"]:
+                member = member.as_py()
+                values.append((member if member[-1] == 0 else member + empty)[:-1])
+                if size and size + len(values[-1]) >= file_bytes:
+                    volume, size = volume + 1, 0
+                size += len(values[-1]) + 1
+                volumes.append(volume)
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary()), pa.array(volumes, pa.int32())], ["value", "volume"])
 
-    rows = members.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
-    rows.write.option("lineSep", "\0").option("maxRecordsPerFile", most).text(path)
+    rows = members.mapInArrow(run, "value binary, volume int").select(F.col("value").cast("string"), "volume")
+    rows.write.option("lineSep", "\0").partitionBy("volume").text(path)
 
 
 def _members(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
@@ -110,7 +117,7 @@ def _members(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
             yield begin, at - begin, content
 
 
-def write_archives(pages: DataFrame, path: str, least: int = 0, date: datetime | None = None) -> None:
+def write_archives(pages: DataFrame, path: str, least: int = 0, date: datetime | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Writes a record for every row of ``pages`` (``id``, ``url``, ``html``) into WARC files in the new folder ``path``.
 
     Of pages with equal content of at least ``least`` bytes, the one with the largest id is a response and the others
@@ -132,7 +139,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: datetime |
                 rows = zip(*(batch[c].slice(k, 500).to_pylist() for c in ("id", "url", "html", "refers_to")))
                 yield pa.RecordBatch.from_arrays([pa.array([gzip.compress(_record(*r, stamp), 5, mtime=0) for r in rows], pa.binary())], ["member"])
 
-    _write_members(linked.mapInArrow(run, "member binary"), path, FILE_RECORDS)
+    _write_members(linked.mapInArrow(run, "member binary"), path, file_bytes)
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -166,7 +173,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, CAPTURE)
 
 
-def write_index(captures: DataFrame, path: str) -> None:
+def write_index(captures: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Writes the sorted blocks of ``captures`` to ``path``/blocks and their sparse directory to ``path``/directory."""
     spark = captures.sparkSession
     columns = captures.columns
@@ -186,7 +193,7 @@ def write_index(captures: DataFrame, path: str) -> None:
     # Captures of one much repeated URL are spread by their other columns.
     order = ["key", "date", "id", "file", "offset"]
     ordered = stage(captures, "captures").repartitionByRange(*order).sortWithinPartitions(*order).select("key", *(c for c in columns if c != "key"))
-    _write_members(ordered.mapInArrow(pack, "member binary"), f"{path}/blocks", FILE_BLOCKS)
+    _write_members(ordered.mapInArrow(pack, "member binary"), f"{path}/blocks", file_bytes)
     files = spark.read.format("binaryFile").load(f"{path}/blocks").select("path", "content")
     files.mapInArrow(locate, "first_key string, file string, offset long, length long").write.parquet(f"{path}/directory")
 

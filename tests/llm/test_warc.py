@@ -30,18 +30,23 @@ def by_rule(rows, least):
     return out
 
 
-@pytest.mark.parametrize("least", [0, 12])
-def test_round_trip(spark, tmp_dir, monkeypatch, least):
+@pytest.mark.parametrize("least,file_bytes", [(0, warc.FILE_BYTES), (12, 4000)])
+def test_round_trip(spark, tmp_dir, monkeypatch, least, file_bytes):
     monkeypatch.setattr(warc, "BLOCK_CAPTURES", 16)
     rows = page_rows()
     df = spark.createDataFrame(rows, "id long, url string, html string").selectExpr("*", "'x' AS digest", "1 AS n").repartition(3)
     archives, index = os.path.join(tmp_dir, "archives"), os.path.join(tmp_dir, "index")
-    write_archives(df, archives, least)
-    write_index(read_captures(spark, archives), index)
+    write_archives(df, archives, least, file_bytes=file_bytes)
+    write_index(read_captures(spark, archives), index, file_bytes)
     captures = read_index(spark, index).collect()
     assert len(captures) == len(rows)
     assert {r["id"]: (r["payload_bytes"], r["digest"], r["type"], r["refers_to"]) for r in captures} == by_rule(rows, least)
 
+    files = {}
+    for r in captures:
+        files.setdefault(r["file"], []).append(r["length"])
+    assert all(sum(lengths) <= file_bytes or len(lengths) == 1 for lengths in files.values())
+    assert len(files) > 20 if file_bytes == 4000 else len(files) <= 6
     with open(captures[0]["file"].removeprefix("file:"), "rb") as f:  # any gzip reader can read an archive
         assert gzip.decompress(f.read()).startswith(b"WARC/1.1\r\nWARC-Type: re")
     lookup = CaptureIndex(spark, index)
