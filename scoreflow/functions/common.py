@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 # Characters that a default (argument-less) string split and strip treat as white space:
 # ASCII space and controls \t \n \v \f \r, the separators U+001C..U+001F, NEL, NBSP and the
 # Unicode space separators, line and paragraph separators.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITESPACE_CLASS = f"[{WHITESPACE}]"
 
 # An optional sign and decimal digits, surrounded by optional white space.
 _INTEGER_TEXT = rf"^{WHITESPACE_CLASS}*([+-]?[0-9]+){WHITESPACE_CLASS}*$"
@@ -34,7 +35,18 @@ def strict_long(text: Column) -> Column:
 
 def strip_whitespace(text: Column) -> Column:
     """Remove white space (as a default strip sees it) from both ends."""
-    return F.regexp_replace(text, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
+
+
+# The CSV parser fails on records with more fields than it has room for; only records longer than that are cut.
+_MOST_FIELDS = 20_000
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+
+
+def first_fields(record: Column, n: int) -> Column:
+    """A CSV record with no more than its first ``n`` fields if it is so long that it may have too many to be parsed."""
+    cut = F.regexp_extract(record, rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{0,{n - 1}}}", 0)
+    return F.when(F.length(record) > _MOST_FIELDS, cut).otherwise(record)
 
 
 MILLIS_MAX = 9_223_372_036_854_775  # largest |ms| whose microseconds fit in 64 bits

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import millis_to_timestamp, strict_long
+from .common import first_fields, millis_to_timestamp, strict_long
 
 _FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -26,7 +26,7 @@ def decode_utf8(payload: Column) -> Column:
 def parse_payload(payload: Column) -> Column:
     """STRUCT<user, team, score BIGINT, event_ms BIGINT>, or NULL for a payload that is not a game event."""
     text = decode_utf8(payload)
-    rec = F.from_csv(text, _FIELDS, _CSV_OPTIONS)
+    rec = F.from_csv(first_fields(text, 4), _FIELDS, _CSV_OPTIONS)
     score = strict_long(rec["f3"])
     event_ms = strict_long(rec["f4"])
     parsed = F.struct(
@@ -50,7 +50,7 @@ def parse_columns(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """
     return (
         messages.withColumn("_text", decode_utf8(F.col(payload)))
-        .withColumn("_rec", F.from_csv(F.col("_text"), _FIELDS, _CSV_OPTIONS))
+        .withColumn("_rec", F.from_csv(first_fields(F.col("_text"), 4), _FIELDS, _CSV_OPTIONS))
         .withColumn("score", strict_long(F.col("_rec.f3")))
         .withColumn("event_ms", strict_long(F.col("_rec.f4")))
         .withColumn("valid", F.col("_text").isNotNull() & F.col("score").isNotNull() & F.col("event_ms").isNotNull())

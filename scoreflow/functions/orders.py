@@ -12,17 +12,24 @@ def order_map(payload: Column) -> Column:
     """MAP<STRING, DOUBLE> of a JSON object whose values are all numbers, each key once (a repeated key
     keeps its last value); NULL when the payload is missing, malformed, not an object, or has a value
     that is a string, null, object, array or boolean."""
-    return _dedupe_valid(_only_object(_in_array(payload)))
+    return _dedupe_valid(_only_object(_in_array(payload), payload))
+
+
+def _end_key(payload: Column) -> Column:
+    """A key that the payload itself cannot hold, short of a text with its own hash in it."""
+    return F.concat(F.lit("end "), F.xxhash64(payload).cast("string"))
 
 
 def _in_array(payload: Column) -> Column:
     """The payload parsed as the first of two elements: the parser stops after a complete value and would not notice
     anything behind it, but within an array it has to go on to the end."""
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(', {"end": 0}]')), "array<map<string,double>>", _JSON_OPTIONS)
+    text = F.concat(F.lit("["), payload, F.lit(', {"'), _end_key(payload), F.lit('": 0}]'))
+    return F.from_json(text, "array<map<string,double>>", _JSON_OPTIONS)
 
 
-def _only_object(elements: Column) -> Column:
-    return F.when(F.size(elements) == 2, elements[0])
+def _only_object(elements: Column, payload: Column) -> Column:
+    """The first element, if the second one is the end that was added."""
+    return F.when((F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), _end_key(payload)), F.get(elements, 0))
 
 
 def _dedupe_valid(parsed: Column) -> Column:
@@ -56,7 +63,7 @@ def with_order_totals(payloads: DataFrame, col: str = "payload") -> DataFrame:
     parsed once per row however often the later expressions refer to it."""
     return (
         payloads.withColumn("_parsed", _in_array(F.col(col)))
-        .withColumn("orders", _dedupe_valid(_only_object(F.col("_parsed"))))
+        .withColumn("orders", _dedupe_valid(_only_object(F.col("_parsed"), F.col(col))))
         .withColumn("total", map_total(F.col("orders")))
         .drop("_parsed")
     )

@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .common import WHITESPACE_CLASS
+from .common import WHITESPACE, WHITESPACE_CLASS
 
-_WS_CHARS = WHITESPACE_CLASS[1:-1]
-_NOT_LETTER_OR_SPACE = rf"[^\p{{L}}{_WS_CHARS}]"
+_NOT_LETTER_OR_SPACE = rf"[^\p{{L}}{WHITESPACE}]"
 _FIRST_RUN = r"(?:^| )[^ \p{L}]*(\p{L}+)"
 WORD_CHARS = r'[\p{L}\p{N}_"]+'
 

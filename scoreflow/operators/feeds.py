@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.common import first_fields
 from ..functions.feeds import UNPACKED_SCHEMA, summarise_batches, unpack_batches
 
 _FEED = r"landing/feeds/([^/]+)/"
@@ -86,7 +87,7 @@ def fields_map(line: Column, names: Column, width: int) -> Column:
     empty fields are NULL, extra fields dropped; a repeated name keeps its last field; 'row_number'
     is dropped."""
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    rec = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
+    rec = F.from_csv(first_fields(line, width), schema, {"escape": '"', "mode": "PERMISSIVE"})
     values = F.array(*[rec[f"c{i}"] for i in range(width)])
     entries = F.arrays_zip(names.alias("k"), F.slice(values, 1, F.size(names)).alias("v"))
     kept = F.filter(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.common import WHITESPACE_CLASS, strict_long
+from ..functions.common import strict_long, strip_whitespace
 from ..functions.events import rows_where
 from ..functions.text import tokenize
 
@@ -35,8 +35,7 @@ def word_counts(lines: DataFrame, tokenizer: str, col: str = "value") -> DataFra
 def merge_partial_counts(lines: DataFrame, col: str = "line") -> DataFrame:
     """Sums 'word<TAB>count' lines per word. A line is used when, stripped, it holds exactly one tab
     and the part after it is an integer within 64 bits (white space around it ignored)."""
-    stripped = F.regexp_replace(F.col(col), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-    parts = F.split(stripped, "\t")
+    parts = F.split(strip_whitespace(F.col(col)), "\t")
     n = strict_long(F.get(parts, 1))
     parsed = lines.select(F.get(parts, 0).alias("word"), (F.size(parts) == 2).alias("one_tab"), n.alias("n"))
     used = rows_where(parsed.withColumn("used", F.col("one_tab") & F.col("n").isNotNull()), "used", ["word", "n"])

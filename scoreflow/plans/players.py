@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import strict_long
+from ..functions.common import first_fields, strict_long
 from ..functions.events import rows_where
 from ..operators.events import valid_events
 from ..session import scratch_path, use_utc
@@ -22,7 +22,7 @@ _CSV = {"escape": '"', "mode": "PERMISSIVE"}
 
 
 def _csv_fields(line: Column, n: int) -> Column:
-    return F.from_csv(line, ", ".join(f"_c{i} STRING" for i in range(n)), _CSV)
+    return F.from_csv(first_fields(line, n), ", ".join(f"_c{i} STRING" for i in range(n)), _CSV)
 
 
 def version_of(path: Column) -> Column:

@@ -80,3 +80,12 @@ def test_observed_metric(spark):
     observed, obs = ev.observe_parse_errors(log)
     observed.count()
     assert obs.get["num_parse_errors"] == 1
+
+
+def test_messages_with_very_many_fields(spark):
+    name = ",".join("x" * 30_000)
+    rows = [b"a,b,1,1000" + b",x" * 30_000, f'"{name}",b,2,1000{"," * 1_000_000}'.encode(), b'"a""q"z,b,3,1000,"' + b"," * 30_000, b"a,b,1" + b" " * 30_000, b"," * 30_000, b"a,b,4,1000"]
+    log = game_rows(spark, [(i, 0, p) for i, p in enumerate(rows)])
+    got = {r.msg_id: (r.user, r.score) for r in ev.valid_events(log).collect()}
+    assert got == {0: ("a", 1), 1: (name, 2), 2: ('"a"q"z', 3), 5: ("a", 4)}
+    assert ev.parse_error_counts(log).first().num_parse_errors == 2

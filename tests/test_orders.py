@@ -20,6 +20,10 @@ PAYLOADS = [
     ('{"a": 1}{"b": 2}', None),
     ('{"a": 1}, {"b": 2}', None),
     ('{"a": 1}]', None),
+    ('{"a": 1}, {"b": 2}]', None),
+    ('{"a": 1}, {"end": 0}] x', None),
+    ('{"a": 1}, null] x', None),
+    ('{"end": 1}', 1.0),
     ("{'a': 1}", None),
     ("", None),
     (" ", None),

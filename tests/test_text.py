@@ -33,6 +33,9 @@ def test_merge_partial_counts(spark):
     got = {r.word: r["count"] for r in tx.merge_partial_counts(df).collect()}
     assert got == {"a": 3, "b": 4, "e": 14, "h": 1}
     assert tx.merge_partial_counts(spark.createDataFrame([], "line string")).count() == 0
+    inner = "a" + " " * 1_000_000 + "b"
+    long_ones = spark.createDataFrame([(f"\xa0{inner}\t5\u3000",), (inner,), (" " * 1_000_000 + "c\t1",)], "line string")
+    assert {r.word: r["count"] for r in tx.merge_partial_counts(long_ones).collect()} == {inner: 5, "c": 1}
 
 
 def test_word_counts_match_python(spark, small_dir):
