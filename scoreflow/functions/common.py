@@ -77,6 +77,11 @@ def floor_to(ms: Column, width_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(width_ms))
 
 
+def window_number(ms: Column, width_ms: int) -> Column:
+    """Number of the epoch-aligned window of ``ms``, 0 being the one that starts at the epoch."""
+    return F.floor(floor_to(ms, width_ms) / F.lit(width_ms))
+
+
 def parse_minute(text: str) -> int:
     """Epoch milliseconds of a 'yyyy-MM-dd-HH-mm' UTC bound (unpadded fields accepted)."""
     import datetime as dt

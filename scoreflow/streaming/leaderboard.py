@@ -1,8 +1,9 @@
 """The live leaderboard: team totals per hour revised by late data, and running all-time user totals.
 
-Every micro-batch stores the sums of its own new events under its batch id. A pane is the total of a key over all
-batches so far; it is appended for the keys that the batch has changed. A retried batch replaces its own sums and
-panes, so nothing counts twice, and readers take the newest pane of a key and never sum panes.
+Every micro-batch stores the sums of its own new events. A pane is the total of a key over all batches so far; it is
+appended for the keys that the batch has changed, and for all teams of an hour when that hour ends, be there news or
+not. A retried batch replaces its own sums and panes, so nothing counts twice, and readers take the newest pane of a
+key and never sum panes.
 
 Lateness is judged by arrival: an event counts for its hour only if the bus accepted it before the hour's end plus
 the allowed lateness. That needs only the row, so it is exact on every replay.
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.common import format_instant
+from ..functions.common import format_instant, window_number
 from ..operators.scoring import HOUR_MS, MINUTE_MS, with_window
+from ..session import stage
 from .common import latest_per_key, read_batches, run_dir, table_stream, write_batch
-from .events import run_messages, store_events
+from .events import News, Progress, clock, run_messages, store_events, store_progress
+from .store import HourlySums, RunningSums, summed
 
 TEAM_KEYS, USER_KEYS = "team STRING, window_ms BIGINT", "user STRING"
 LATENESS_MS = 120 * MINUTE_MS
@@ -28,29 +31,55 @@ def accepted_for_team_board(events: DataFrame, width_ms: int = HOUR_MS, lateness
     return with_window(events, width_ms).where(F.unix_millis("publish_time") < F.col("window_ms") + F.lit(width_ms + lateness_ms))
 
 
-def append_panes(events: DataFrame, path: str, keys: str, batch_id: int) -> None:
-    """Stores the batch's sums per key in ``path``-sums, and in ``path`` the new total of every key they change."""
-    names = [k.split()[0] for k in keys.split(", ")]
-    write_batch(events.groupBy(*names).agg(F.try_sum("score").alias("total_score")), f"{path}-sums", batch_id)
-    sums = read_batches(events.sparkSession, f"{path}-sums", f"{keys}, total_score BIGINT, batch_id BIGINT").where(F.col("batch_id") <= batch_id)
-    changed = sums.where(F.col("batch_id") == batch_id).select(names)
-    panes = sums.join(changed, names, "left_semi").groupBy(*names).agg(F.try_sum("total_score").alias("total_score"))
-    write_batch(panes.withColumn("processing_time", format_instant(F.current_timestamp())), path, batch_id)
+def append_team_panes(events: DataFrame, root: str, progress: Progress) -> None:
+    """Appends a pane for every team and hour that the batch's events change, and for all teams of the hours that end now.
 
-
-def run_leader_board(messages: DataFrame, root: str, teams: bool = True, users: bool = True, every: str | None = None) -> StreamingQuery:
+    ``timing`` is ``early`` until the hour ends, ``on_time`` for the pane of its end, and ``late`` after that.
+    """
+    spark, batch_id = events.sparkSession, progress.batch_id
+    hour = window_number(F.col("window_ms"), HOUR_MS).alias("hour")
+    own = accepted_for_team_board(events).groupBy(hour, "team").agg(F.try_sum("score").alias("total_score"))
+    own = stage(own, "team-sums")
+    changed = [r["hour"] for r in own.select("hour").distinct().collect()]
+    store, ended = HourlySums(spark, f"{root}/team_sums", "team STRING", "total_score"), progress.passed(HOUR_MS)
+    earlier = store.read({*changed, *ended}, batch_id)
+    if changed:
+        store.add(own, changed, batch_id)
+    totals = summed(earlier.unionByName(own), ["hour", "team"], ["total_score"])
+    news = totals.join(own.select("hour", "team", F.lit(True).alias("changed")), ["hour", "team"], "left")
+    end = (F.col("hour") + 1) * HOUR_MS
+    due = F.lit(progress.before_ms).isNull() | (end > F.lit(progress.before_ms))
+    timing = F.when(end > F.lit(progress.now_ms), "early").when(due, "on_time").otherwise("late")
+    panes = news.withColumn("timing", timing).where("changed OR timing = 'on_time'").select(
+        "team", (F.col("hour") * HOUR_MS).alias("window_ms"), "total_score", "timing", format_instant(F.current_timestamp()).alias("processing_time"))
+    write_batch(panes, f"{root}/leader_board_teams", batch_id)
+
+
+def append_user_panes(events: DataFrame, root: str, batch_id: int) -> None:
+    """Appends the new all-time total of every user with news."""
+    store = RunningSums(events.sparkSession, f"{root}/user_sums", USER_KEYS, "total_score")
+    own = stage(events.groupBy("user").agg(F.try_sum("score").alias("total_score")), "user-sums")
+    store.add(own, batch_id)
+    panes = store.of(own.select("user"), batch_id).withColumn("processing_time", format_instant(F.current_timestamp()))
+    write_batch(panes, f"{root}/leader_board_users", batch_id)
+
+
+def run_leader_board(
+    messages: DataFrame, root: str, teams: bool = True, users: bool = True, every: str | None = None, ticks: DataFrame | None = None
+) -> StreamingQuery:
     """One parsed stream feeding ``leader_board_teams`` and ``leader_board_users`` in ``root``.
 
-    Live, ``every`` sets how often panes appear: early ones, then the one after the hour's end, then late updates.
+    Live, ``every`` sets how often panes appear: early ones, then the one after the hour's end, then late updates. The clock,
+    or the stream ``ticks`` in its place, ends an hour even if there are no more messages.
     """
-    def on_new(fresh: DataFrame, batch_id: int) -> None:
-        events = store_events(fresh, root, batch_id)
+    def on_new(news: News) -> None:
+        events = store_events(news, root)
         if teams:
-            append_panes(accepted_for_team_board(events), f"{root}/leader_board_teams", TEAM_KEYS, batch_id)
+            append_team_panes(events, root, store_progress(news, root))
         if users:
-            append_panes(events, f"{root}/leader_board_users", USER_KEYS, batch_id)
+            append_user_panes(events, root, news.batch_id)
 
-    return run_messages(messages, root, on_new, every)
+    return run_messages(messages, root, on_new, every, clock(messages.sparkSession) if every and ticks is None else ticks)
 
 
 def latest_panes(spark: SparkSession, path: str, keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreflow.plans.games import clean_team_score, mean_session_length
 from scoreflow.streaming.common import bus_messages, latest_per_key
 from scoreflow.streaming.events import run_dedupe
-from scoreflow.streaming.game_stats import finish, run_game_stats
+from scoreflow.streaming.game_stats import clean_teams, closed_sessions, finish, run_game_stats, session_lengths, spam_flags
 from scoreflow.streaming.leaderboard import latest_panes, panes, run_leader_board, team_rows
 from scoreflow.streaming.text import newest_counts, run_word_counts_per_file
 
@@ -94,25 +94,69 @@ def test_game_stats_over_several_runs(spark, tmp_dir):
         run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
         rerun_last_batch(root)
     run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
-    assert spark.read.parquet(f"{root}/user_sessions").where("last_ms - first_ms >= 0").count() < 7  # some are still open
+    assert 0 < closed_sessions(spark, root).count() < 7  # some are still open
     finish(spark, root)
 
-    found = spark.read.parquet(f"{root}/user_sessions").collect()
+    found = closed_sessions(spark, root).collect()
     start = int(T0.timestamp() * 1000)
     lengths = sorted((r.user, round((r.last_ms - r.first_ms) / 1000), r.events) for r in found if r.user in "ab")
     assert lengths == [("a", 0, 1), ("a", 60, 2), ("a", 240, 2), ("a", 299, 2), ("b", 0, 1)]
-    flags = [(r.user, r.total_score, r.window_mean) for r in spark.read.parquet(f"{root}/spammy_users").collect()]
+    flags = [(r.user, r.total_score, r.window_mean) for r in spam_flags(spark, root).collect()]
     assert flags == [("d", 40, 12.0)]  # a 5, b 2, c 1 and d 40 in the first hour
-    teams = {(r.team, r.window_start[11:13]): r.total_score for r in spark.read.parquet(f"{root}/game_stats_teams").collect()}
+    teams = {(r.team, r.window_start[11:13]): r.total_score for r in clean_teams(spark, root).collect()}
     assert teams == {("t", "00"): 7, ("c", "00"): 1, ("t", "01"): 2}
     windows = {}
     for r in found:
         end = (r.last_ms + 300_000 - 1 - start) // 1_800_000
         windows.setdefault(end, []).append((r.last_ms + 300_000 - r.first_ms) // 1000)
-    means = sorted(r.mean_duration for r in spark.read.parquet(f"{root}/game_stats_sessions").collect())
+    means = sorted(r.mean_duration for r in session_lengths(spark, root).collect())
     assert means == pytest.approx(sorted(sum(v) / len(v) for v in windows.values()))
 
 
+def test_accepted_events_that_are_read_late(spark, tmp_dir):
+    """What was published is corrected when events turn up that the bus had accepted in time."""
+    batches = [
+        [(1, 0.1, payload(0, 1)), (2, 6.1, payload(6, 1)), (3, 0.1, payload(0, 1, user="v"))],
+        [(4, 600, payload(600, 1, user="w"))],  # closes the first hour and its sessions
+        [(5, 3.1, payload(3, 100)), (6, 5.1, payload(1, 7))],  # the second one came four minutes late: too late for a session, not for its hour
+        [(7, 900, payload(900, 1, user="w"))],
+    ]
+    root, seen = f"{tmp_dir}/stats", []
+    for k, rows in enumerate(batches):
+        land(spark, f"{tmp_dir}/in", str(k), rows)
+        run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
+        rerun_last_batch(root)
+        run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
+        hour = [r.total_score for r in clean_teams(spark, root).where("window_start = '2026-03-02 00:00:00.000'").collect()]
+        flags = [(r.user, r.total_score) for r in spam_flags(spark, root).collect()]
+        found = sorted((r.last_ms - r.first_ms) // 60_000 for r in closed_sessions(spark, root).where("user = 'u'").collect())
+        means = [r.mean_duration for r in session_lengths(spark, root).where("window_start = '2026-03-02 00:00:00.000'").collect()]
+        seen.append((hour, flags, found, means))
+    before, after = ([3], [], [0, 0], [300.0]), ([110], [], [6], [(660 + 300) / 2])
+    assert seen == [([], [], [], []), before, after, after]
+
+
+def test_an_hour_ends_on_a_quiet_board(spark, tmp_dir):
+    """Time passes without messages, and every team gets one pane that is on time."""
+    def tick(name, minute):
+        spark.createDataFrame([(T0 + dt.timedelta(minutes=minute),)], "timestamp timestamp").coalesce(1).write.parquet(f"{tmp_dir}/ticks/{name}")
+
+    root = f"{tmp_dir}/board"
+    land(spark, f"{tmp_dir}/in", "0", [(1, 10, payload(9, 1)), (2, 11, payload(9, 2, team="s"))])
+    tick("0", 12)
+    for k, minute in enumerate([30, 61, 90, 200], 1):
+        ticks = spark.readStream.schema("timestamp timestamp").parquet(f"{tmp_dir}/ticks/*")
+        run_leader_board(stream(spark, f"{tmp_dir}/in"), root, users=False, ticks=ticks)
+        rerun_last_batch(root)
+        run_leader_board(stream(spark, f"{tmp_dir}/in"), root, users=False, ticks=ticks)
+        tick(str(k), minute)
+        if minute == 90:
+            land(spark, f"{tmp_dir}/in", "1", [(3, 80, payload(59, 4))])
+    panes = spark.read.parquet(f"{root}/leader_board_teams").orderBy("batch_id", "team").collect()
+    assert [(r.team, r.timing, r.total_score) for r in panes] == [
+        ("s", "early", 2), ("t", "early", 1), ("s", "on_time", 2), ("t", "on_time", 1), ("t", "late", 5)]
+
+
 @pytest.mark.parametrize("job", [clean_team_score, mean_session_length])
 def test_batch_jobs_append_to_their_tables(spark, small_dir, job):
     name = f"{job.__name__}_{uuid.uuid4().hex}"
