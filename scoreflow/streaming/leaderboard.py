@@ -19,7 +19,7 @@ from ..functions.common import format_instant, window_number
 from ..operators.scoring import HOUR_MS, MINUTE_MS, with_window
 from ..session import stage
 from .common import latest_per_key, read_batches, run_dir, table_stream, write_batch
-from .events import News, Progress, clock, run_messages, store_events, store_progress
+from .events import News, Progress, clock, parsed, run_messages, store_events, store_progress
 from .store import HourlySums, RunningSums, summed
 
 TEAM_KEYS, USER_KEYS = "team STRING, window_ms BIGINT", "user STRING"
@@ -45,7 +45,7 @@ def append_team_panes(events: DataFrame, root: str, progress: Progress) -> None:
     earlier = store.read({*changed, *ended}, batch_id)
     if changed:
         store.add(own, changed, batch_id)
-    totals = summed(earlier.unionByName(own), ["hour", "team"], ["total_score"])
+    totals = own if earlier is None else summed(earlier.unionByName(own), ["hour", "team"], ["total_score"])
     news = totals.join(own.select("hour", "team", F.lit(True).alias("changed")), ["hour", "team"], "left")
     end = (F.col("hour") + 1) * HOUR_MS
     due = F.lit(progress.before_ms).isNull() | (end > F.lit(progress.before_ms))
@@ -79,7 +79,7 @@ def run_leader_board(
         if users:
             append_user_panes(events, root, news.batch_id)
 
-    return run_messages(messages, root, on_new, every, clock(messages.sparkSession) if every and ticks is None else ticks)
+    return run_messages(messages, root, on_new, every, clock(messages.sparkSession) if every and ticks is None else ticks, parsed)
 
 
 def latest_panes(spark: SparkSession, path: str, keys: str) -> DataFrame:

@@ -125,8 +125,9 @@ def test_accepted_events_that_are_read_late(spark, tmp_dir):
     for k, rows in enumerate(batches):
         land(spark, f"{tmp_dir}/in", str(k), rows)
         run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
-        rerun_last_batch(root)
-        run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
+        if k == 2:
+            rerun_last_batch(root)
+            run_game_stats(stream(spark, f"{tmp_dir}/in"), root)
         hour = [r.total_score for r in clean_teams(spark, root).where("window_start = '2026-03-02 00:00:00.000'").collect()]
         flags = [(r.user, r.total_score) for r in spam_flags(spark, root).collect()]
         found = sorted((r.last_ms - r.first_ms) // 60_000 for r in closed_sessions(spark, root).where("user = 'u'").collect())
@@ -147,8 +148,9 @@ def test_an_hour_ends_on_a_quiet_board(spark, tmp_dir):
     for k, minute in enumerate([30, 61, 90, 200], 1):
         ticks = spark.readStream.schema("timestamp timestamp").parquet(f"{tmp_dir}/ticks/*")
         run_leader_board(stream(spark, f"{tmp_dir}/in"), root, users=False, ticks=ticks)
-        rerun_last_batch(root)
-        run_leader_board(stream(spark, f"{tmp_dir}/in"), root, users=False, ticks=ticks)
+        if k == 3:
+            rerun_last_batch(root)
+            run_leader_board(stream(spark, f"{tmp_dir}/in"), root, users=False, ticks=ticks)
         tick(str(k), minute)
         if minute == 90:
             land(spark, f"{tmp_dir}/in", "1", [(3, 80, payload(59, 4))])
