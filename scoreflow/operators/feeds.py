@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.common import first_fields
 from ..functions.feeds import UNPACKED_SCHEMA, summarise_batches, unpack_batches
+from ..session import stage
 
 _FEED = r"landing/feeds/([^/]+)/"
 _FILE_DATE = r"_([0-9]{4})([0-9]{2})([0-9]{2})_[^/_]*$"
@@ -109,15 +110,22 @@ def routed_rows(unpacked: DataFrame, checks: DataFrame | None = None) -> DataFra
     )
 
 
-def infer_column_types(rows: DataFrame, checks: DataFrame) -> DataFrame:
-    """feed, column_name, type (BIGINT, DOUBLE, TIMESTAMP or STRING) from the non-null values.
+def column_names(checks: DataFrame) -> DataFrame:
+    """feed and column_name of every column in a header."""
+    names = checks.where(F.col("names").isNotNull()).select("feed", F.explode("names").alias("column_name"))
+    return names.where(F.col("column_name") != "row_number").distinct()
+
+
+def column_values(rows: DataFrame) -> DataFrame:
+    """feed, column_name and v of every field that is not null."""
+    return rows.select("feed", F.explode("fields").alias("column_name", "v")).where(F.col("v").isNotNull())
 
-    One aggregation pass: per (feed, name) count the non-null values and how many parse as each
-    candidate type; the narrowest type every value fits wins.
+
+def column_types(names: DataFrame, values: DataFrame) -> DataFrame:
+    """feed, column_name, type (BIGINT, DOUBLE, TIMESTAMP or STRING): the narrowest type that every value fits.
+
+    One aggregation pass: per (feed, name) count the values and how many parse as each candidate type.
     """
-    names = checks.where(F.col("names").isNotNull()).select("feed", F.explode("names").alias("column_name"))
-    names = names.where(F.col("column_name") != "row_number").distinct()
-    values = rows.select("feed", F.explode("fields").alias("column_name", "v")).where(F.col("v").isNotNull())
     is_long = F.col("v").rlike(_INTEGER_ONLY) & F.col("v").try_cast("bigint").isNotNull()
     stats = values.groupBy("feed", "column_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -136,6 +144,34 @@ def infer_column_types(rows: DataFrame, checks: DataFrame) -> DataFrame:
     return names.join(stats, ["feed", "column_name"], "left").select("feed", "column_name", kind.alias("type"))
 
 
+def infer_column_types(rows: DataFrame, checks: DataFrame) -> DataFrame:
+    """feed, column_name, type of every column, from its values that are not null."""
+    return column_types(column_names(checks), column_values(rows))
+
+
+def column_profile(rows: DataFrame, checks: DataFrame) -> DataFrame:
+    """feed, column_name, type, null_share, distinct_values, min_value and max_value over the valid files.
+
+    Values are distinct, and extreme, by what they mean in the column's type; extremes are shown as they were written, of
+    equal ones the least text. A column that a file lacks is null in all its rows. The rows are read once; types and
+    extremes come from the distinct texts.
+    """
+    valid, keys = checks.where("valid"), ["feed", "column_name"]
+    texts = stage(column_values(rows.where("valid")).groupBy(*keys, "v").agg(F.count("*").alias("n")), "column-texts")
+    types = column_types(column_names(valid), texts)
+    v, kind = F.col("v"), F.col("type")
+    typed = {name: F.when(kind == name, typed_value(v, name)) for name in ("BIGINT", "DOUBLE", "TIMESTAMP")}
+    text = F.when(F.coalesce(*(value.cast("string") for value in typed.values())).isNull(), v)
+    meant = F.struct(*(value.alias(name.lower()) for name, value in typed.items()), text.alias("text"))
+    values = texts.join(types, keys).groupBy(*keys, meant.alias("meant")).agg(F.min("v").alias("v"), F.sum("n").alias("n"))
+    found = values.groupBy(*keys).agg(
+        F.sum("n").alias("present"), F.count("*").alias("distinct_values"), F.min_by("v", "meant").alias("min_value"), F.max_by("v", "meant").alias("max_value"))
+    totals = valid.groupBy("feed").agg(F.sum("actual_rows").alias("rows"))
+    nulls = F.try_divide(F.col("rows") - F.coalesce("present", F.lit(0)), "rows")
+    return types.join(totals, "feed").join(found, keys, "left").select(
+        *keys, "type", nulls.alias("null_share"), F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "min_value", "max_value")
+
+
 def is_decimal(value: Column) -> Column:
     """Whether text is a plain decimal number, outer white space ignored."""
     return F.trim(value).rlike(_DECIMAL)

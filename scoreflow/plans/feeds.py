@@ -70,6 +70,13 @@ def infer_feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.infer_column_types(fd.routed_rows(u, checks), checks)
 
 
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, share of nulls, distinct values and extremes of every feed column over the valid files."""
+    u = unpacked(spark, data_dir, stage=True)
+    checks = fd.file_checks(u)
+    return fd.column_profile(fd.routed_rows(u, checks), checks)
+
+
 def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid", invalid_db: str = "invalid",
                       location: str | None = None) -> list[tuple[str, int]]:
     """Replaces ``valid.<feed>`` and ``invalid.<feed>`` for every feed in ``u`` (staged unpacked lines).

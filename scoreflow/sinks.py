@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,21 @@ def create_table(df: DataFrame, table: str, fmt: str = "parquet", options: dict[
 
 
 def replace_table(df: DataFrame, table: str, schema: str, fmt: str = "parquet") -> None:
-    """Creates the table with ``schema`` if needed, then replaces all its rows (empty input empties it)."""
+    """Creates the table with ``schema`` if needed, then replaces all its rows (empty input empties it).
+
+    The rows are written in full to a new folder beside the table, and only then does the table change over to it. So
+    readers see the old rows until the new ones are complete, and a job that fails leaves the old ones as they are.
+    Earlier folders stay until they are removed by hand.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {fmt}")
-    cols = [c.strip().split(" ")[0].strip("`") for c in schema.split(",")]
-    df.select(*cols).write.insertInto(table, overwrite=True)
+    *database, name = [part.strip("`") for part in table.split(".")]
+    home = spark.catalog.getDatabase(database[-1] if database else spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    columns = [F.col(f"`{field.name}`").cast(field.dataType) for field in spark.table(table).schema]
+    df.select(*columns).write.format(fmt).save(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def append_table(df: DataFrame, table: str, schema: str | None = None, fmt: str = "parquet") -> None:

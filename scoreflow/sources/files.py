@@ -24,6 +24,11 @@ def scan_csv_typed(spark: SparkSession, paths, schema: StructType | str, header:
     return spark.read.schema(schema).option("escape", '"').csv(paths, header=header)
 
 
+def scan_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """JSON lines, one object each, with declared, nullable columns."""
+    return spark.read.schema(schema).json(path)
+
+
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whole objects in a folder and those below it, as raw bytes: ``path, modificationTime, length, content``."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

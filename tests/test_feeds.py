@@ -1,6 +1,8 @@
+import base64
 import datetime as dt
 import gzip
 
+from pyspark.sql import functions as F
 
 from scoreflow.operators import feeds as fd
 from scoreflow.plans import feeds
@@ -137,3 +139,30 @@ def test_feeds_of_a_landing_folder(spark, tmp_path):
     assert got == {(dt.date(2024, 1, 1), "PLN", 3, 2, 2.5), (dt.date(2024, 1, 1), None, 1, 0, 1.0)}
     rows = feeds.ingest_feed_folder(spark, str(tmp_path)).collect()
     assert len(rows) == 12 and sum(r.valid for r in rows) == 8
+
+
+def test_column_profile(spark):
+    def name(i):
+        return f"landing/feeds/p/p_20240101_{i}.csv.gz"
+
+    files = [
+        b"2024-01-01\nid,x,at,row_number,none\n7,1.50,2024-01-02T00:00:00Z,9\n+7,1.5,2024-01-01T00:00:00Z\n10,-2e1\n3\n",
+        b"2024-01-01\nid,t\n-3,b\n,a\n2\n", b"2024-01-01\nid,bad\nx,y\n5\n", b"2024-01-01\nlast\n0\n"]
+    u = fd.unpack(fd.feed_objects(objects(spark, [(name(i), gzip.compress(f)) for i, f in enumerate(files)])))
+    checks = fd.file_checks(u)
+    got = {r.column_name: tuple(r)[2:] for r in fd.column_profile(fd.routed_rows(u, checks), checks).collect()}
+    assert got == {
+        "id": ("BIGINT", 0.2, 3, "-3", "10"), "x": ("DOUBLE", 0.4, 2, "-2e1", "1.5"), "t": ("STRING", 0.6, 2, "a", "b"),
+        "at": ("TIMESTAMP", 0.6, 2, "2024-01-01T00:00:00Z", "2024-01-02T00:00:00Z"), "none": ("STRING", 1.0, 0, None, None), "last": ("STRING", 1.0, 0, None, None)}
+
+
+def test_written_tables_of_a_feed(spark, tmp_dir):
+    """Rows and types of valid.<feed> and invalid.<feed>, from objects that are turned around and so have to be decrypted."""
+    good, bad = b"2024-01-01\nid,name\n1,Ann\n2,\n2\n", b"2024-01-01\nid,name\n3,Cy\n7\n"
+    items = [(f"landing/feeds/people/people_20240101_{i}.csv.gz", base64.b64encode(gzip.compress(body))) for i, body in enumerate((good, bad))]
+    u = fd.unpack(fd.feed_objects(objects(spark, items), decrypt=lambda c: F.unbase64(c.cast("string")))).cache()
+    written = feeds.write_feed_tables(spark, u, "valid_people", "invalid_people", tmp_dir)
+    assert written == [("valid_people.people", 2), ("invalid_people.people", 1)]
+    valid, invalid = (spark.table(f"{verdict}_people.people") for verdict in ("valid", "invalid"))
+    assert valid.dtypes == invalid.dtypes == [("id", "bigint"), ("name", "string"), ("row_number", "bigint")]
+    assert sorted(map(tuple, valid.collect())) == [(1, "Ann", 1), (2, None, 2)] and list(map(tuple, invalid.collect())) == [(3, "Cy", 1)]

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import datetime as dt
 import os
 
@@ -80,3 +81,14 @@ def test_tables_and_queries_as_sources(spark, tmp_path):
     for name in (None, "scanned_numbers"):
         assert scan_query(spark, "SELECT id FROM numbers_to_scan WHERE id > 1", name).count() == 3
     assert spark.table("scanned_numbers").count() == 3
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_dir):
+    sinks.ensure_database(spark, "replaced", f"{tmp_dir}/replaced")
+    sinks.replace_table(spark.range(3), "`replaced`.`t`", "id BIGINT")
+    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        sinks.replace_table(failing, "replaced.t", "id BIGINT")
+    assert sorted(r.id for r in spark.table("replaced.t").collect()) == [0, 1, 2]
+    sinks.replace_table(spark.table("replaced.t").where("id > 0"), "replaced.t", "id BIGINT")  # the table may replace itself
+    assert sorted(r.id for r in spark.table("replaced.t").collect()) == [1, 2]
