@@ -10,6 +10,10 @@ all pairs:
    n-grams deals them into classes and indexes each class as one combination, in so many classes that two
    linked sets agree in at least one.
 4. Sets that meet in the index form clusters. Within a cluster, blocks of bounded size are compared exactly.
+
+Only sets that nothing ties together yet are compared with each other. In a large cluster every block also holds the same
+few sets, which tie most of near copies together at once; what is left then is compared with the whole cluster. So the
+work grows with a group of near copies, not with its square, unless all links are to be counted.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.components import connected_components
@@ -33,6 +37,8 @@ RARE = 8
 SEEN = 0.35
 #: Most sets, and about the most n-grams, of a block that is compared with another.
 BLOCK_SETS, BLOCK_GRAMS = 512, 1 << 19
+#: The sets that all blocks of a large cluster have in common are about this part of a block.
+COMMON = 8
 
 
 def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -125,47 +131,48 @@ def signatures(size: int, rare: np.ndarray, frequent: np.ndarray, threshold: Thr
     return np.concatenate(keys)
 
 
-def linked_in_block(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set of ``left``, the places of the sets of ``right`` it links with; without ``right``, of ``left``."""
-    other = left if right is None else right
-    values, places = np.unique(np.concatenate(other), return_inverse=True)
-    sizes = np.array([len(s) for s in other])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    mark = np.zeros(len(values) + 1, bool)
-    for i, own in enumerate(left):
-        at = np.searchsorted(values, own)
-        at = at[values[np.minimum(at, len(values) - 1)] == own]
-        mark[at] = True
-        common = np.add.reduceat(mark[places], starts, dtype=np.int64)
-        mark[at] = False
-        links = 100 * common >= percent * (len(own) + sizes - common)
-        if right is None:
-            links[i] = False
-        yield i, np.flatnonzero(links)
-
-
-def _compare(percent: int):
-    """Function over the sets of two blocks (``side`` 0 and 1) or of one block alone: of each set with links,
-    how many documents it links with, and the smallest set it is connected to within these blocks."""
+def _compare(percent: int, count_links: bool):
+    """Function over the sets of two blocks (``side`` 0 and 1) or of one block alone, each with the group (``low``) it
+    is known to be in. Returns which groups are one, and how many documents each set links with if that is asked for."""
     def run(table: pa.Table) -> pa.Table:
-        side, ids, copies = (table[c].to_numpy() for c in ("side", "set", "copies"))
-        grams = arrays_of(table["grams"])
-        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        alone = table["alone"][0].as_py()
-        links, low = np.zeros(len(ids), np.int64), ids.copy()
-        if len(a) and (alone or len(b)):
-            other = a if alone else b
-            for i, found in linked_in_block([grams[k] for k in a], None if alone else [grams[k] for k in b], percent):
+        side, ids, copies, before = (table[c].to_numpy() for c in ("side", "set", "copies", "low"))
+        grams, alone = arrays_of(table["grams"]), table["alone"][0].as_py()
+        a = np.flatnonzero(side == 0)
+        b = a if alone else np.flatnonzero(side == 1)
+        links, low = np.zeros(len(ids), np.int64), before.copy()
+        if len(a) and len(b):
+            values, places = np.unique(np.concatenate([grams[k] for k in b]), return_inverse=True)
+            sizes = np.array([len(grams[k]) for k in b])
+            places = np.split(places, np.cumsum(sizes)[:-1])
+            mark = np.zeros(len(values), bool)
+            for n, k in enumerate(a):
+                own = len(grams[k])
+                possible = 100 * np.minimum(sizes, own) >= percent * np.maximum(sizes, own)
+                if alone:
+                    possible[: n + 1] = False
+                if not count_links:
+                    possible &= low[b] != low[k]
+                others = np.flatnonzero(possible)
+                if not len(others):
+                    continue
+                at = np.minimum(np.searchsorted(values, grams[k]), len(values) - 1)
+                at = at[values[at] == grams[k]]
+                mark[at] = True
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                common = np.add.reduceat(mark[np.concatenate([places[j] for j in others])], starts, dtype=np.int64)
+                mark[at] = False
+                found = b[others[100 * common >= percent * (own + sizes[others] - common)]]
                 if len(found):
-                    k, found = a[i], other[found]
                     links[k] += copies[found].sum()
-                    if not alone:
-                        links[found] += copies[k]
+                    links[found] += copies[k]
                     joined = np.unique(low[np.append(found, k)])
-                    if len(joined) > 1:
-                        low[np.isin(low, joined)] = joined[0]
-        own = links > 0
-        return pa.table({"set": ids[own], "low": low[own], "links": links[own]})
+                    low[np.isin(low, joined)] = joined[0]
+        if count_links:
+            told = np.flatnonzero(links)
+        else:
+            told = np.unique(before, return_index=True)[1]
+            told = told[low[told] != before[told]]
+        return pa.table({"set": (ids if count_links else before)[told], "low": low[told], "links": links[told]})
 
     return run
 
@@ -222,37 +229,59 @@ def _meetings(shared: DataFrame, threshold: Threshold) -> DataFrame:
     return keys.join(first, "key").select("a", F.col("set").alias("b")).where("a <> b").distinct()
 
 
-def _links(full: DataFrame, clusters: DataFrame, threshold: Threshold) -> DataFrame:
-    """``(set, low, links)`` of every set with links, from comparing all blocks of a cluster whose sizes allow links."""
-    edges = F.array(*(F.lit(int(e)) for e in threshold.edges))
-    band = F.size(F.filter(edges, lambda e: e <= F.col("size"))).alias("band")
-    members = full.join(clusters.withColumnRenamed("node", "set"), "set").select("component", "set", "size", "copies", "grams", band)
-    parts = members.groupBy("component", "band").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).cast("int").alias("parts"))
-    parts = parts.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("band", "parts"))).alias("parts"))
-    pairs = """
-        concat(
-          transform(sequence(0, parts[band] - 1), j -> struct(band AS b, least(own, j) AS i, band AS c, greatest(own, j) AS j, int(own > j) AS side)),
-          if(parts[band + 1] IS NULL, array(), transform(sequence(0, parts[band + 1] - 1), j -> struct(band AS b, own AS i, band + 1 AS c, j AS j, 0 AS side))),
-          if(parts[band - 1] IS NULL, array(), transform(sequence(0, parts[band - 1] - 1), j -> struct(band - 1 AS b, j AS i, band AS c, own AS j, 1 AS side))))
+def _compared(blocks: DataFrame, full: DataFrame, keys: list[str], percent: int, count_links: bool = False) -> DataFrame:
+    """``(set, low, links)`` from comparing the sets of each of the ``blocks``."""
+    rows = blocks.join(full.select("set", "copies", "grams"), "set")
+    return rows.groupBy(*keys).applyInArrow(_compare(percent, count_links), "set long, low long, links long")
+
+
+def _blocks() -> Column:
+    """Number of blocks for a group of sets."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).cast("int")
+
+
+def _against_all(members: DataFrame, full: DataFrame, percent: int, count_links: bool = False) -> DataFrame:
+    """Compares the blocks of each cluster whose sizes allow links, but for two blocks of ``tied`` sets."""
+    kinds = members.groupBy("component", "band", "tied").agg(_blocks().alias("parts"))
+    kinds = kinds.groupBy("component").agg(F.collect_list(F.struct("band", "tied", "parts")).alias("kinds"))
+    own = "named_struct('band', band, 'tied', tied, 'part', int(pmod(set, filter(kinds, k -> k.band = band AND k.tied = tied)[0].parts)))"
+    partners = """
+        flatten(transform(
+          filter(kinds, k -> abs(k.band - band) <= 1 AND NOT (k.tied AND tied)),
+          k -> transform(sequence(0, k.parts - 1), j -> named_struct('band', k.band, 'tied', k.tied, 'part', j))))
     """
-    blocks = (
-        members.join(parts, "component").withColumn("own", F.expr("int(pmod(set, parts[band]))"))
-        .select("component", "set", "copies", "grams", F.inline(F.expr(pairs)))
-        .withColumn("alone", F.expr("b = c AND i = j"))
-    )
-    return blocks.groupBy("component", "b", "i", "c", "j").applyInArrow(_compare(threshold.percent), "set long, low long, links long")
+    pairs = f"transform({partners}, other -> struct(least(own, other) AS a, greatest(own, other) AS b, int(own > other) AS side))"
+    blocks = members.join(kinds, "component").withColumn("own", F.expr(own)).select("component", "set", "low", F.inline(F.expr(pairs)))
+    return _compared(blocks.withColumn("alone", F.expr("a = b")), full, ["component", "a", "b"], percent, count_links)
+
+
+def _ties(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``(set, low)``: pairs that tie together all sets of each cluster that are connected by links."""
+    parts = members.groupBy("component").agg(_blocks().alias("parts"))
+    members = stage(members.join(parts, "component"), "members")
+    everywhere = F.expr(f"parts > 1 AND pmod(xxhash64(set), {COMMON} * parts) = 0")
+    block = F.when(everywhere, F.expr("sequence(0, parts - 1)")).otherwise(F.array(F.expr("int(pmod(set, parts))")))
+    blocks = members.select("component", "set", "low", F.explode(block).alias("block"), F.lit(0).alias("side"), F.lit(True).alias("alone"))
+    near = stage(_compared(blocks, full, ["component", "block"], percent).select("set", "low"), "near")
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return near
+    groups = connected_components(near.toDF("a", "b")).toDF("set", "group")
+    large = stage(large.join(groups, "set", "left").withColumn("low", F.coalesce("group", "set")), "large-clusters")
+    most = large.groupBy("component", "low").count().groupBy("component").agg(F.max_by("low", "count").alias("most"))
+    rest = _against_all(large.join(most, "component").withColumn("tied", F.expr("low = most")), full, percent)
+    return near.unionByName(rest.select("set", "low"))
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", count_links: bool = False
 ) -> DataFrame:
-    """``(id, size, component, links)``, one row for every row of ``docs``.
+    """``(id, size, component)``, one row for every row of ``docs``, and ``links`` if these are to be counted.
 
     Two documents link when the Jaccard similarity of their sets of ``width``-word n-grams is at least
     ``percent`` / 100. ``component`` is the smallest id that is reachable over links, the own id included,
-    ``links`` the number of documents linked with this one and ``size`` that of its set. Documents without
-    words, null texts included, link with nothing. Repeated rows are documents of their own that link with each
+    ``links`` the number of documents linked with this one and ``size`` that of its set. Counting links takes time with
+    the square of a group of near copies. Documents without words, null texts included, link with nothing. Repeated rows are documents of their own that link with each
     other. A row without an id links with equal sets only. Sets and n-grams are compared by 64-bit hashes.
     """
     found = stage(document_sets(docs, width, id_col, text_col), "sets")
@@ -274,15 +303,20 @@ def jaccard_components(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id").drop("id")
     full = stage(texts.mapInArrow(run, "set long, size long, copies long, grams array<long>").dropDuplicates(["set"]), "grams")
     clusters = connected_components(_meetings(_shared_grams(full), threshold))
-    links = stage(_links(full, clusters, threshold), "linked")
+    edges = F.array(*(F.lit(int(e)) for e in threshold.edges))
+    members = full.join(clusters.withColumnRenamed("node", "set"), "set").select(
+        "component", "set", "size", F.size(F.filter(edges, lambda e: e <= F.col("size"))).alias("band"), F.col("set").alias("low"))
+    if count_links:
+        links = stage(_against_all(members.withColumn("tied", F.lit(False)), full, percent, count_links), "linked")
+    else:
+        links = _ties(members, full, percent)
     joined = connected_components(links.select(F.col("set").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "set")
     named = joined.join(sets.select("set", "first"), "set")
     names = named.groupBy("component").agg(F.min("first").alias("name"))
-    per_set = named.join(names, "component").select("set", "name").join(links.groupBy("set").agg(F.sum("links").alias("more")), "set", "left")
-    return (
-        found.select("id", "set", "size").join(sets.select("set", "first", "copies"), "set").join(per_set, "set", "left")
-        .select(
-            "id", "size",
-            F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("name", "first")).alias("component"),
-            F.when(F.col("size") == 0, F.lit(0)).otherwise(F.col("copies") - 1 + F.coalesce("more", F.lit(0))).alias("links"))
-    )
+    per_set = named.join(names, "component").select("set", "name")
+    component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("name", "first")).alias("component")
+    columns = ["id", "size", component]
+    if count_links:
+        per_set = per_set.join(links.groupBy("set").agg(F.sum("links").alias("more")), "set", "left")
+        columns.append(F.when(F.col("size") == 0, F.lit(0)).otherwise(F.col("copies") - 1 + F.coalesce("more", F.lit(0))).alias("links"))
+    return found.select("id", "set", "size").join(sets.select("set", "first", "copies"), "set").join(per_set, "set", "left").select(*columns)

@@ -51,7 +51,7 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents tied together by a similarity of at least 0.85 on their four-word sequences."""
     groups = jaccard.jaccard_components(table(spark, data_dir, "documents"), width=4, percent=85)
-    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "links")
+    return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:

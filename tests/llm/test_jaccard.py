@@ -53,14 +53,16 @@ def test_finds_every_link(spark, monkeypatch, width, percent, rare):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 7)
     rows = made_up_texts(width)
     df = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'x' AS set", "1 AS size").repartition(5)
-    got = {r["id"]: (r["size"], r["component"], r["links"]) for r in jaccard_components(df, width, percent).collect()}
-    assert got == by_rule(rows, width, percent)
+    want = by_rule(rows, width, percent)
+    counted = {r["id"]: (r["size"], r["component"], r["links"]) for r in jaccard_components(df, width, percent, count_links=True).collect()}
+    assert counted == want
+    assert {r["id"]: (r["size"], r["component"]) for r in jaccard_components(df, width, percent).collect()} == {i: w[:2] for i, w in want.items()}
 
 
 def test_repeated_rows_and_empty_table(spark):
     text = "one two three four five six seven"
     rows = [(1, text), (1, text), (1, "something else"), (2, text), (None, "eight nine"), (3, text + " eight")]
-    got = sorted(map(tuple, jaccard_components(spark.createDataFrame(rows, "doc_id int, text string"), 2, 80).collect()), key=str)
+    got = sorted(map(tuple, jaccard_components(spark.createDataFrame(rows, "doc_id int, text string"), 2, 80, count_links=True).collect()), key=str)
     assert got == sorted([(1, 6, 1, 3), (1, 6, 1, 3), (1, 1, 1, 0), (2, 6, 1, 3), (None, 1, None, 0), (3, 7, 1, 3)], key=str)
     assert jaccard_components(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
