@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.common import format_instant, format_instant_millis, parse_minute
@@ -410,11 +410,12 @@ def score_event_files(spark: SparkSession, path: str, start_min: str = DEFAULT_S
     The rows are also appended to ``table``. ``user_lines`` names a new folder for the all-time user totals, as lines
     'user: <user>, total_score: <n>'. The number of lines that are no events is logged.
     """
-    lines = file_events(spark, path)
+    parsing = Observation("event_lines")
+    lines = file_events(spark, path).observe(parsing, F.count_if(~F.col("valid")).alias("num_parse_errors"))
     events = stage(rows_where(lines, "valid", ["user", "team", "score", "event_ms"]), "file-events")
     if user_lines:
         user_score_lines(sc.sum_by_key(events, "user")).write.text(user_lines)
-    log.info("%d lines of %s could not be parsed", lines.count() - events.count(), path)
+    log.info("%d lines of %s could not be parsed", parsing.get["num_parse_errors"], path)
     kept = sc.filter_time_range(events, parse_minute(start_min), parse_minute(stop_min))
     return appended(sc.format_window_start(sc.team_window_totals(kept)).select("team", "total_score", "window_start"), table)
 
