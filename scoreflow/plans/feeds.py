@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as fd
-from ..session import ensure_checkpoint_dir, scratch_path, use_utc
+from ..session import ensure_checkpoint_dir, run_database, scratch_path, use_utc
+from ..sinks import ensure_database, new_table_folder, switch_table
 from ..sources.files import scan_files
 from ..sources.tables import read_table
 
@@ -58,10 +59,17 @@ def feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.daily_report(fd.file_checks(summaries(spark, data_dir)))
 
 
-def ingest_feed(spark: SparkSession, data_dir: str, decrypt: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Every data row with its file's verdict and its fields by column name."""
+def ingest_feed(spark: SparkSession, data_dir: str, decrypt: Callable[[Column], Column] | None = None,
+                valid_db: str | None = None, invalid_db: str | None = None) -> DataFrame:
+    """Every data row with its file's verdict and its fields by column name.
+
+    The rows also replace the tables of every feed in ``valid_db`` and ``invalid_db``, by default new databases.
+    """
     u = unpacked(spark, data_dir, decrypt, stage=True)
-    return fd.routed_rows(u).drop("feed")
+    checks = fd.file_checks(u)
+    rows = staged_rows(u, checks)
+    replace_feed_tables(rows, checks, valid_db or run_database(spark, "valid"), invalid_db or run_database(spark, "invalid"))
+    return rows.select("path", "row_number", "valid", "fields")
 
 
 def infer_feed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +89,30 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
                       location: str | None = None) -> list[tuple[str, int]]:
     """Replaces ``valid.<feed>`` and ``invalid.<feed>`` for every feed in ``u`` (staged unpacked lines).
 
-    Columns are the feed's header names (in first-seen order) plus row_number, typed by inference.
-    Both tables of a feed are rewritten in full, even when empty, so no old rows survive a run.
-    Returns (table, rows written) pairs.
+    Returns (table, rows written) pairs; see ``replace_feed_tables``.
     """
+    for db in (valid_db, invalid_db):
+        ensure_database(spark, db, f"{location}/{db}" if location else None)
     checks = fd.file_checks(u)
+    return replace_feed_tables(staged_rows(u, checks), checks, valid_db, invalid_db)
+
+
+def staged_rows(u: DataFrame, checks: DataFrame) -> DataFrame:
+    """Every data row, written once in a folder for each feed and verdict, so that a table's rows are read alone."""
     rows = fd.routed_rows(u, checks)
-    path = scratch_path(spark, "routed-rows")
-    rows.write.partitionBy("feed", "valid").parquet(path)  # each table below reads its own folder only
-    rows = spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(u.sparkSession, "routed-rows")
+    rows.write.partitionBy("feed", "valid").parquet(path)
+    return u.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_feed_tables(rows: DataFrame, checks: DataFrame, valid_db: str, invalid_db: str) -> list[tuple[str, int]]:
+    """Replaces both tables of every feed in ``checks`` with its ``rows``; returns (table, rows written) pairs.
+
+    Columns are the feed's header names (in first-seen order) plus row_number, typed by inference.
+    Both tables of a feed are replaced in full, even when empty, so no old rows survive a run. All tables are written
+    beside the old ones before the first changes over, so a run that fails while writing leaves them all as they are.
+    """
+    spark = rows.sparkSession
     types = {(r.feed, r.column_name): r.type for r in fd.infer_column_types(rows, checks).collect()}
     order = (
         checks.where(F.col("names").isNotNull())
@@ -104,21 +127,19 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
         columns.setdefault(r.feed, []).append(r.name)
     for feed in [r.feed for r in checks.select("feed").distinct().collect()]:
         columns.setdefault(feed, [])
-    written = []
-    for db in (valid_db, invalid_db):
-        loc = f" LOCATION '{location}/{db}'" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
+    folders = {}
     for feed, names in sorted(columns.items()):
         if not feed:
             continue
         sel = [fd.typed_value(F.col("fields")[n], types.get((feed, n), "STRING")).alias(n) for n in names]
         sel.append(F.col("row_number"))
         for db, flag in ((valid_db, True), (invalid_db, False)):
-            table = f"`{db}`.`{feed}`"
             out = rows.where((F.col("feed") == feed) & (F.col("valid") == flag)).select(*sel)
-            out.write.mode("overwrite").format("parquet").saveAsTable(table)
-            written.append((f"{db}.{feed}", spark.table(table).count()))
-    return written
+            folders[db, feed] = new_table_folder(spark, db, feed)
+            out.write.parquet(folders[db, feed])
+    for (db, feed), folder in folders.items():
+        switch_table(spark, f"`{db}`.`{feed}`", folder)
+    return [(f"{db}.{feed}", spark.table(f"`{db}`.`{feed}`").count()) for db, feed in folders]
 
 
 def typed_feed_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.common import format_instant, format_instant_millis, parse_minute
-from ..functions.events import parse_columns, rows_where
+from ..functions.events import event_time, parse_columns, rows_where
 from ..operators import events as ev
 from ..operators import scoring as sc
 from ..operators import sessions as ss
-from ..session import scratch_path, stage, use_utc
-from ..sinks import append_table
+from ..session import run_database, scratch_path, stage, use_utc
+from ..sinks import append_table, replace_table, write_text
 from ..sources.files import scan_text
 from ..sources.tables import read_table
 from ..streaming.game_stats import clean_totals, mean_lengths
@@ -114,8 +114,8 @@ def hourly_team_score(spark: SparkSession, data_dir: str, start_min: str = DEFAU
 
 
 def hourly_team_score_second_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly team totals for the second week of March 2026."""
-    return hourly_team_score(spark, data_dir, *SECOND_WEEK)
+    """Hourly team totals for the second week of March 2026, appended to a new leader board."""
+    return run_hourly_team_score(spark, data_dir, None, *SECOND_WEEK)
 
 
 def filter_time_range(spark: SparkSession, data_dir: str, start_min: str = SECOND_WEEK[0],
@@ -305,19 +305,22 @@ def iterative_spammer_removal(spark: SparkSession, data_dir: str, weight: float
 def clean_team_score(spark: SparkSession, data_dir: str, window_minutes: int = 60, table: str | None = None) -> DataFrame:
     """Team totals per window without that window's spammers.
 
-    Events count only if they arrived (publish_time) before their window closed; no lateness. ``table`` names a
-    table, such as game_stats_teams, to which the rows are appended as well.
+    Events count only if they arrived (publish_time) before their window closed; no lateness. The rows are appended
+    to ``table``, or without one to a new table game_stats_teams of this run.
     """
     totals = user_team_totals(sc.arrived_in_window(events(spark, data_dir), window_minutes * sc.MINUTE_MS))
-    return appended(clean_totals(totals)[1], table)
+    return appended(clean_totals(totals)[1], table, "game_stats_teams")
 
 
-def appended(rows: DataFrame, table: str | None) -> DataFrame:
-    """``rows``; with a table, they are appended to it first."""
+def appended(rows: DataFrame, table: str | None, name: str, schema: str | None = None) -> DataFrame:
+    """``rows`` after appending them to ``table``, or without one to a new table ``name`` of this run."""
+    spark = rows.sparkSession
     if table is None:
-        return rows
+        table = f"`{run_database(spark, 'game_stats')}`.{name}"
+        append_table(rows, table, schema)
+        return spark.table(table)
     rows = stage(rows, "appended")
-    append_table(rows, table)
+    append_table(rows, table, schema)
     return rows
 
 
@@ -386,11 +389,11 @@ def session_length_by_team(spark: SparkSession, data_dir: str, accuracy: int = 1
 def mean_session_length(spark: SparkSession, data_dir: str, gap_minutes: int = 5, window_minutes: int = 30,
                         table: str | None = None) -> DataFrame:
     """Mean session length per window of session end, over events that arrived (publish_time) less than one gap
-    after they happened. ``table`` names a table, such as game_stats_sessions, to append the rows to as well."""
+    after they happened. The rows are appended to ``table``, or without one to a new table game_stats_sessions."""
     gap = gap_minutes * sc.MINUTE_MS
     e = ss.representable(events(spark, data_dir))
     accepted = e.where(F.unix_millis("publish_time") < F.col("event_ms") + F.lit(gap))
-    return appended(mean_lengths(ss.sessions(accepted, gap), window_minutes * sc.MINUTE_MS, gap), table)
+    return appended(mean_lengths(ss.sessions(accepted, gap), window_minutes * sc.MINUTE_MS, gap), table, "game_stats_sessions")
 
 
 # ---------------------------------------------------------------- archived files
@@ -407,7 +410,7 @@ def score_event_files(spark: SparkSession, path: str, start_min: str = DEFAULT_S
                       table: str | None = "leader_board", user_lines: str | None = None) -> DataFrame:
     """Scores archived event files in one run: team totals per hour for events strictly between two minutes.
 
-    The rows are also appended to ``table``. ``user_lines`` names a new folder for the all-time user totals, as lines
+    The rows are also appended to ``table``, None being a new one. ``user_lines`` names a new folder for the all-time user totals, as lines
     'user: <user>, total_score: <n>'. The number of lines that are no events is logged.
     """
     parsing = Observation("event_lines")
@@ -417,29 +420,56 @@ def score_event_files(spark: SparkSession, path: str, start_min: str = DEFAULT_S
         user_score_lines(sc.sum_by_key(events, "user")).write.text(user_lines)
     log.info("%d lines of %s could not be parsed", parsing.get["num_parse_errors"], path)
     kept = sc.filter_time_range(events, parse_minute(start_min), parse_minute(stop_min))
-    return appended(sc.format_window_start(sc.team_window_totals(kept)).select("team", "total_score", "window_start"), table)
+    totals = sc.format_window_start(sc.team_window_totals(kept)).select("team", "total_score", "window_start")
+    return appended(totals, table, "leader_board", LEADER_BOARD_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs with sinks
 
 LEADER_BOARD_SCHEMA = "team STRING, total_score BIGINT, window_start STRING"
 TEAM_HOUR_KEYS = ["team", "window_start"]
+EVENT_SCHEMA = "msg_id BIGINT, user STRING, team STRING, score BIGINT, event_time TIMESTAMP"
+REJECT_SCHEMA = "msg_id BIGINT, publish_time TIMESTAMP, payload BINARY"
 
 
-def run_user_score(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Writes 'user: <user>, total_score: <n>' lines."""
-    from ..sinks import write_text
+def write_events(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Parses the log once and replaces two tables of ``database`` (by default a new one): ``events`` with the typed
+    events, which are returned, and ``rejected_events`` with every other message and its raw bytes.
 
-    write_text(user_score_lines(user_score(spark, data_dir)), output)
+    The number of messages that could not be parsed, copies included, is logged.
+    """
+    database = database or run_database(spark, "parsed")
+    observed, parsing = ev.observe_parse_errors(messages(spark, data_dir))
+    raw = [F.when(~F.col("valid"), F.col(name)).alias(name) for name in ("publish_time", "payload")]
+    parsed = stage(observed.select("msg_id", "valid", *raw, "user", "team", "score", "event_ms"), "parsed-messages")
+    log.info("%d of %d messages could not be parsed", parsing.get["num_parse_errors"], parsing.get["num_messages"])
+    valid = parsed.where("valid").select("msg_id", "user", "team", "score", "event_ms").distinct()
+    replace_table(valid.withColumn("event_time", event_time(F.col("event_ms"))), f"`{database}`.events", EVENT_SCHEMA)
+    rejected = parsed.where("NOT valid").select("msg_id", "publish_time", "payload").distinct()
+    replace_table(rejected, f"`{database}`.rejected_events", REJECT_SCHEMA)
+    return spark.table(f"`{database}`.events")
 
 
-def run_hourly_team_score(spark: SparkSession, data_dir: str, table: str = "leader_board",
-                          start_min: str = DEFAULT_START_MIN, stop_min: str = DEFAULT_STOP_MIN,
-                          window_minutes: int = 60) -> None:
-    """Appends the hourly team totals to ``table`` with exactly its declared columns."""
-    from ..sinks import append_table
+def write_rejected_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces ``table``, by default a new one, with every message that is not a game event."""
+    table = table or f"`{run_database(spark, 'parsed')}`.rejected_events"
+    replace_table(rejected_events(spark, data_dir), table, REJECT_SCHEMA)
+    return spark.table(table)
+
 
-    append_table(hourly_team_score(spark, data_dir, start_min, stop_min, window_minutes), table, LEADER_BOARD_SCHEMA)
+def run_user_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Total score per user, also written to ``output`` (by default a new folder) as 'user: <user>, total_score: <n>' lines."""
+    scores = stage(user_score(spark, data_dir), "user-scores")
+    write_text(user_score_lines(scores), output or scratch_path(spark, "user-score-lines"))
+    return scores
+
+
+def run_hourly_team_score(spark: SparkSession, data_dir: str, table: str | None = "leader_board",
+                          start_min: str = DEFAULT_START_MIN, stop_min: str = DEFAULT_STOP_MIN,
+                          window_minutes: int = 60) -> DataFrame:
+    """The hourly team totals, appended to ``table`` (None: a new one) with exactly its declared columns."""
+    totals = hourly_team_score(spark, data_dir, start_min, stop_min, window_minutes)
+    return appended(totals, table, "leader_board", LEADER_BOARD_SCHEMA)
 
 
 def store_team_scores(events: DataFrame, path: str, batch_name: str) -> None:

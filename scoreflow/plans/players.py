@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from ..functions.common import first_fields, strict_long
 from ..functions.events import rows_where
 from ..operators.events import valid_events
-from ..session import scratch_path, use_utc
-from ..sources.files import scan_csv
+from ..session import run_database, scratch_path, use_utc
+from ..sinks import ensure_database, replace_table
+from ..sources.files import scan_csv, scan_csv_typed
 from ..sources.tables import read_table
 
 PLAYER_FIELDS = ["player_id", "user", "team", "region", "signup_ms"]
+PLAYER_SCHEMA = "player_id BIGINT, user STRING, team STRING, region STRING, signup_ms BIGINT, version INT"
 _CSV = {"escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -150,9 +152,6 @@ def load_csv_table(spark: SparkSession, paths, database: str, table: str, schema
                    header: bool = True, location: str | None = None) -> DataFrame:
     """Creates ``database`` if needed and replaces ``database.table`` with the rows of CSV objects read
     with the declared (nullable) columns; ``header`` says whether each object starts with a header line."""
-    from ..sinks import ensure_database, replace_table
-    from ..sources.files import scan_csv_typed
-
     ensure_database(spark, database, location)
     target = f"`{database}`.`{table}`"
     replace_table(scan_csv_typed(spark, paths, schema, header=header), target, schema)
@@ -162,9 +161,6 @@ def load_csv_table(spark: SparkSession, paths, database: str, table: str, schema
 def load_region_codes(spark: SparkSession, data_dir: str, database: str | None = None,
                       table: str = "region_codes") -> DataFrame:
     """Creates the dataset if needed and replaces the region table (nullable name, post_abbr)."""
-    from ..session import run_database
-    from ..sinks import ensure_database, replace_table
-
     if database:
         ensure_database(spark, database)
     else:
@@ -174,29 +170,23 @@ def load_region_codes(spark: SparkSession, data_dir: str, database: str | None =
     return spark.table(target)
 
 
-def replace_player_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Replaces the typed player table with every kept line of every version."""
-    from ..sinks import replace_table
-
-    replace_table(load_player_exports(spark, data_dir), table,
-                  "player_id BIGINT, user STRING, team STRING, region STRING, signup_ms BIGINT, version INT")
+def replace_player_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the typed player table, by default a new one, with every kept line of every version."""
+    table = table or f"`{run_database(spark, 'players')}`.player_exports"
+    replace_table(load_player_exports(spark, data_dir), table, PLAYER_SCHEMA)
     return spark.table(table)
 
 
-def upsert_players(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Upserts current profiles into a players table keyed by player_id; a row is replaced only by a
-    higher version. The merged result is checkpointed before it replaces the table."""
-    from ..session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    incoming = latest_player_profile(spark, data_dir)
+def upsert_players(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upserts current profiles into a players table keyed by player_id, by default a new one; a row is replaced only
+    by a higher version. The merged rows are complete before the table changes over to them."""
+    table = table or f"`{run_database(spark, 'players')}`.players"
+    merged = latest_player_profile(spark, data_dir)
     if spark.catalog.tableExists(table):
         current = spark.table(table)
-        both = current.withColumn("stays", F.lit(True)).unionByName(incoming.withColumn("stays", F.lit(False)))
+        both = current.withColumn("stays", F.lit(True)).unionByName(merged.withColumn("stays", F.lit(False)))
         merged = both.groupBy("player_id").agg(  # of equal versions, the one in the table stays
             F.max_by(F.struct(*[c for c in current.columns if c != "player_id"]), F.struct("version", "stays")).alias("p")
         ).select("player_id", "p.*")
-    else:
-        merged = incoming
-    merged.checkpoint().write.mode("overwrite").format("parquet").saveAsTable(table)
+    replace_table(merged, table, PLAYER_SCHEMA)
     return spark.table(table)

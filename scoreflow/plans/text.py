@@ -3,13 +3,16 @@ and mapper partial counts (table ``partial_counts``: task, line)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import TOKENIZERS, file_stem, tokenize
 from ..operators import text as tx
 from ..operators.scoring import top_n
-from ..session import stage, use_utc
+from ..session import scratch_path, stage, use_utc
+from ..sinks import write_single_csv, write_text
 from ..sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no", "landed_at"]
@@ -159,31 +162,31 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
 
-def run_wordcount_letters_only(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Letters-only counts as 'word<TAB>count' text lines."""
-    from ..sinks import write_text
-
-    write_text(tab_lines(wordcount_letters_only(spark, data_dir)), output)
-
+def _written(counts: DataFrame, write: Callable[[DataFrame, str], None], output: str | None) -> DataFrame:
+    """``counts``, computed once, after writing them to ``output`` or else to a new folder."""
+    counts = stage(counts, "word-counts")
+    write(counts, output or scratch_path(counts.sparkSession, "word-count-files"))
+    return counts
 
-def run_wordcount_first_run(spark: SparkSession, data_dir: str, output: str) -> None:
-    """First-run counts, overwriting ``output`` with one headerless CSV file word,count."""
-    from ..sinks import write_single_csv
 
-    write_single_csv(wordcount_first_run(spark, data_dir), output)
+def run_wordcount_letters_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Letters-only counts, also written as 'word<TAB>count' text lines."""
+    return _written(wordcount_letters_only(spark, data_dir), lambda counts, path: write_text(tab_lines(counts), path), output)
 
 
-def run_wordcount_word_chars(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Case-sensitive counts as 'word: count' text lines."""
-    from ..sinks import write_text
+def run_wordcount_first_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """First-run counts; they also overwrite ``output`` with one headerless CSV file word,count."""
+    return _written(wordcount_first_run(spark, data_dir), write_single_csv, output)
 
-    write_text(colon_lines(wordcount_word_chars(spark, data_dir)), output)
 
+def run_wordcount_word_chars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Case-sensitive counts, also written as 'word: count' text lines."""
+    return _written(wordcount_word_chars(spark, data_dir), lambda counts, path: write_text(colon_lines(counts), path), output)
 
-def run_merge_partial_counts(spark: SparkSession, data_dir: str, output: str) -> None:
-    from ..sinks import write_text
 
-    write_text(tab_lines(merge_partial_counts(spark, data_dir)), output)
+def run_merge_partial_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merged partial counts, also written as 'word<TAB>count' text lines."""
+    return _written(merge_partial_counts(spark, data_dir), lambda counts, path: write_text(tab_lines(counts), path), output)
 
 
 def wordcount_to_new_table(spark: SparkSession, data_dir: str, table: str | None = None,

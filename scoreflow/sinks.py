@@ -31,6 +31,28 @@ def create_table(df: DataFrame, table: str, fmt: str = "parquet", options: dict[
     df.write.format(fmt).options(**(options or {})).mode("errorifexists").saveAsTable(table)
 
 
+def new_table_folder(spark: SparkSession, database: str, table: str) -> str:
+    """An unused folder for a table's rows, in the folder of its database."""
+    home = spark.catalog.getDatabase(f"`{database}`").locationUri
+    return f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+
+def switch_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Makes ``table`` the Parquet files in ``folder``, with their columns, whatever it was before.
+
+    With equal columns the table changes over in one step. Otherwise its entry in the catalog is made anew, and it is
+    missing for a moment. Tables made here never own their files, so the earlier rows stay in their folder.
+    """
+    schema = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+
+
 def replace_table(df: DataFrame, table: str, schema: str, fmt: str = "parquet") -> None:
     """Creates the table with ``schema`` if needed, then replaces all its rows (empty input empties it).
 
@@ -41,8 +63,7 @@ def replace_table(df: DataFrame, table: str, schema: str, fmt: str = "parquet")
     spark = df.sparkSession
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {fmt}")
     *database, name = [part.strip("`") for part in table.split(".")]
-    home = spark.catalog.getDatabase(database[-1] if database else spark.catalog.currentDatabase()).locationUri
-    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = new_table_folder(spark, database[-1] if database else spark.catalog.currentDatabase(), name)
     columns = [F.col(f"`{field.name}`").cast(field.dataType) for field in spark.table(table).schema]
     df.select(*columns).write.format(fmt).save(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

@@ -2,6 +2,7 @@ import base64
 import datetime as dt
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoreflow.operators import feeds as fd
@@ -166,3 +167,24 @@ def test_written_tables_of_a_feed(spark, tmp_dir):
     valid, invalid = (spark.table(f"{verdict}_people.people") for verdict in ("valid", "invalid"))
     assert valid.dtypes == invalid.dtypes == [("id", "bigint"), ("name", "string"), ("row_number", "bigint")]
     assert sorted(map(tuple, valid.collect())) == [(1, "Ann", 1), (2, None, 2)] and list(map(tuple, invalid.collect())) == [(3, "Cy", 1)]
+
+
+def test_a_failed_run_leaves_all_tables_of_the_feeds(spark, tmp_dir):
+    def lines(*bodies):
+        return fd.unpack(fd.feed_objects(objects(spark, [
+            (f"landing/feeds/{feed}/{feed}_20240101_0.csv.gz", gzip.compress(body)) for feed, body in bodies]))).cache()
+
+    def tables():
+        return {feed: [tuple(r) for r in spark.table(f"valid_kept.{feed}").orderBy("row_number").collect()] for feed in ("cats", "dogs")}
+
+    feeds.write_feed_tables(spark, lines(("cats", b"2024-01-01\nid\n1\n1\n"), ("dogs", b"2024-01-01\nid\n2\n1\n")), "valid_kept", "invalid_kept", tmp_dir)
+    assert tables() == {"cats": [(1, 1)], "dogs": [(2, 1)]}
+    u = lines(("cats", b"2024-01-01\nid,name\n3,Tom\n1\n"), ("dogs", b"2024-01-01\nid\n4\n1\n"))
+    checks = fd.file_checks(u)
+    broken = F.when(F.col("feed") == "dogs", F.raise_error(F.lit("broken")).cast("long")).otherwise(F.col("row_number"))
+    rows = feeds.staged_rows(u, checks)
+    with pytest.raises(Exception, match="broken"):
+        feeds.replace_feed_tables(rows.withColumn("row_number", broken), checks, "valid_kept", "invalid_kept")
+    assert tables() == {"cats": [(1, 1)], "dogs": [(2, 1)]}
+    feeds.replace_feed_tables(rows, checks, "valid_kept", "invalid_kept")
+    assert tables() == {"cats": [(3, "Tom", 1)], "dogs": [(4, 1)]}

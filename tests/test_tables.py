@@ -92,3 +92,24 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_dir):
     assert sorted(r.id for r in spark.table("replaced.t").collect()) == [0, 1, 2]
     sinks.replace_table(spark.table("replaced.t").where("id > 0"), "replaced.t", "id BIGINT")  # the table may replace itself
     assert sorted(r.id for r in spark.table("replaced.t").collect()) == [1, 2]
+
+
+def test_players_and_events_are_written_to_tables(spark, small_dir, tmp_dir):
+    sinks.ensure_database(spark, "written", f"{tmp_dir}/written")
+    for _ in range(2):  # a second run replaces the rows
+        events = games.write_events(spark, small_dir, "written")
+        exports = players.replace_player_table(spark, small_dir, "written.player_exports")
+        rejected = spark.table("written.rejected_events")
+    assert sorted(events.collect()) == sorted(games.parse_events(spark, small_dir).collect())
+    assert sorted(rejected.collect()) == sorted(games.rejected_events(spark, small_dir).collect()) != []
+    assert exports.count() == players.load_player_exports(spark, small_dir).count() > 0
+
+
+def test_a_table_changes_over_to_other_columns(spark, tmp_dir):
+    sinks.ensure_database(spark, "switched", f"{tmp_dir}/switched")
+    folders = [f"{tmp_dir}/{k}" for k in range(3)]
+    for folder, rows in zip(folders, (spark.range(2), spark.range(3), spark.range(4).selectExpr("id", "'x' AS other"))):
+        rows.write.parquet(folder)
+        sinks.switch_table(spark, "`switched`.`t`", folder)
+        assert sorted(spark.table("switched.t").collect()) == sorted(rows.collect())
+    assert [spark.read.parquet(f).count() for f in folders] == [2, 3, 4]
