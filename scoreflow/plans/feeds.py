@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as fd
-from ..session import ensure_checkpoint_dir, run_database, scratch_path, use_utc
+from ..session import ensure_checkpoint_dir, run_database, scratch_path, use_utc, stage as staged
 from ..sinks import ensure_database, new_table_folder, switch_table
 from ..sources.files import scan_files
 from ..sources.tables import read_table
@@ -66,7 +66,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, decrypt: Callable[[Column],
     The rows also replace the tables of every feed in ``valid_db`` and ``invalid_db``, by default new databases.
     """
     u = unpacked(spark, data_dir, decrypt, stage=True)
-    checks = fd.file_checks(u)
+    checks = staged(fd.file_checks(u), "feed-checks")
     rows = staged_rows(u, checks)
     replace_feed_tables(rows, checks, valid_db or run_database(spark, "valid"), invalid_db or run_database(spark, "invalid"))
     return rows.select("path", "row_number", "valid", "fields")
@@ -93,8 +93,9 @@ def write_feed_tables(spark: SparkSession, u: DataFrame, valid_db: str = "valid"
     """
     for db in (valid_db, invalid_db):
         ensure_database(spark, db, f"{location}/{db}" if location else None)
-    checks = fd.file_checks(u)
-    return replace_feed_tables(staged_rows(u, checks), checks, valid_db, invalid_db)
+    checks = staged(fd.file_checks(u), "feed-checks")
+    tables = replace_feed_tables(staged_rows(u, checks), checks, valid_db, invalid_db)
+    return [(f"{db}.{feed}", spark.table(f"`{db}`.`{feed}`").count()) for db, feed in tables]
 
 
 def staged_rows(u: DataFrame, checks: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ def staged_rows(u: DataFrame, checks: DataFrame) -> DataFrame:
     return u.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_feed_tables(rows: DataFrame, checks: DataFrame, valid_db: str, invalid_db: str) -> list[tuple[str, int]]:
-    """Replaces both tables of every feed in ``checks`` with its ``rows``; returns (table, rows written) pairs.
+def replace_feed_tables(rows: DataFrame, checks: DataFrame, valid_db: str, invalid_db: str) -> list[tuple[str, str]]:
+    """Replaces both tables of every feed in ``checks`` with its ``rows``; returns (database, table) pairs.
 
     Columns are the feed's header names (in first-seen order) plus row_number, typed by inference.
     Both tables of a feed are replaced in full, even when empty, so no old rows survive a run. All tables are written
@@ -114,19 +115,15 @@ def replace_feed_tables(rows: DataFrame, checks: DataFrame, valid_db: str, inval
     """
     spark = rows.sparkSession
     types = {(r.feed, r.column_name): r.type for r in fd.infer_column_types(rows, checks).collect()}
-    order = (
-        checks.where(F.col("names").isNotNull())
-        .select("feed", "path", F.posexplode("names").alias("pos", "name"))
-        .where(F.col("name") != "row_number")
+    order = (  # a feed without a header has one row, without a name
+        checks.select("feed", "path", F.posexplode_outer("names").alias("pos", "name"))
         .groupBy("feed", "name")
         .agg(F.min(F.struct("path", "pos")).alias("first"))
         .collect()
     )
-    columns: dict[str, list[str]] = {}
-    for r in sorted(order, key=lambda r: (r.feed, r.first.path, r.first.pos)):
-        columns.setdefault(r.feed, []).append(r.name)
-    for feed in [r.feed for r in checks.select("feed").distinct().collect()]:
-        columns.setdefault(feed, [])
+    columns: dict[str, list[str]] = {r.feed: [] for r in order}
+    for r in sorted((r for r in order if r.name not in (None, "row_number")), key=lambda r: (r.feed, r.first.path, r.first.pos)):
+        columns[r.feed].append(r.name)
     folders = {}
     for feed, names in sorted(columns.items()):
         if not feed:
@@ -139,7 +136,7 @@ def replace_feed_tables(rows: DataFrame, checks: DataFrame, valid_db: str, inval
             out.write.parquet(folders[db, feed])
     for (db, feed), folder in folders.items():
         switch_table(spark, f"`{db}`.`{feed}`", folder)
-    return [(f"{db}.{feed}", spark.table(f"`{db}`.`{feed}`").count()) for db, feed in folders]
+    return list(folders)
 
 
 def typed_feed_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
