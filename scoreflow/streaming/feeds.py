@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as fd
-from .common import run_dir, run_query, table_stream, write_batch
+from .common import read_batches, run_dir, run_query, table_stream, write_batch
 
 
 def landed_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -36,4 +36,5 @@ def feed_table(spark: SparkSession, rows_path: str, feed: str, valid: bool) -> D
 def ingest_new_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "feed-ingest")
     run_ingest_new_feeds(spark, table_stream(spark, data_dir, "feed_files"), f"{root}/rows", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/rows").select("path", "row_number", "valid", "fields")
+    rows = read_batches(spark, f"{root}/rows", "path STRING, row_number BIGINT, valid BOOLEAN, fields MAP<STRING, STRING>")
+    return rows.select("path", "row_number", "valid", "fields")

@@ -251,3 +251,19 @@ def test_feeds_landing_in_a_folder(spark, tmp_dir):
             f.write(gzip.compress(b"2024-01-01\nid,name\n1,Ann\n1\n"))
         run_ingest_new_feeds(spark, landed_objects(spark, os.path.join(tmp_dir, "landing")), f"{tmp_dir}/rows", f"{tmp_dir}/ck")
     assert sorted((r.row_number, r.valid) for r in spark.read.parquet(f"{tmp_dir}/rows").collect()) == [(1, False), (1, True)]
+
+
+def test_tables_stored_as_folders_are_ingested(spark, small_dir, tmp_dir):
+    from scoreflow.plans.feeds import feed_files, ingest_feed
+    from scoreflow.streaming.feeds import ingest_new_feeds
+
+    files = feed_files(spark, small_dir)
+    files.repartition(3).write.parquet(f"{tmp_dir}/several/feed_files.parquet")
+    files.where("false").write.parquet(f"{tmp_dir}/none/feed_files.parquet")
+
+    def rows(df):
+        return sorted((r.path, r.row_number, r.valid, sorted(r.fields.items())) for r in df.collect())
+
+    want = rows(ingest_feed(spark, small_dir))
+    assert want and rows(ingest_new_feeds(spark, f"{tmp_dir}/several")) == want == rows(ingest_new_feeds(spark, small_dir))
+    assert rows(ingest_new_feeds(spark, f"{tmp_dir}/none")) == []
