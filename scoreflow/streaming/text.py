@@ -28,7 +28,7 @@ def run_live_word_counts(lines: DataFrame, panes_path: str, checkpoint: str, eve
 def live_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "live-word-counts")
     run_live_word_counts(table_stream(spark, data_dir, "text_lines"), f"{root}/panes", f"{root}/checkpoint")
-    panes = spark.read.parquet(f"{root}/panes")
+    panes = read_batches(spark, f"{root}/panes", "word STRING, count BIGINT, batch_id BIGINT")
     return latest_per_key(panes, ["word"]).select("word", "count")
 
 

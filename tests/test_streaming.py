@@ -267,3 +267,14 @@ def test_tables_stored_as_folders_are_ingested(spark, small_dir, tmp_dir):
     want = rows(ingest_feed(spark, small_dir))
     assert want and rows(ingest_new_feeds(spark, f"{tmp_dir}/several")) == want == rows(ingest_new_feeds(spark, small_dir))
     assert rows(ingest_new_feeds(spark, f"{tmp_dir}/none")) == []
+
+
+def test_words_of_a_table_stored_as_a_folder(spark, tmp_dir):
+    from scoreflow.streaming.text import live_word_counts
+
+    lines = spark.createDataFrame([("a b a",), ("b é",), ("A",), ("- ",)], "value string")
+    lines.repartition(3).write.parquet(f"{tmp_dir}/several/text_lines.parquet")
+    lines.where("false").write.parquet(f"{tmp_dir}/none/text_lines.parquet")
+    got = {r.word: r["count"] for r in live_word_counts(spark, f"{tmp_dir}/several").collect()}
+    assert got == {"a": 2, "b": 2, "é": 1, "A": 1}
+    assert live_word_counts(spark, f"{tmp_dir}/none").collect() == []
