@@ -51,3 +51,8 @@ def test_matches_reference_sql(spark, small_dir, name, job, sql):
     want = collections.Counter(normal(r) for r in con.execute(sql).fetchall())
     got = collections.Counter(normal(tuple(r)) for r in job(spark, small_dir).collect())
     assert got == want
+
+
+def test_profile_sorts_no_events(spark, small_dir):
+    plan = games.profile_columns(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan and "Expand" not in plan
