@@ -24,6 +24,12 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, label, text)`` of every labelled document. An id with both labels counts as 1."""
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(labels.groupBy("id").agg(F.max("label").alias("label")), "id").select("id", "label", "text")
+
+
 def sampled_texts(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, label, text)`` of at most ``per_class`` labelled documents of each class.
 

@@ -2,23 +2,26 @@
 
 Every word is the sum of two hashed embeddings, one of the whole word and one of its first bytes, so
 inflected and compounded forms of a word share what was learned. Filters of one to three words slide over
-the whole text, each keeps its highest response, and a linear layer turns those into a score. Training is
-plain numpy on a bounded sample of labelled texts; scoring runs on the executors over every text in full.
+the whole text, each keeps its highest response, and a linear layer turns those into a score. Every labelled
+text is learned from: tasks train on a share of the texts each, and their networks are averaged after every
+round. Training and scoring both run on the executors and read every text in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.labelled import row_weights, sampled_texts
+from scoreflow.llm.labelled import labelled_texts
 from scoreflow.llm.rows import rows_where
 from scoreflow.llm.words import Words, batch_words, hashed_words, in_slices
+from scoreflow.session import stage
 
 WORD_BITS, HEAD_BITS = 18, 16
 #: Bytes of a word that its second embedding sees.
@@ -29,6 +32,15 @@ BLANK = (1 << WORD_BITS) + (1 << HEAD_BITS)
 #: Slots after each text, so that no filter reaches from one text into the next.
 GAP = max(WIDTHS)
 
+#: One network is trained on about so many texts, and on no more than so many bytes of their words.
+SHARE_TEXTS, SHARE_BYTES = 10_000, 64 << 20
+#: Clean and toxic texts in every batch; both kinds weigh the same.
+BATCH = np.array([24, 8])
+#: How often the networks of all shares are averaged.
+ROUNDS = 2
+#: Networks trained side by side: on either half of the texts, to set thresholds with the other, and on all.
+HALVES, WHOLE = (0, 1), 2
+
 #: Common words by which the language of a text is told, for its threshold.
 COMMON_WORDS = {
     "en": "the of and to in is that it was for with as on are this by be at from or which",
@@ -112,44 +124,71 @@ def languages(slots: Slots, table: np.ndarray) -> np.ndarray:
     return np.where(counts.any(1), counts.argmax(1), len(LANGUAGES))
 
 
-def _train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
-    """``texts``: word and head rows of each text. Adagrad on the log loss; both classes weigh the same."""
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    """Embeddings, filters, biases, weights and bias as views of one matrix with ``SIZE`` columns."""
+    places, out = sum(WIDTHS) * FILTERS, len(WIDTHS) * FILTERS
+    flat = rows[BLANK + 1 :].reshape(-1)
+    at = np.cumsum([0, SIZE * places, out, out, 1])
+    filters, *rest = (flat[i:j] for i, j in zip(at[:-1], at[1:]))
+    return [rows[: BLANK + 1], filters.reshape(SIZE, places), *rest]
+
+
+def _untrained(seed: int) -> np.ndarray:
+    """The matrix of a network that has learned nothing yet."""
+    rng = np.random.default_rng(seed)
+    numbers = SIZE * sum(WIDTHS) * FILTERS + 2 * len(WIDTHS) * FILTERS + 1
+    rows = np.zeros((BLANK + 1 - (-numbers // SIZE), SIZE), np.float32)
+    table, filters, _, weights, _ = _parts(rows)
+    table[:BLANK] = rng.normal(0, 0.1, (BLANK, SIZE))
+    filters[:] = rng.normal(0, 0.5, filters.shape)
+    weights[:] = np.tile(np.where(np.arange(FILTERS) % 4 == 3, -0.5, 0.5), len(WIDTHS))
+    return rows
+
+
+def _model(rows: np.ndarray, thresholds: np.ndarray) -> ToxicityModel:
+    *parts, bias = _parts(rows)
+    return ToxicityModel(*parts, float(bias[0]), thresholds)
+
+
+def _train(
+    start: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int, seed: int, pace: float = 1.0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Trains on from ``start``; returns the new matrix and which of its rows have learned.
+
+    ``texts``: word and head rows of each text. Adagrad on the log loss. There are at least ``steps`` batches, and
+    enough for every text to have its turn.
+    """
     rng = np.random.default_rng(seed)
-    places = sum(WIDTHS) * FILTERS
-    table = rng.normal(0, 0.1, (BLANK + 1, SIZE)).astype(np.float32)
-    table[BLANK] = 0
-    filters = rng.normal(0, 0.5, (SIZE, places)).astype(np.float32)
-    biases = np.zeros(len(WIDTHS) * FILTERS, np.float32)
-    weights = np.tile(np.where(np.arange(FILTERS) % 4 == 3, -0.5, 0.5), len(WIDTHS)).astype(np.float32)
-    bias = np.zeros(1, np.float32)
-    params = [table, filters, biases, weights, bias]
+    rows = start.copy()
+    params = _parts(rows)
+    table, filters, biases, weights, bias = params
     squares = [np.full_like(p, 1e-3) for p in params]
-    used = np.zeros(BLANK + 1, bool)
-    share = np.bincount(labels, minlength=2) / max(1, len(labels))
-    cost = 0.5 / np.maximum(share, 1e-3)
+    used = np.zeros(len(rows), bool)
+    used[BLANK + 1 :] = True
     offset = np.concatenate([[0], np.cumsum(WIDTHS)])
+    steps = max(steps, int(np.max(-(-np.bincount(labels, minlength=2) // BATCH))))
 
-    def step(i: int, gradient: np.ndarray, rate: float, rows=slice(None)) -> None:
-        squares[i][rows] += gradient**2
-        params[i][rows] -= rate * gradient / np.sqrt(squares[i][rows])
+    def step(i: int, gradient: np.ndarray, rate: float, at=slice(None)) -> None:
+        squares[i][at] += gradient**2
+        params[i][at] -= rate * gradient / np.sqrt(squares[i][at])
 
-    def batches(size: int = 32) -> Iterator[np.ndarray]:
-        while True:
-            order = rng.permutation(len(texts))
-            yield from (order[k : k + size] for k in range(0, len(order), size))
+    def turns(own: np.ndarray) -> Iterator[int]:
+        while len(own):
+            yield from rng.permutation(own)
 
-    for done, batch in zip(range(steps), batches()):
-        rate = 0.1 * (1 - done / steps) + 0.01
+    classes = [turns(np.flatnonzero(labels == y)) for y in (0, 1)]
+    for done in range(steps):
+        rate = pace * (0.1 * (1 - done / steps) + 0.01)
         g_filters, g_biases, g_weights, g_bias = (np.zeros_like(p) for p in params[1:])
-        rows, changes = [], []
-        for t in batch:
+        seen, changes = [], []
+        for t in [t for own, n in zip(classes, BATCH) for t in islice(own, int(n))]:
             word, head = texts[t]
             x = table[word] + table[head]
             out = _responses(x, filters, biases)[: max(1, len(word) - GAP)]
             at = out.argmax(0)
             pooled = np.maximum(out[at, np.arange(len(at))], 0)
             p = 1 / (1 + np.exp(-np.clip(pooled @ weights + bias[0], -30, 30)))
-            error = np.float32((p - labels[t]) * cost[labels[t]] / len(batch))
+            error = np.float32((p - labels[t]) * 0.5 / BATCH[labels[t]])
             g_weights += error * pooled
             g_bias += error
             back = error * weights * (pooled > 0)
@@ -161,45 +200,125 @@ def _train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps
                     where = at[own] + place
                     g_filters[:, k] += x[where].T * back[own]
                     change = (filters[:, k] * back[own]).T
-                    rows += [word[where], head[where]]
+                    seen += [word[where], head[where]]
                     changes += [change, change]
-        rows_, inverse = np.unique(np.concatenate(rows), return_inverse=True)
-        g_table = np.zeros((len(rows_), SIZE), np.float32)
+        seen_, inverse = np.unique(np.concatenate(seen), return_inverse=True)
+        g_table = np.zeros((len(seen_), SIZE), np.float32)
         np.add.at(g_table, inverse, np.concatenate(changes))
-        g_table[rows_ == BLANK] = 0
-        used[rows_[np.abs(g_table).any(1)]] = True
-        step(0, g_table, rate, rows_)
+        g_table[seen_ == BLANK] = 0
+        used[seen_[np.abs(g_table).any(1)]] = True
+        step(0, g_table, rate, seen_)
         for i, gradient in enumerate((g_filters + 1e-4 * filters, g_biases, g_weights + 1e-4 * weights, g_bias), 1):
             step(i, gradient, rate)
-    table[~used] = 0  # words never learned from say nothing
-    return ToxicityModel(table, filters, biases, weights, float(bias[0]), np.zeros(len(LANGUAGES) + 1))
+    return rows, used
 
 
 def _best_cut(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> float:
     """Middle of the gap between neighbouring logits that separates the labels best, drawn to 0 if few are 1.
 
-    Best is the highest weighted F0.5, for which a clean text lost counts more than a toxic one missed.
+    Best is the highest F0.5, for which a clean text lost counts more than a toxic one missed. ``weight`` is the
+    number of texts with that logit and label.
     """
     order = np.argsort(-logits)
     hit = np.cumsum((labels * weight)[order])
     taken = np.cumsum(weight[order])
-    f = 1.25 * hit / (taken + 0.25 * (labels * weight).sum())
+    toxic = hit[-1]
+    f = 1.25 * hit / (taken + 0.25 * toxic)
     last = np.append(np.diff(logits[order]) != 0, True)  # equal logits fall on the same side
     k = int(np.argmax(np.where(last, f, -1)))
     below = logits[order][k + 1] if k + 1 < len(order) else logits[order][k] - 1
-    return float((logits[order][k] + below) / 2 * labels.sum() / (labels.sum() + FEW))
+    return float((logits[order][k] + below) / 2 * toxic / (toxic + FEW))
+
+
+def _averaged(texts: DataFrame, networks: list[np.ndarray], steps: int, seed: int, done: int) -> list[np.ndarray]:
+    """One round: every share of ``texts`` trains all networks on; returns their means.
+
+    A row of a network is averaged over the shares that changed it, so a word that few texts hold keeps its weight.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(networks)
+    columns = [f"v{i}" for i in range(SIZE)]
+
+    def trained(share: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for network in (*HALVES, WHOLE):
+            own = [r for r in share if network in (r[1], WHOLE)]
+            if not own:
+                continue
+            words = [(np.frombuffer(r[3], np.int32), np.frombuffer(r[4], np.int32)) for r in own]
+            rows, used = _train(shared.value[network], words, np.array([r[2] for r in own]), steps // (1 + done), seed + done, 1 / (1 + done))
+            at = np.flatnonzero(used)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), network, np.int32)), pa.array(at.astype(np.int32)), *(pa.array(rows[at, i]) for i in range(SIZE))],
+                ["network", "row", *columns])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, size = [], 0
+        for batch in in_slices(batches):
+            for row in zip(*(batch[c].to_pylist() for c in ("share", "half", "label", "word", "head"))):
+                if share and (row[0] != share[0][0] or size > SHARE_BYTES):
+                    yield from trained(share)
+                    share, size = [], 0
+                share.append(row)
+                size += len(row[3]) + len(row[4])
+        if share:
+            yield from trained(share)
+
+    changed = texts.mapInArrow(run, "network int, row int, " + ", ".join(f"{c} float" for c in columns))
+    means = changed.groupBy("network", "row").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()
+    shared.unpersist()
+    out = [n.copy() for n in networks]
+    which, at = means["network"].to_numpy(), means["row"].to_numpy()
+    values = np.stack([means[c].to_numpy() for c in columns], 1)
+    for network, rows in enumerate(out):
+        rows[at[which == network]] = values[which == network]
+    return out
+
+
+def _thresholds(texts: DataFrame, networks: list[np.ndarray], least: int) -> np.ndarray:
+    """The threshold of every language, from all texts, each scored by the network of the half it is not in.
+
+    Logits are counted in steps of 1/128, so that what is collected does not grow with the texts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(networks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, models = _language_table(), [_model(shared.value[k], np.zeros(0)) for k in HALVES]
+        for batch in in_slices(batches):
+            spoken, logits = np.zeros(batch.num_rows, np.int32), np.zeros(batch.num_rows)
+            for i, (half, word, head) in enumerate(zip(*(batch[c].to_pylist() for c in ("half", "word", "head")))):
+                word, head = (np.append(np.frombuffer(x, np.int32), np.int32(BLANK)) for x in (word, head))
+                slots = Slots(word, head, np.array([0]), np.array([len(word) - 1 - GAP]))
+                spoken[i], logits[i] = languages(slots, table)[0], models[1 - half].logits(slots)[0]
+            steps = np.round(np.clip(logits, -30, 30) * 128).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(spoken), pa.array(steps), batch["label"]], ["language", "step", "label"])
+
+    found = texts.mapInArrow(run, "language int, step int, label int").groupBy("language", "step", "label").count().toArrow()
+    found = found.sort_by([("language", "ascending"), ("step", "ascending"), ("label", "ascending")])
+    spoken, steps, y, count = (found[c].to_numpy() for c in ("language", "step", "label", "count"))
+    every = np.unique(steps)
+    texts_at = np.zeros((len(LANGUAGES) + 1, 2, len(every)))
+    np.add.at(texts_at, (spoken, y, np.searchsorted(every, steps)), count)
+
+    def cut(counts: np.ndarray) -> float:
+        label, at = np.nonzero(counts)
+        return _best_cut(every[at] / 128, label, counts[label, at])
+
+    thresholds = np.full(len(LANGUAGES) + 1, cut(texts_at.sum(0)))
+    for k in range(len(LANGUAGES)):
+        if texts_at[k].sum(1).min() >= least:
+            thresholds[k] = cut(texts_at[k])
+    return thresholds
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, per_class: int = 2000, steps: int = 300, least: int = 25,
+    docs: DataFrame, labels: DataFrame, steps: int = 300, least: int = 25,
     id_col: str = "doc_id", text_col: str = "text", seed: int = 7,
 ) -> ToxicityModel:
-    """Trains on at most ``per_class`` labelled texts of each class, read in full.
+    """Trains on every labelled text, read in full.
 
-    ``labels`` has ``(id, label)`` with 1 for toxic. Each half of the sample is also scored by a network
-    trained on the other half; from those scores comes the threshold of every language with at least
-    ``least`` texts of both classes, and one threshold for all others. Without texts of both classes the
-    model calls nothing toxic.
+    ``labels`` has ``(id, label)`` with 1 for toxic. Each half of the texts is also scored by a network trained on
+    the other half; from those scores comes the threshold of every language with at least ``least`` texts of both
+    classes, and one threshold for all others. Without texts of both classes the model calls nothing toxic.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -207,37 +326,25 @@ def fit(
                 s = _slots(words)
                 ends = np.append(s.begin, len(s.word) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(start, stop - start), batch["label"].slice(start, stop - start),
+                    [*(batch[c].slice(start, stop - start) for c in ("id", "label")),
                      *(pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in (s.word, s.head))],
                     ["id", "label", "word", "head"])
 
-    sample = sampled_texts(docs, labels, per_class, id_col, text_col)
-    kind = dict(sample.dtypes)["id"]
-    rows = sample.mapInArrow(encode, f"id {kind}, label int, word binary, head binary").toArrow().sort_by("id")
-    y = rows["label"].to_numpy().astype(np.int64)
-    if len(np.unique(y)) < 2:
-        shapes = (BLANK + 1, SIZE), (SIZE, sum(WIDTHS) * FILTERS), len(WIDTHS) * FILTERS, len(WIDTHS) * FILTERS
-        return ToxicityModel(*(np.zeros(x, np.float32) for x in shapes), -5.0, np.zeros(len(LANGUAGES) + 1))
-    texts = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)) for a, b in zip(rows["word"].to_pylist(), rows["head"].to_pylist())]
-    weight = row_weights(labels, y)
-
-    half = np.random.default_rng(seed).permutation(len(y)) % 2
-    logits, spoken = np.zeros(len(y)), np.full(len(y), len(LANGUAGES))
-    table = _language_table()
-    for side in (0, 1):
-        own, other = np.flatnonzero(half == side), np.flatnonzero(half != side)
-        model = _train([texts[i] for i in other], y[other], steps, seed)
-        for i in own:
-            word, head = texts[i]
-            slots = Slots(np.append(word, BLANK), np.append(head, BLANK), np.array([0]), np.array([len(word) - GAP]))
-            logits[i], spoken[i] = model.logits(slots)[0], languages(slots, table)[0]
-    thresholds = np.full(len(LANGUAGES) + 1, _best_cut(logits, y, weight))
-    for k in range(len(LANGUAGES)):
-        own = spoken == k
-        if min(np.bincount(y[own], minlength=2)) >= least:
-            thresholds[k] = _best_cut(logits[own], y[own], weight[own])
-    final = _train(texts, y, steps, seed)
-    return ToxicityModel(final.embeddings, final.filters, final.biases, final.weights, final.bias, thresholds)
+    shares = max(1, -(-labels.count() // SHARE_TEXTS))
+    found = labelled_texts(docs, labels, id_col, text_col)
+    texts = found.mapInArrow(encode, f"id {dict(found.dtypes)['id']}, label int, word binary, head binary")
+    order = F.xxhash64("id")
+    texts = texts.withColumn("share", F.pmod(order, F.lit(shares)).cast("int")).withColumn("half", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)).cast("int"))
+    texts = stage(texts.repartition(shares, "share").sortWithinPartitions("share", order, "id"), "labelled-words")
+    if texts.select("label").distinct().count() < 2:
+        return _model(np.zeros_like(_untrained(seed)), np.full(len(LANGUAGES) + 1, 5.0))
+    start = _untrained(seed)
+    networks = [start] * (WHOLE + 1)
+    for done in range(ROUNDS):
+        networks = _averaged(texts, networks, steps, seed, done)
+    for rows in networks:
+        rows[: BLANK + 1][(rows == start)[: BLANK + 1].all(1)] = 0  # words never learned from say nothing
+    return _model(networks[WHOLE], _thresholds(texts, networks, least))
 
 
 def _judge(model: ToxicityModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
