@@ -94,6 +94,16 @@ def _slots(words: Words) -> Slots:
     return Slots(word, head, begin, length)
 
 
+def _labelled_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """``(share, half, label, word, head)`` of every text, with the embedding rows of its words and the blanks after it."""
+    for batch in in_slices(batches):
+        marks = zip(*(batch[c].to_pylist() for c in ("share", "half", "label")))
+        for _, _, words in batch_words(batch["text"], HEAD_BYTES):
+            s = _slots(words)
+            for begin, end in zip(s.begin, np.append(s.begin[1:], len(s.word) - 1)):
+                yield *next(marks), s.word[begin:end], s.head[begin:end]
+
+
 def _responses(x: np.ndarray, filters: np.ndarray, biases: np.ndarray) -> np.ndarray:
     """Response of every filter at every slot (its first word)."""
     each, out, k = x @ filters, np.empty((len(x), len(biases)), np.float32), 0
@@ -244,8 +254,7 @@ def _averaged(texts: DataFrame, networks: list[np.ndarray], steps: int, seed: in
             own = [r for r in share if network in (r[1], WHOLE)]
             if not own:
                 continue
-            words = [(np.frombuffer(r[3], np.int32), np.frombuffer(r[4], np.int32)) for r in own]
-            rows, used = _train(shared.value[network], words, np.array([r[2] for r in own]), steps // (1 + done), seed + done, 1 / (1 + done))
+            rows, used = _train(shared.value[network], [r[3:] for r in own], np.array([r[2] for r in own]), steps // (1 + done), seed + done, 1 / (1 + done))
             at = np.flatnonzero(used)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(at), network, np.int32)), pa.array(at.astype(np.int32)), *(pa.array(rows[at, i]) for i in range(SIZE))],
@@ -253,13 +262,12 @@ def _averaged(texts: DataFrame, networks: list[np.ndarray], steps: int, seed: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share, size = [], 0
-        for batch in in_slices(batches):
-            for row in zip(*(batch[c].to_pylist() for c in ("share", "half", "label", "word", "head"))):
-                if share and (row[0] != share[0][0] or size > SHARE_BYTES):
-                    yield from trained(share)
-                    share, size = [], 0
-                share.append(row)
-                size += len(row[3]) + len(row[4])
+        for row in _labelled_slots(batches):
+            if share and (row[0] != share[0][0] or size > SHARE_BYTES):
+                yield from trained(share)
+                share, size = [], 0
+            share.append(row)
+            size += row[3].nbytes + row[4].nbytes
         if share:
             yield from trained(share)
 
@@ -285,8 +293,8 @@ def _thresholds(texts: DataFrame, networks: list[np.ndarray], least: int) -> np.
         table, models = _language_table(), [_model(shared.value[k], np.zeros(0)) for k in HALVES]
         for batch in in_slices(batches):
             spoken, logits = np.zeros(batch.num_rows, np.int32), np.zeros(batch.num_rows)
-            for i, (half, word, head) in enumerate(zip(*(batch[c].to_pylist() for c in ("half", "word", "head")))):
-                word, head = (np.append(np.frombuffer(x, np.int32), np.int32(BLANK)) for x in (word, head))
+            for i, (_, half, _, word, head) in enumerate(_labelled_slots(iter([batch]))):
+                word, head = (np.append(x, np.int32(BLANK)) for x in (word, head))
                 slots = Slots(word, head, np.array([0]), np.array([len(word) - 1 - GAP]))
                 spoken[i], logits[i] = languages(slots, table)[0], models[1 - half].logits(slots)[0]
             steps = np.round(np.clip(logits, -30, 30) * 128).astype(np.int32)
@@ -320,22 +328,10 @@ def fit(
     the other half; from those scores comes the threshold of every language with at least ``least`` texts of both
     classes, and one threshold for all others. Without texts of both classes the model calls nothing toxic.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            for start, stop, words in batch_words(batch["text"], HEAD_BYTES):
-                s = _slots(words)
-                ends = np.append(s.begin, len(s.word) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(start, stop - start) for c in ("id", "label")),
-                     *(pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for x in (s.word, s.head))],
-                    ["id", "label", "word", "head"])
-
     shares = max(1, -(-labels.count() // SHARE_TEXTS))
-    found = labelled_texts(docs, labels, id_col, text_col)
-    texts = found.mapInArrow(encode, f"id {dict(found.dtypes)['id']}, label int, word binary, head binary")
-    order = F.xxhash64("id")
-    texts = texts.withColumn("share", F.pmod(order, F.lit(shares)).cast("int")).withColumn("half", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)).cast("int"))
-    texts = stage(texts.repartition(shares, "share").sortWithinPartitions("share", order, "id"), "labelled-words")
+    texts = labelled_texts(docs, labels, id_col, text_col).withColumn("share", F.pmod(F.hash("id"), F.lit(shares)))
+    texts = texts.repartitionById(shares, "share").withColumn("half", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)).cast("int"))
+    texts = stage(texts.sortWithinPartitions("share", F.xxhash64("id"), "id", "text").drop("id"), "labelled-texts")
     if texts.select("label").distinct().count() < 2:
         return _model(np.zeros_like(_untrained(seed)), np.full(len(LANGUAGES) + 1, 5.0))
     start = _untrained(seed)
