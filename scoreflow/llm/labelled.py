@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.llm.rows import BROADCAST_IDS
+
 
 def training_labels(labels: DataFrame, label: str, id_col: str = "doc_id") -> DataFrame:
     """``(id, label)`` of the rows to learn from: all but the third of the ids held out for evaluation.
@@ -24,10 +26,23 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, label, text)`` of every labelled document. An id with both labels counts as 1."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_share: int, id_col: str, text_col: str) -> DataFrame:
+    """``(id, label, text, share)`` of every labelled document, each share of about ``per_share`` labels in a partition of its own.
+
+    An id with both labels counts as 1. The hash of an id gives its share, and every text is moved only once. Up to
+    ``BROADCAST_IDS`` labels are broadcast, so that texts without a label stay where they are; more are sent to
+    the partitions of their shares, as the texts are.
+    """
+    count = labels.count()
+    shares = max(1, -(-count // per_share))
+    share = F.pmod(F.hash("id"), F.lit(shares)).alias("share")  # the partition that ``repartition`` sends an id to
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(labels.groupBy("id").agg(F.max("label").alias("label")), "id").select("id", "label", "text")
+    if count > BROADCAST_IDS:
+        texts, labels = texts.repartition(shares, "id"), labels.repartition(shares, "id")
+    ids = labels.groupBy("id").agg(F.max("label").alias("label"))
+    if count > BROADCAST_IDS:
+        return texts.join(ids.hint("shuffle_hash"), "id").select("id", "label", "text", share)  # without sorting all texts
+    return texts.join(F.broadcast(ids), "id").select("id", "label", "text", share).repartitionById(shares, "share")
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str) -> DataFrame:

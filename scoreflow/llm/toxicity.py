@@ -328,9 +328,8 @@ def fit(
     the other half; from those scores comes the threshold of every language with at least ``least`` texts of both
     classes, and one threshold for all others. Without texts of both classes the model calls nothing toxic.
     """
-    shares = max(1, -(-labels.count() // SHARE_TEXTS))
-    texts = labelled_texts(docs, labels, id_col, text_col).withColumn("share", F.pmod(F.hash("id"), F.lit(shares)))
-    texts = texts.repartitionById(shares, "share").withColumn("half", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)).cast("int"))
+    texts = labelled_texts(docs, labels, SHARE_TEXTS, id_col, text_col)
+    texts = texts.withColumn("half", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)).cast("int"))
     texts = stage(texts.sortWithinPartitions("share", F.xxhash64("id"), "id", "text").drop("id"), "labelled-texts")
     if texts.select("label").distinct().count() < 2:
         return _model(np.zeros_like(_untrained(seed)), np.full(len(LANGUAGES) + 1, 5.0))
