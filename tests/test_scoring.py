@@ -1,4 +1,5 @@
 import collections
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -7,7 +8,8 @@ from scoreflow.functions.common import parse_minute
 from scoreflow.operators import scoring as sc
 from scoreflow.operators import sessions as ss
 from scoreflow.plans import games
-from tests.helpers import parse_payload, sessions
+from scoreflow.streaming.game_stats import mean_lengths
+from tests.helpers import game_rows, parse_payload, sessions
 
 H = 3_600_000
 M = 60_000
@@ -63,6 +65,22 @@ def test_sessions_cross_buckets_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_mean_session_length_of_odd_messages(spark, tmp_path):
+    # Made-up messages: copies, an id used twice, users without a name, late arrivals and no event at all.
+    sent = [(1, 0, b"u,t,1,0"), (1, 0, b"u,t,1,0"), (2, 4 * M, b"u,t,1,240000"), (2, 5 * M, b"v,t,1,299999"), (3, 10 * M, b",t,1,599999"),
+            (4, 10 * M, b",,1,600000"), (5, 15 * M, b",t,1,600000"), (6, 9 * M, b"u,t,1,540000"), (7, 1, b"bad"), (8, 1, b"")]
+    game_rows(spark, sent).write.parquet(str(tmp_path / "game_events.parquet"))
+    got = {r.window_start[11:16]: r.mean_duration for r in games.mean_session_length(spark, str(tmp_path)).collect()}
+    assert got == {"00:00": (540 + 300 + 300 + 300) / 4}
+
+
+def test_session_lengths_shuffle_no_events(spark, small_dir):
+    """Only sums per user and stretch of time are moved: ids and times of events stay where they are read."""
+    plan = mean_lengths(ss.sessions(games.events(spark, small_dir)))._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert len(moved) == 3 and "msg_id" not in str(moved)
+
+
 def test_batch_jobs_match_brute_force(spark, small_dir):
     table = pq.read_table(f"{small_dir}/game_events.parquet").to_pylist()
     first = {}
