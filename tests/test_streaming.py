@@ -10,6 +10,7 @@ from scoreflow.streaming.common import bus_messages, latest_per_key
 from scoreflow.streaming.events import run_dedupe
 from scoreflow.streaming.game_stats import clean_teams, closed_sessions, finish, run_game_stats, session_lengths, spam_flags
 from scoreflow.streaming.leaderboard import latest_panes, panes, run_leader_board, team_rows
+from scoreflow.streaming.store import HourlySums
 from scoreflow.streaming.text import newest_counts, run_word_counts_per_file
 
 SCHEMA = "msg_id BIGINT, publish_time TIMESTAMP, payload BINARY"
@@ -137,6 +138,25 @@ def test_accepted_events_that_are_read_late(spark, tmp_dir):
     assert seen == [([], [], [], []), before, after, after]
 
 
+def test_a_session_of_many_hours_read_in_pieces(spark, tmp_dir, monkeypatch):
+    """Events between two long sessions make them one, and the end of the stream reads no hours that were over before."""
+    root, days = f"{tmp_dir}/stats", 3 * 24 * 60
+    for k, minutes in enumerate([[*range(0, 88, 4), *range(96, 184, 4)], [88, 92], [days]]):
+        land(spark, f"{tmp_dir}/in", str(k), [(m, m + 0.1, payload(m, 1)) for m in minutes])
+        run_game_stats(stream(spark, f"{tmp_dir}/in"), root, hours=False)
+    hours_read, read = [], HourlySums.read
+
+    def noting_read(self, hours, *args, **options):
+        hours_read.extend(hours := list(hours))
+        return read(self, hours, *args, **options)
+
+    monkeypatch.setattr(HourlySums, "read", noting_read)
+    finish(spark, root, hours=False)
+    assert min(hours_read) >= T0.timestamp() // 3600 + 3 * 24 - 1
+    monkeypatch.undo()
+    assert sorted(((r.last_ms - r.first_ms) // 60_000, r.events) for r in closed_sessions(spark, root).collect()) == [(0, 1), (180, 46)]
+
+
 def test_an_hour_ends_on_a_quiet_board(spark, tmp_dir):
     """Time passes without messages, and every team gets one pane that is on time."""
     def tick(name, minute):
