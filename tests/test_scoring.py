@@ -8,7 +8,7 @@ from scoreflow.functions.common import parse_minute
 from scoreflow.operators import scoring as sc
 from scoreflow.operators import sessions as ss
 from scoreflow.plans import games
-from scoreflow.streaming.game_stats import mean_lengths
+from scoreflow.streaming.game_stats import clean_totals, mean_lengths
 from tests.helpers import game_rows, parse_payload, sessions
 
 H = 3_600_000
@@ -37,6 +37,15 @@ def test_spammer_and_tie(spark):
     assert sc.spammy_users(tie).count() == 0
 
 
+def test_clean_totals_find_spammers_once(spark):
+    # Made-up sums: "e" has a total beyond 64 bits, which is no spam, and "d" is a spammer in the first hour only.
+    rows = [(0, "a", "t", 1), (0, "b", "t", 1), (0, "c", "s", 1), (0, "d", "s", 9), (0, "d", "t", 8), (0, "e", "t", None), (H, "d", "s", 7)]
+    flags, teams = clean_totals(spark.createDataFrame(rows, "window_ms BIGINT, user STRING, team STRING, score BIGINT"))
+    assert [tuple(r) for r in flags.collect()] == [(0, "d", 17, 5.0)]
+    assert {(r.team, r.window_start[11:13]): r.total_score for r in teams.collect()} == {("t", "00"): 2, ("s", "00"): 1, ("s", "01"): 7}
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (flags, teams)] == [0, 1]
+
+
 def test_user_summed_across_teams(spark):
     rows = [("a", "t1", 1, 0), ("b", "t1", 1, 0), ("c", "t1", 1, 0), ("d", "t1", 9, 0), ("d", "t2", 8, 0)]
     assert [r.user for r in sc.spammy_users(events_df(spark, rows)).collect()] == ["d"]
